@@ -40,8 +40,9 @@ def run_usage_summary(
 
 
 def summarise_usage_csv(spark: SparkSession, input_path: str, **kwargs) -> DataFrame:
-    """``run_usage_summary`` over usage CSV files with a header line."""
-    return run_usage_summary(spark, read_usage_csv(spark, input_path), **kwargs)
+    """``run_usage_summary`` over usage CSV files with a header line; a quoted
+    empty field stays an empty string, so it still counts as a byte field."""
+    return run_usage_summary(spark, read_usage_csv(spark, input_path, keep_empty_strings=True), **kwargs)
 
 
 def run_usage_summary_atomic(

@@ -20,7 +20,16 @@ USAGE_CSV_OPTIONS = {
 }
 
 
-def read_usage_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_usage_csv(spark: SparkSession, path: str, keep_empty_strings: bool = False) -> DataFrame:
     """Read usage CSV files (a file, folder or glob) with the all-string usage schema.
-    Empty fields come back null."""
-    return spark.read.schema(USAGE_SCHEMA).options(**USAGE_CSV_OPTIONS).csv(path)
+
+    Empty fields come back null.  With ``keep_empty_strings``, a quoted empty
+    field (``""``) is read as the empty string and only an unquoted empty field
+    is null, so a delivered ``''`` stays distinct from a missing value.
+    """
+    reader = spark.read.schema(USAGE_SCHEMA).options(**USAGE_CSV_OPTIONS)
+    if keep_empty_strings:
+        # NUL never occurs in delivered text, so it can stand for "no value" while
+        # quoted empty fields come back as ''.
+        reader = reader.option("nullValue", "\u0000").option("emptyValue", "")
+    return reader.csv(path)
