@@ -228,6 +228,24 @@ def visit_durations(pings: DataFrame, horizon=None, bucket_seconds: int = DEFAUL
     )
 
 
+def open_visits(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Visits without a horizon: closed_seconds sums the stays that end at a next
+    ping; open_from_sec is the last ping's time (epoch seconds) for the visit
+    that holds the subscriber's last ping, else null.  Adding
+    ``horizon - open_from_sec`` gives the visit's seconds for any horizon."""
+    seq = ping_sequence(pings, bucket_seconds)
+    return seq.groupBy(SUB, "visit", LOC).agg(
+        F.sum(F.when(F.col("has_next"), F.col("next_sec") - F.col("sec")).otherwise(0)).alias("closed_seconds"),
+        F.max(F.when(~F.col("has_next"), F.col("sec"))).alias("open_from_sec"),
+    )
+
+
+def close_visits(visits: DataFrame, horizon_sec: Column) -> DataFrame:
+    """Visits from ``open_visits`` with seconds up to the given horizon."""
+    extra = F.when(F.col("open_from_sec").isNotNull(), horizon_sec - F.col("open_from_sec")).otherwise(0)
+    return visits.select(SUB, "visit", LOC, (F.col("closed_seconds") + extra).alias("seconds"))
+
+
 def dwell_statistics(visits: DataFrame, ordered: bool = True) -> DataFrame:
     """Total, longest and shortest visit minutes per subscriber and location,
     ordered by subscriber then location.  Seconds are summed exactly and
