@@ -34,6 +34,24 @@ def distinct_valid_records(usage: DataFrame, rule: str = "any_size") -> DataFram
     return valid_records(usage, rule).select(*USAGE_COLUMNS).dropDuplicates()
 
 
+def record_copies(usage: DataFrame, rule: str = "any_size") -> DataFrame:
+    """Each distinct record with ``_copies`` (its number of rows) and ``_valid``
+    (whether its id passes the rule).  One shuffle on the whole row; every
+    validation and deduplication output can be derived from this table."""
+    return (
+        usage.select(*USAGE_COLUMNS)
+        .groupBy(*USAGE_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_valid", subscriber_id_rule(rule)("SubscriberId"))
+    )
+
+
+def expand_copies(copies: DataFrame) -> DataFrame:
+    """Rows of a ``record_copies`` table repeated ``_copies`` times: the original
+    multiset of records."""
+    return copies.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*USAGE_COLUMNS)
+
+
 def duplicate_records(usage: DataFrame, rule: str = "any_size") -> DataFrame:
     """Each valid record that occurs two or more times, listed once.
     Rejected records never appear, even when repeated."""

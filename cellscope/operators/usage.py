@@ -121,13 +121,15 @@ def usage_summary(
     rule: str = "any_size",
     load_date=None,
     blank_null_names: bool = False,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """The per-subscriber summary: bytes, byte-carrying records, load date, handset,
     active minutes, two most used services and the constant event columns.
 
     ``load_date`` (a ``datetime.date`` or ISO text) defaults to the run day.
+    ``deduplicated=True`` states that ``usage`` already holds distinct valid records.
     """
-    facts = _usage_facts(distinct_valid_records(usage, rule))
+    facts = _usage_facts(usage if deduplicated else distinct_valid_records(usage, rule))
     per_service = facts.groupBy(SID, "ServiceName").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("_bytes").alias("bytes"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.operators import quality, usage
+from cellscope.schemas import USAGE_COLUMNS
 from cellscope.session import new_run_dir
 from cellscope.sinks.writers import publish_together, read_published, write_csv
 from cellscope.sources.tables import read_table
@@ -30,15 +31,32 @@ def run_usage_summary(
     * each repeated valid record, once, as CSV with a header at ``duplicates_path``.
 
     Paths are keyword-only so they cannot be swapped by position, and every
-    write fails rather than overwrite an existing path.  Returns the summary.
+    write fails rather than overwrite an existing path.  The feed is read once:
+    all records are grouped into a copy-count table written to the shared
+    folder, and the three outputs derive from it (rejected records expanded
+    back to every copy).  The largest shuffle runs once, and a lost executor
+    recomputes from that table rather than from the feed.  Returns the
+    summary, read from the copy-count table.
     """
-    summary = usage.usage_summary(records, rule, load_date, blank_null_names)
+    for path in (summary_path, rejected_path, duplicates_path):
+        if _exists(spark, path):
+            raise FileExistsError(f"output path already exists: {path}")
+    copies_path = f"{new_run_dir(spark, 'usage_summary_work')}/record_copies"
+    quality.record_copies(records, rule).write.parquet(copies_path)
+    copies = spark.read.parquet(copies_path)
+    valid = copies.where(F.col("_valid"))
+    write_csv(quality.expand_copies(copies.where(~F.col("_valid"))), rejected_path, header=True)
+    write_csv(valid.where(F.col("_copies") > 1).select(*USAGE_COLUMNS), duplicates_path, header=True)
+    summary = usage.usage_summary(valid.select(*USAGE_COLUMNS), rule, load_date, blank_null_names, deduplicated=True)
     write_csv(summary, summary_path, header=False)
-    write_csv(quality.rejected_records(records, rule), rejected_path, header=True)
-    write_csv(quality.duplicate_records(records, rule), duplicates_path, header=True)
     return summary
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def summarise_usage_csv(spark: SparkSession, input_path: str, **kwargs) -> DataFrame:
     """``run_usage_summary`` over usage CSV files with a header line; a quoted
     empty field stays an empty string, so it still counts as a byte field."""

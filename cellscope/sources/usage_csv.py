@@ -20,14 +20,18 @@ USAGE_CSV_OPTIONS = {
 }
 
 
-def read_usage_csv(spark: SparkSession, path: str, keep_empty_strings: bool = False) -> DataFrame:
+def read_usage_csv(spark: SparkSession, path: str, keep_empty_strings: bool = False,
+                   multi_line: bool = True) -> DataFrame:
     """Read usage CSV files (a file, folder or glob) with the all-string usage schema.
 
+    ``multi_line`` allows line breaks inside quoted fields; each file is then
+    parsed by one task, so deliveries should come as many files.  Pass False
+    for feeds known to hold no line breaks: files are then split across tasks.
     Empty fields come back null.  With ``keep_empty_strings``, a quoted empty
     field (``""``) is read as the empty string and only an unquoted empty field
     is null, so a delivered ``''`` stays distinct from a missing value.
     """
-    reader = spark.read.schema(USAGE_SCHEMA).options(**USAGE_CSV_OPTIONS)
+    reader = spark.read.schema(USAGE_SCHEMA).options(**USAGE_CSV_OPTIONS).option("multiLine", str(multi_line).lower())
     if keep_empty_strings:
         # NUL never occurs in delivered text, so it can stand for "no value" while
         # quoted empty fields come back as ''.
