@@ -147,3 +147,15 @@ def test_publish_together_hides_uncommitted_runs(spark, scratch):
     publish_together(spark, root, {"summary": b, "rejected": b})
     assert [r.n for r in read_published(spark, root, "summary").collect()] == [2]
     assert [r.n for r in read_published(spark, root, "rejected").collect()] == [2]
+
+
+def test_raw_lines_keep_headers_blanks_and_carriage_returns(spark, scratch):
+    from cellscope.sources.raw_lines import read_raw_lines
+
+    with open(f"{scratch}/a.udr", "w", newline="") as fh:
+        fh.write(USAGE_HEADER + "\nx,1\r\n\nlast")
+    with open(f"{scratch}/b.udr", "w", newline="") as fh:
+        fh.write("only\n")
+    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.value) for r in read_raw_lines(spark, scratch).collect())
+    assert got == [("a.udr", 1, USAGE_HEADER), ("a.udr", 2, "x,1\r"), ("a.udr", 3, ""), ("a.udr", 4, "last"),
+                   ("b.udr", 1, "only")]
