@@ -449,3 +449,15 @@ def visit_rule_differences(pings: DataFrame, horizon=None, bucket_seconds: int =
         (F.col("max_by_subscriber") != F.col("max_by_feed_order"))
         | (F.col("min_by_subscriber") != F.col("min_by_feed_order"))
     ).select(SUB, LOC, "max_by_subscriber", "min_by_subscriber", "max_by_feed_order", "min_by_feed_order")
+
+
+def location_peak_hour(pings: DataFrame) -> DataFrame:
+    """Per location: the clock hour of day (0-23) with the most kept pings over
+    the whole feed (ties to the earlier hour), its pings and the location's total."""
+    per_hour = kept_pings(pings).groupBy(LOC, F.hour(TS).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    pick = F.struct((-F.col("n")).alias("k0"), F.col("hour").alias("k1"))
+    return per_hour.groupBy(LOC).agg(
+        F.min(pick)["k1"].alias("peak_hour"),
+        F.max("n").alias("peak_pings"),
+        F.sum("n").alias("pings"),
+    )

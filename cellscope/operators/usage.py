@@ -249,3 +249,24 @@ def service_bytes_ranking(usage: DataFrame) -> DataFrame:
         cols.append(F.when(slot.isNull(), F.lit("")).otherwise(slot["v"]).alias(f"Top_Bytes_Service_{i}"))
         cols.append(slot["b"].alias(f"Top_Bytes_{i}"))
     return ranked.groupBy(SID).agg(*cols)
+
+
+def tethering_usage(usage: DataFrame) -> DataFrame:
+    """Per subscriber: records, records marked tethered (``Tethered`` = 'true'),
+    readable bytes in all and in tethered records, and the tethered byte share
+    (null when no bytes are readable or they sum to zero)."""
+    tethered = F.col("Tethered") == "true"
+    b = whole_long("TotalBytes")
+    agg = (
+        distinct_valid_records(usage)
+        .groupBy(SID)
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(tethered).alias("tethered_records"),
+            F.sum(b).alias("total_bytes"),
+            F.sum(F.when(tethered, b)).alias("tethered_bytes"),
+        )
+    )
+    share = F.when(F.col("total_bytes") != 0, F.coalesce(F.col("tethered_bytes"), F.lit(0)) / F.col("total_bytes"))
+    return agg.select(SID, "records", F.col("tethered_records").cast("long").alias("tethered_records"),
+                      "total_bytes", "tethered_bytes", share.alias("tethered_share"))

@@ -176,6 +176,10 @@ def service_bytes_ranking(spark, base_dir):
     return usage.service_bytes_ranking(_usage(spark, base_dir))
 
 
+def tethering_usage(spark, base_dir):
+    return usage.tethering_usage(_usage(spark, base_dir))
+
+
 def usage_summary(spark, base_dir):
     """The summary over the usage table, without writing (a read-only view)."""
     return usage.usage_summary(_usage(spark, base_dir))
