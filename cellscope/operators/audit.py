@@ -58,16 +58,29 @@ def sample_key(seed: int, *cols) -> Column:
 
 
 def fixed_size_sample(lines: DataFrame, n: int = DEFAULT_SAMPLE_SIZE, seed: int = 0,
-                      key=("file_name", "line_no")) -> DataFrame:
+                      key=("file_name", "line_no"), bucket_bits: int = 20) -> DataFrame:
     """Exactly min(n, rows) rows drawn without replacement, every row equally
     likely; the same input, n and seed give the same rows.
 
-    Rows are ordered by a seeded hash of their unique key and the first n
-    taken: Spark runs this as a per-partition top-n followed by a merge of at
-    most n rows per partition, so nothing but n rows ever meets in one task.
+    The sample is the n rows with the smallest seeded hash of their unique key.
+    To avoid merging n rows from every partition in one task, the hash range
+    is cut into 2^bucket_bits buckets by its top bits: per-bucket counts and
+    their running sum (a table of at most 2^bucket_bits rows) locate the first
+    bucket at which n rows are reached, and only rows up to that bucket go to
+    the final top-n - about n + rows / 2^bucket_bits of them.  The result is
+    exact: every row beyond that bucket hashes higher than n rows before it.
     """
-    order = [sample_key(seed, *[F.col(k) for k in key])] + [F.col(k) for k in key]
-    return lines.orderBy(*order).limit(int(n)).select(*lines.columns)
+    h = sample_key(seed, *[F.col(k) for k in key])
+    tagged = lines.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), 64 - int(bucket_bits)))
+    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    running = counts.withColumn(
+        "_through", F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    last_bucket = running.where(F.col("_through") >= int(n)).agg(F.min("_bucket")).scalar()
+    # No bucket reaches n when the input has fewer than n rows: then every row qualifies.
+    candidates = tagged.where(F.col("_bucket") <= F.coalesce(last_bucket, F.lit((1 << 63) - 1)))
+    order = [F.col("_h")] + [F.col(k) for k in key]
+    return candidates.orderBy(*order).limit(int(n)).select(*lines.columns)
 
 
 def multiset_surplus(left: DataFrame, right: DataFrame, value: str = "value") -> DataFrame:
