@@ -18,7 +18,11 @@ A window partitioned by subscriber would put a subscriber that holds a large
 share of all pings into one task.  ``ping_sequence`` instead windows within
 (subscriber, time bucket) and stitches bucket boundaries together through a
 small per-bucket summary table (one row per subscriber and bucket), the
-segmented-scan pattern.  Feed-order ranks use id buckets and running offsets
+segmented-scan pattern.  Buckets adapt to the data: subscribers with more
+than ``target_rows`` pings (or more than 1/``max_heavy`` of all pings) are cut
+into time buckets of about ``target_rows`` pings each; every other subscriber
+is one bucket.  At most ``max_heavy`` subscribers can qualify, so their
+bucket widths form a table of bounded size that is broadcast.  Feed-order ranks use id buckets and running offsets
 in the same way, so no step runs a window over all rows in one partition.
 """
 
@@ -29,7 +33,8 @@ from cellscope.functions.times import epoch_seconds
 
 SUB, TS, LOC, ID = "sub_id", "start_date_time", "location_id", "id"
 
-DEFAULT_BUCKET_SECONDS = 3600
+DEFAULT_TARGET_ROWS = 1_000_000
+DEFAULT_MAX_HEAVY = 100_000
 DEFAULT_ID_BUCKET = 1 << 20
 
 
@@ -161,7 +166,33 @@ def segmented_neighbours(
     return j.select(*out)
 
 
-def ping_sequence(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def adaptive_buckets(df: DataFrame, key: str, sec: str, target_rows: int = DEFAULT_TARGET_ROWS,
+                     max_heavy: int = DEFAULT_MAX_HEAVY) -> DataFrame:
+    """Adds ``_b``, a time bucket of ``sec`` within ``key``: 0 for ordinary keys;
+    for heavy keys (more than max(target_rows, rows / max_heavy) rows), buckets
+    of width span * target_rows / rows seconds, so each holds about target_rows.
+
+    Fewer than ``max_heavy`` keys can exceed rows / max_heavy, so the heavy-key
+    table has a proven size bound and is broadcast.
+    """
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(sec).alias("_lo"), F.max(sec).alias("_hi")
+    )
+    total = df.agg(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(F.lit(int(target_rows)), total / F.lit(int(max_heavy)))
+    heavy = per_key.where(F.col("_n") > threshold).select(
+        key,
+        F.greatest(
+            F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(int(target_rows)) / F.col("_n"))
+        ).alias("_width"),
+    )
+    out = df.join(F.broadcast(heavy), key, "left")
+    return out.withColumn(
+        "_b", F.when(F.col("_width").isNull(), F.lit(0)).otherwise(F.floor(F.col(sec) / F.col("_width"))).cast("long")
+    ).drop("_width")
+
+
+def ping_sequence(pings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Kept pings with their neighbours in subscriber order.
 
     Columns: id, sub_id, start_date_time, location_id, sec (epoch seconds of the
@@ -175,10 +206,8 @@ def ping_sequence(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
         pings.select(ID, SUB, TS, LOC)
         .where(F.col(SUB).isNotNull() & F.col(TS).isNotNull())
         .withColumn("sec", epoch_seconds(TS))
-        .withColumn("_b", F.floor(F.col("sec") / F.lit(bucket_seconds)))
-        .repartition(SUB, "_b")
-        .distinct()
     )
+    base = adaptive_buckets(base, SUB, "sec", target_rows).repartition(SUB, "_b").distinct()
     seq = segmented_neighbours(base, SUB, "_b", [TS, ID], [TS, "sec", LOC], run_col=LOC)
     return seq.select(
         ID, SUB, TS, LOC, "sec",
@@ -191,12 +220,12 @@ def ping_sequence(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 # ------------------------------------------------------------------- stays & visits
 
 
-def stays(pings: DataFrame, horizon=None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def stays(pings: DataFrame, horizon=None, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Every kept ping with its stay: arrive_at, leave_at (next ping or the
     horizon), stay_seconds and stay_minutes, plus its visit number.
     A last ping after a given horizon gets a negative stay."""
     h = horizon_column(pings, horizon)
-    seq = ping_sequence(pings, bucket_seconds)
+    seq = ping_sequence(pings, target_rows)
     leave = F.when(F.col("has_next"), F.col("next_start_date_time")).otherwise(h)
     leave_sec = F.when(F.col("has_next"), F.col("next_sec")).otherwise(epoch_seconds(h))
     return seq.select(
@@ -207,33 +236,33 @@ def stays(pings: DataFrame, horizon=None, bucket_seconds: int = DEFAULT_BUCKET_S
     ).withColumn("stay_minutes", F.col("stay_seconds") / F.lit(60.0))
 
 
-def subscriber_visits(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def subscriber_visits(pings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Each kept ping with its visit number (0, 1, 2, ... per subscriber)."""
-    return ping_sequence(pings, bucket_seconds).select(ID, SUB, LOC, TS, F.col("visit").cast("long").alias("visit"))
+    return ping_sequence(pings, target_rows).select(ID, SUB, LOC, TS, F.col("visit").cast("long").alias("visit"))
 
 
-def visit_seconds(pings: DataFrame, horizon=None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def visit_seconds(pings: DataFrame, horizon=None, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """One row per visit: sub_id, visit, location_id and seconds (sum of its stays)."""
     return (
-        stays(pings, horizon, bucket_seconds)
+        stays(pings, horizon, target_rows)
         .groupBy(SUB, "visit", LOC)
         .agg(F.sum("stay_seconds").alias("seconds"))
     )
 
 
-def visit_durations(pings: DataFrame, horizon=None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def visit_durations(pings: DataFrame, horizon=None, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """One row per visit with its length in minutes."""
-    return visit_seconds(pings, horizon, bucket_seconds).select(
+    return visit_seconds(pings, horizon, target_rows).select(
         SUB, F.col("visit").cast("long").alias("visit"), LOC, (F.col("seconds") / F.lit(60.0)).alias("minutes")
     )
 
 
-def open_visits(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def open_visits(pings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Visits without a horizon: closed_seconds sums the stays that end at a next
     ping; open_from_sec is the last ping's time (epoch seconds) for the visit
     that holds the subscriber's last ping, else null.  Adding
     ``horizon - open_from_sec`` gives the visit's seconds for any horizon."""
-    seq = ping_sequence(pings, bucket_seconds)
+    seq = ping_sequence(pings, target_rows)
     return seq.groupBy(SUB, "visit", LOC).agg(
         F.sum(F.when(F.col("has_next"), F.col("next_sec") - F.col("sec")).otherwise(0)).alias("closed_seconds"),
         F.max(F.when(~F.col("has_next"), F.col("sec"))).alias("open_from_sec"),
@@ -264,14 +293,14 @@ def dwell_statistics(visits: DataFrame, ordered: bool = True) -> DataFrame:
 
 
 def location_dwell(pings: DataFrame, horizon=None, visits: str = "subscriber",
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                   target_rows: int = DEFAULT_TARGET_ROWS,
                    id_bucket: int = DEFAULT_ID_BUCKET, ordered: bool = True) -> DataFrame:
     """Dwell statistics under either visit rule: ``"subscriber"`` (runs of a
     subscriber's consecutive pings) or ``"feed_order"`` (runs in global id order)."""
     if visits == "subscriber":
-        return dwell_statistics(visit_seconds(pings, horizon, bucket_seconds), ordered)
+        return dwell_statistics(visit_seconds(pings, horizon, target_rows), ordered)
     if visits == "feed_order":
-        st = stays(pings, horizon, bucket_seconds).select(ID, SUB, LOC, "stay_seconds")
+        st = stays(pings, horizon, target_rows).select(ID, SUB, LOC, "stay_seconds")
         runs = feed_order_runs(pings, id_bucket).select(ID, "group_id")
         v = st.join(runs, ID).groupBy(SUB, LOC, "group_id").agg(F.sum("stay_seconds").alias("seconds"))
         return dwell_statistics(v, ordered)
@@ -316,19 +345,19 @@ def feed_order_runs(pings: DataFrame, id_bucket: int = DEFAULT_ID_BUCKET) -> Dat
 # ------------------------------------------------------------------------- gaps
 
 
-def previous_ping_gaps(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def previous_ping_gaps(pings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Each kept ping with whole seconds since the subscriber's previous ping
     (null for the first)."""
-    seq = ping_sequence(pings, bucket_seconds)
+    seq = ping_sequence(pings, target_rows)
     return seq.select(
         ID, SUB, LOC, TS,
         F.when(F.col("has_prev"), F.col("sec") - F.col("prev_sec")).cast("long").alias("gap_seconds"),
     )
 
 
-def location_gap_totals(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def location_gap_totals(pings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Minutes of gaps per subscriber and the location of the later ping."""
-    return gap_totals(previous_ping_gaps(pings, bucket_seconds))
+    return gap_totals(previous_ping_gaps(pings, target_rows))
 
 
 def gap_totals(gaps: DataFrame) -> DataFrame:
@@ -342,10 +371,10 @@ def gap_totals(gaps: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- derived statistics
 
 
-def location_visit_stats(pings: DataFrame, horizon=None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def location_visit_stats(pings: DataFrame, horizon=None, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Per location: distinct visitors, visits and total dwell minutes."""
     return (
-        visit_seconds(pings, horizon, bucket_seconds)
+        visit_seconds(pings, horizon, target_rows)
         .groupBy(LOC)
         .agg(
             F.count_distinct(SUB).alias("visitors"),
@@ -355,11 +384,11 @@ def location_visit_stats(pings: DataFrame, horizon=None, bucket_seconds: int = D
     )
 
 
-def subscriber_mobility_profile(pings: DataFrame, horizon=None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def subscriber_mobility_profile(pings: DataFrame, horizon=None, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Per subscriber: locations visited (null counts as one), visits, total minutes
     and the location with the most dwell time (ties to the smaller text, null last)."""
     per_loc = (
-        visit_seconds(pings, horizon, bucket_seconds)
+        visit_seconds(pings, horizon, target_rows)
         .groupBy(SUB, LOC)
         .agg(F.count(F.lit(1)).alias("visits"), F.sum("seconds").alias("seconds"))
     )
@@ -372,10 +401,10 @@ def subscriber_mobility_profile(pings: DataFrame, horizon=None, bucket_seconds:
     )
 
 
-def location_transitions(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def location_transitions(pings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Moves between consecutive visits: the first ping of every visit but a
     subscriber's first records a move from the previous ping's location."""
-    seq = ping_sequence(pings, bucket_seconds)
+    seq = ping_sequence(pings, target_rows)
     moves = seq.where(F.col("has_prev") & ~F.col(LOC).eqNullSafe(F.col("prev_location_id")))
     return moves.groupBy(F.col("prev_location_id").alias("from_location"), F.col(LOC).alias("to_location")).agg(
         F.count(F.lit(1)).alias("moves"), F.count_distinct(SUB).alias("subscribers")
@@ -433,12 +462,12 @@ def cell_location_conflicts(pings: DataFrame) -> DataFrame:
     )
 
 
-def visit_rule_differences(pings: DataFrame, horizon=None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+def visit_rule_differences(pings: DataFrame, horizon=None, target_rows: int = DEFAULT_TARGET_ROWS,
                            id_bucket: int = DEFAULT_ID_BUCKET) -> DataFrame:
     """(subscriber, location) pairs whose longest or shortest visit differs between
     the per-subscriber and the feed-order visit rule."""
-    a = location_dwell(pings, horizon, "subscriber", bucket_seconds, id_bucket, ordered=False)
-    b = location_dwell(pings, horizon, "feed_order", bucket_seconds, id_bucket, ordered=False)
+    a = location_dwell(pings, horizon, "subscriber", target_rows, id_bucket, ordered=False)
+    b = location_dwell(pings, horizon, "feed_order", target_rows, id_bucket, ordered=False)
     a = a.select(SUB, LOC, F.col("max_consecutive_duration").alias("max_by_subscriber"),
                  F.col("min_consecutive_duration").alias("min_by_subscriber"))
     b = b.select(F.col(SUB).alias("_s"), F.col(LOC).alias("_l"),

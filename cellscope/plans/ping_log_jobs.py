@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.functions.times import epoch_seconds
-from cellscope.operators.mobility import DEFAULT_BUCKET_SECONDS, gap_totals, segmented_neighbours
+from cellscope.operators.mobility import DEFAULT_TARGET_ROWS, adaptive_buckets, gap_totals, segmented_neighbours
 from cellscope.session import new_run_dir
 from cellscope.sinks.writers import write_csv, write_parquet
 from cellscope.sources import ping_log
@@ -23,15 +23,15 @@ def sorted_pings(pings: DataFrame) -> DataFrame:
     return pings.select(*LOG_ORDER).orderBy(*[F.asc_nulls_first(c) for c in LOG_ORDER])
 
 
-def log_gaps(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def log_gaps(pings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Each ping with a subscriber, with whole seconds since that subscriber's
     previous ping in (time, cell, location) order; a repeated line has a zero gap.
     Uses the bucketed neighbour scan, so a busy subscriber is spread over tasks."""
     base = (
         pings.where(F.col("sub_id").isNotNull())
         .select("sub_id", "start_date_time", "cell_id", "location_id", epoch_seconds("start_date_time").alias("sec"))
-        .withColumn("_b", F.floor(F.col("sec") / F.lit(bucket_seconds)))
     )
+    base = adaptive_buckets(base, "sub_id", "sec", target_rows)
     seq = segmented_neighbours(base, "sub_id", "_b", ["start_date_time", "cell_id", "location_id"], ["sec"])
     return seq.select(
         "sub_id", "location_id",

@@ -50,9 +50,9 @@ def _dwell(df):
     return {(r[0], r[1]): (r[2], r[3], r[4]) for r in df.collect()}
 
 
-@pytest.mark.parametrize("bucket_seconds", [60, 600, 3600, 86400])
-def test_dwell_per_subscriber_fixed_horizon(malls, bucket_seconds):
-    got = _dwell(M.location_dwell(malls, HORIZON, bucket_seconds=bucket_seconds))
+@pytest.mark.parametrize("target_rows", [1, 2, 5, 10**6])
+def test_dwell_per_subscriber_fixed_horizon(malls, target_rows):
+    got = _dwell(M.location_dwell(malls, HORIZON, target_rows=target_rows))
     assert got == {
         ("A", "MALL1"): (94, 58, 12), ("A", "MALL2"): (49, 36, 13), ("A", "MALL3"): (22, 22, 22),
         ("B", "MALL1"): (63, 63, 63), ("B", "MALL2"): (81, 81, 81), ("B", "MALL3"): (31, 31, 31),
@@ -67,7 +67,7 @@ def test_dwell_feed_order_reproduces_global_row_order(malls):
 
 
 def test_dwell_data_horizon(malls):
-    got = _dwell(M.location_dwell(malls, None, bucket_seconds=600))
+    got = _dwell(M.location_dwell(malls, None, target_rows=2))
     assert got[("A", "MALL1")] == (83, 58, 1)
     assert got[("B", "MALL2")] == (70, 70, 70)
     assert got[("C", "MALL1")] == (77, 77, 77)
@@ -84,7 +84,7 @@ def test_dwell_is_ordered(malls):
 
 
 def test_visit_numbers_and_feed_order_groups(malls):
-    visits = {r["id"]: r["visit"] for r in M.subscriber_visits(malls, 600).collect()}
+    visits = {r["id"]: r["visit"] for r in M.subscriber_visits(malls, 2).collect()}
     assert [visits[i] for i in (1, 2, 3, 4, 5, 7, 8, 9, 11, 13, 14, 17, 19)] == [0, 0, 0, 1, 1, 2, 2, 3, 4, 4, 4, 5, 5]
     assert [visits[i] for i in (6, 10, 12, 16, 15, 18)] == [0, 0, 1, 2, 0, 1]
     groups = {r["id"]: r["group_id"] for r in M.feed_order_runs(malls, 4).collect()}
@@ -138,6 +138,17 @@ def _brute_force_sequence(df):
     )
 
 
+def test_adaptive_buckets_split_only_heavy_subscribers(spark):
+    rows = [(i, "hot" if i % 3 else f"s{i}", dt.datetime(2026, 3, 1) + dt.timedelta(minutes=i), 1, "L") for i in range(300)]
+    df = spark.createDataFrame(rows, PING_DDL).withColumn("sec", F.unix_timestamp("start_date_time"))
+    b = M.adaptive_buckets(df, "sub_id", "sec", target_rows=20)
+    per = {r[0]: (r[1], r[2]) for r in b.groupBy("sub_id").agg(F.count_distinct("_b"), F.max(F.col("_b"))).collect()}
+    assert per["hot"][0] >= 8
+    assert all(v == (1, 0) for k, v in per.items() if k != "hot")
+    sizes = [r[0] for r in b.where("sub_id = 'hot'").groupBy("_b").count().select("count").collect()]
+    assert max(sizes) <= 2 * 20
+
+
 def test_bucketed_scan_equals_plain_window_with_a_hot_subscriber(spark):
     rng = random.Random(7)
     rows, start = [], dt.datetime(2026, 3, 1)
@@ -149,8 +160,8 @@ def test_bucketed_scan_equals_plain_window_with_a_hot_subscriber(spark):
     rows += rows[:50]
     df = spark.createDataFrame(rows, PING_DDL)
     want = {r["id"]: (r["prev_ts"], r["next_ts"], r["visit"]) for r in _brute_force_sequence(df).collect()}
-    for bucket in (300, 3600, 86400 * 10):
-        rows_got = M.ping_sequence(df, bucket).collect()
+    for target in (1, 7, 100, 10**6):
+        rows_got = M.ping_sequence(df, target).collect()
         got = {r["id"]: (r["next_start_date_time"], r["visit"], r["has_prev"]) for r in rows_got}
         assert {k: (v[1], v[2]) for k, v in want.items()} == {k: (v[0], v[1]) for k, v in got.items()}
         assert all(got[k][2] == (want[k][0] is not None) for k in want)
