@@ -191,16 +191,6 @@ def account_report_job(spark, base_dir):
     return write_account_report(usage.usage_summary(_usage(spark, base_dir)), f"{report_dir}/report")
 
 
-def usage_summary_table_job(spark, base_dir, rule="any_size", blank_null_names=False):
-    """The three-output summary job over the usage table, into a fresh run folder."""
-    out = new_run_dir(spark, "usage_summary")
-    return run_usage_summary(
-        spark, _usage(spark, base_dir),
-        summary_path=f"{out}/summary", rejected_path=f"{out}/rejected", duplicates_path=f"{out}/duplicates",
-        rule=rule, blank_null_names=blank_null_names,
-    )
-
-
 def approx_subscribers_per_service(spark, base_dir, rsd: float = 0.01):
     """Estimated distinct subscribers per service (HyperLogLog++, relative
     standard deviation ``rsd``), over valid records; copies do not change it."""

@@ -6,7 +6,6 @@ import io
 import tarfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from cellscope.schemas import USAGE_COLUMNS, USAGE_HEADER, USAGE_SCHEMA
 from cellscope.sinks.writers import publish_together, read_published, write_csv

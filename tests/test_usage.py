@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from cellscope.functions.ids import int32_subscriber_id, valid_subscriber_id
 from cellscope.operators import quality, usage
