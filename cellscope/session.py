@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Archive rows carry whole compressed files; cap Arrow batches by bytes so a
+    # task unpacks a bounded amount at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(256 * 1024 * 1024),
     # Streaming state (every record seen, per-subscriber summaries) outgrows memory;
     # RocksDB keeps it on local disk with changelog checkpoints to the shared folder.
     "spark.sql.streaming.stateStore.providerClass":
