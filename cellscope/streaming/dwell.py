@@ -1,65 +1,149 @@
 """Dwell statistics kept current as pings land, late pings included.
 
-Each micro-batch appends its pings to a ping store partitioned by a hash of
-the subscriber, then recomputes the visits of just the subscribers it touched
-with the batch operators (bucketed, so a busy subscriber is still spread over
-tasks); the store is pruned to those subscribers through their hash
-partitions.  Visits are kept without a horizon; the dwell table applies the
-latest ping time overall when it is read, so a new latest ping updates every
-subscriber's last stay without rewriting them.
+Pings are cut into segments of one subscriber and one clock hour.  Each
+micro-batch stores its pings (partitioned by day), then recomputes only the
+segments it touched: the runs of same-location pings inside each segment,
+with the stays between pings of the segment.  Late pings touch the segments
+they fall into, so the work of a micro-batch follows the data it brings (and
+the days it reaches back to), not the history of the feed.
+
+The dwell table composes segments when it is read: the segments of a
+subscriber, in time order, are joined at their boundaries (a stay from a
+segment's last ping to the next segment's first, and a run continuing across
+the boundary when the location is the same).  Visit numbers come from running
+offsets over a per-segment summary, so a busy subscriber is never gathered in
+one task.  Last stays end at the latest ping of all micro-batches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions.times import epoch_seconds
 from cellscope.operators import mobility as M
 from cellscope.streaming.common import batch_committed, read_batches, write_batch
 
-SUB_BUCKETS = 64
+SUB, TS, LOC, ID = "sub_id", "start_date_time", "location_id", "id"
+SEGMENT_SECONDS = 3600
 
 
-def _with_sub_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn("sub_bucket", F.pmod(F.xxhash64("sub_id"), F.lit(SUB_BUCKETS)))
+def _segment(sec: Column, segment_seconds: int) -> Column:
+    return F.floor(sec / F.lit(int(segment_seconds))).cast("long")
 
 
-def process_ping_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    """Commit one micro-batch: its pings, then the refreshed visits of the
-    subscribers it touched.  Both steps skip work already committed, so a
-    replayed batch changes nothing."""
-    if batch_committed(spark, root, "visits", batch_id):
-        return
-    pings_done = write_batch(
-        spark, _with_sub_bucket(batch.select("id", "sub_id", "start_date_time", "cell_id", "location_id")),
-        root, "pings", batch_id, partition_by=["sub_bucket"],
+def segment_runs(pings: DataFrame, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+    """Runs of same-location pings within each (subscriber, segment): run number
+    within the segment, location, closed_seconds (stays between consecutive
+    pings of the run inside the segment), first_sec and last_sec."""
+    kept = (
+        pings.where(F.col(SUB).isNotNull() & F.col(TS).isNotNull())
+        .select(ID, SUB, TS, LOC, epoch_seconds(TS).alias("sec"))
+        .withColumn("seg", _segment(F.col("sec"), segment_seconds))
+        .repartition(SUB, "seg")
+        .distinct()
     )
-    touched = (
-        spark.read.parquet(pings_done).where(F.col("sub_id").isNotNull()).select("sub_bucket", "sub_id").distinct()
+    w = Window.partitionBy(SUB, "seg").orderBy(TS, ID)
+    seq = kept.select(
+        SUB, "seg", TS, ID, LOC, "sec",
+        F.lead("sec").over(w).alias("next_sec"),
+        F.when(F.row_number().over(w) == 1, 0)
+        .when(~F.col(LOC).eqNullSafe(F.lag(LOC).over(w)), 1).otherwise(0).alias("chg"),
+    ).withColumn("run", F.sum("chg").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # A ping's stay (to the next ping) belongs to the ping's run; the last ping's
+    # stay leaves the segment and is added when segments are joined.
+    return seq.groupBy(SUB, "seg", "run", LOC).agg(
+        F.sum(F.coalesce(F.col("next_sec") - F.col("sec"), F.lit(0))).alias("closed_seconds"),
+        F.min("sec").alias("first_sec"),
+        F.max("sec").alias("last_sec"),
     )
-    history = read_batches(spark, root, "pings").join(touched, ["sub_bucket", "sub_id"], "left_semi")
-    write_batch(spark, M.open_visits(history), root, "visits", batch_id)
+
+
+def process_ping_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
+                       segment_seconds: int = SEGMENT_SECONDS) -> None:
+    """Commit one micro-batch: its pings, its latest ping time, then the runs of
+    every segment it touched.  Steps already committed are skipped, so a
+    replayed batch changes nothing."""
+    if batch_committed(spark, root, "segments", batch_id):
+        return
+    pings = batch.select(ID, SUB, TS, "cell_id", LOC).withColumn("day", F.to_date(TS))
+    done = write_batch(spark, pings, root, "pings", batch_id, partition_by=["day"])
+    mine = spark.read.parquet(done)
+    kept = mine.where(F.col(SUB).isNotNull() & F.col(TS).isNotNull())
+    write_batch(spark, kept.agg(F.max(TS).alias("latest")), root, "latest", batch_id)
+    touched = kept.select(
+        SUB, "day", _segment(epoch_seconds(TS), segment_seconds).alias("seg")
+    ).distinct()
+    history = read_batches(spark, root, "pings")
+    history = history.withColumn("seg", _segment(epoch_seconds(TS), segment_seconds))
+    # The day is a partition column, so the semi join prunes the store to the days touched.
+    scope = history.join(touched, [SUB, "day", "seg"], "left_semi")
+    write_batch(spark, segment_runs(scope, segment_seconds), root, "segments", batch_id)
 
 
 def start_dwell_stream(ping_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,
-                       processing_time: str = "1 minute"):
+                       processing_time: str = "1 minute", segment_seconds: int = SEGMENT_SECONDS):
     spark = ping_stream.sparkSession
     writer = ping_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: process_ping_batch(spark, df, batch_id, root)
+        lambda df, batch_id: process_ping_batch(spark, df, batch_id, root, segment_seconds)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
+def compose_visits(runs: DataFrame, horizon_sec: Column) -> DataFrame:
+    """Visits (sub_id, visit, location_id, seconds) from the current runs of every
+    segment, joined across segment boundaries and closed at the horizon."""
+    seg = runs.groupBy(SUB, "seg").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.min_by(F.col(LOC), F.col("run")).alias("first_loc"),
+        F.max_by(F.col(LOC), F.col("run")).alias("last_loc"),
+        F.min("first_sec").alias("seg_first"),
+        F.max("last_sec").alias("seg_last"),
+    )
+    ws = Window.partitionBy(SUB).orderBy("seg")
+    first_chg = F.when(
+        F.lag("seg").over(ws).isNotNull() & ~F.col("first_loc").eqNullSafe(F.lag("last_loc").over(ws)), 1
+    ).otherwise(0)
+    seg = seg.select(
+        SUB, "seg", "n_runs",
+        first_chg.alias("first_chg"),
+        F.lead("seg_first").over(ws).alias("next_first"),
+    ).withColumn(
+        "offset",
+        F.coalesce(
+            F.sum(F.col("n_runs") - 1 + F.col("first_chg")).over(ws.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    )
+    j = runs.join(seg, [SUB, "seg"])
+    is_last = F.col("run") == F.col("n_runs") - 1
+    tail = F.when(is_last, F.coalesce(F.col("next_first"), horizon_sec) - F.col("last_sec")).otherwise(0)
+    return (
+        j.select(
+            SUB, LOC,
+            (F.col("offset") + F.col("first_chg") + F.col("run")).alias("visit"),
+            (F.col("closed_seconds") + tail).alias("seconds"),
+        )
+        .groupBy(SUB, "visit", LOC)
+        .agg(F.sum("seconds").alias("seconds"))
+    )
+
+
+def current_runs(spark: SparkSession, root: str) -> DataFrame | None:
+    """The runs of every segment as last recomputed."""
+    runs = read_batches(spark, root, "segments")
+    if runs is None:
+        return None
+    newest = runs.groupBy(SUB, "seg").agg(F.max("batch_id").alias("batch_id"))
+    return runs.join(newest, [SUB, "seg", "batch_id"])
+
+
 def dwell_table(spark: SparkSession, root: str) -> DataFrame:
-    """Dwell statistics per subscriber and location from the latest visits of
-    every subscriber, last stays ending at the latest kept ping."""
-    visits = read_batches(spark, root, "visits")
-    pings = read_batches(spark, root, "pings")
-    if visits is None or pings is None:
+    """Dwell statistics per subscriber and location, ordered by subscriber then
+    location; last stays end at the latest kept ping of all micro-batches."""
+    runs = current_runs(spark, root)
+    latest = read_batches(spark, root, "latest")
+    if runs is None or latest is None:
         return spark.createDataFrame([], "sub_id string, location_id string, total_duration double, "
                                          "max_consecutive_duration double, min_consecutive_duration double")
-    newest = visits.groupBy("sub_id").agg(F.max("batch_id").alias("batch_id"))
-    current = visits.join(newest, ["sub_id", "batch_id"])
-    horizon = epoch_seconds(M.data_horizon(pings))
-    return M.dwell_statistics(M.close_visits(current, horizon))
-
+    horizon = epoch_seconds(latest.agg(F.max("latest")).scalar())
+    return M.dwell_statistics(compose_visits(runs, horizon))

@@ -79,3 +79,23 @@ def test_fixed_size_sample_is_reproducible_over_files(spark, scratch):
     a = audit.fixed_size_sample(spark.read.parquet(f"{scratch}/lines"), 50, seed=3).collect()
     b = audit.fixed_size_sample(lines, 50, seed=3).collect()
     assert sorted(a) == sorted(b) and len(a) == 50
+
+
+def test_dwell_stream_segments_match_batch_on_random_late_pings(spark, scratch):
+    import random
+
+    rng = random.Random(11)
+    start = dt.datetime(2026, 3, 1)
+    rows = []
+    for i in range(600):
+        sub = rng.choice(["hot", "hot", "hot", "a", "b"])
+        # Long same-location stretches make runs that span many segments.
+        loc = "L1" if (i // 40) % 2 == 0 and sub == "hot" else rng.choice(["L1", "L2", None])
+        rows.append((i, sub, start + dt.timedelta(seconds=rng.randint(0, 6 * 3600)), 1, loc))
+    waves = [rows[:200], rows[200:400] + rows[:10], rows[400:]]
+    landing, root, ck = f"{scratch}/landing", f"{scratch}/dwell", f"{scratch}/ck"
+    for i, wave in enumerate(waves):
+        land(spark, wave, PING_SCHEMA, f"{landing}/wave={i}")
+        await_all([dwell.start_dwell_stream(read_landing(spark, landing, PING_SCHEMA, 1), root, ck, segment_seconds=600)])
+    want = mobility.location_dwell(spark.createDataFrame(rows, PING_SCHEMA), None).collect()
+    assert dwell.dwell_table(spark, root).collect() == want
