@@ -123,24 +123,13 @@ def segmented_neighbours(
     seg = d.groupBy(key, bucket).agg(*seg_aggs)
 
     ws = Window.partitionBy(key).orderBy(bucket)
-    seg = seg.select(
-        key,
-        bucket,
-        F.lag("_lastv").over(ws).alias("_prev_seg"),
-        F.lead("_first").over(ws).alias("_next_seg"),
-        *(
-            [
-                F.when(
-                    F.lag("_lastv").over(ws).isNotNull()
-                    & ~F.col("_first")[run_col].eqNullSafe(F.lag("_lastv").over(ws)[run_col]),
-                    1,
-                ).otherwise(0).alias("_first_chg"),
-                "_local_changes",
-            ]
-            if run_col is not None
-            else []
-        ),
-    )
+    prev_last = F.lag("_lastv").over(ws)
+    seg_cols = [key, bucket, prev_last.alias("_prev_seg"), F.lead("_first").over(ws).alias("_next_seg")]
+    if run_col is not None:
+        # The bucket's first row starts a new run when it differs from the previous bucket's last row.
+        first_chg = F.when(prev_last.isNotNull() & ~F.col("_first")[run_col].eqNullSafe(prev_last[run_col]), 1)
+        seg_cols += [first_chg.otherwise(0).alias("_first_chg"), "_local_changes"]
+    seg = seg.select(*seg_cols)
     if run_col is not None:
         seg = seg.withColumn(
             "_offset",
@@ -154,7 +143,7 @@ def segmented_neighbours(
 
     j = d.join(seg, [key, bucket], "inner")
     first_in_bucket = F.col("_pos") == 1
-    out = [c for c in df.columns]
+    out = list(df.columns)
     out += [F.when(first_in_bucket, F.col("_prev_seg")[c]).otherwise(F.col(f"_lp_{c}")).alias(f"prev_{c}") for c in carry]
     out += [F.when(F.col("_is_last"), F.col("_next_seg")[c]).otherwise(F.col(f"_ln_{c}")).alias(f"next_{c}") for c in carry]
     out += [
@@ -490,3 +479,22 @@ def location_peak_hour(pings: DataFrame) -> DataFrame:
         F.max("n").alias("peak_pings"),
         F.sum("n").alias("pings"),
     )
+
+
+DAY_SECONDS = 86400
+
+
+def daily_location_dwell(pings: DataFrame, horizon=None, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Minutes per subscriber, location and calendar day, every stay split at
+    midnight, so a subscriber's days add up to its dwell total.  Only days that
+    receive time appear."""
+    st = stays(pings, horizon, target_rows).select(
+        SUB, LOC, epoch_seconds("arrive_at").alias("a"), "stay_seconds"
+    ).where(F.col("stay_seconds") > 0).withColumn("l", F.col("a") + F.col("stay_seconds"))
+    first_day = F.floor(F.col("a") / DAY_SECONDS)
+    last_day = F.floor((F.col("l") - 1) / DAY_SECONDS)
+    days = st.select(SUB, LOC, "a", "l", F.explode(F.sequence(first_day, last_day)).alias("d"))
+    overlap = F.least(F.col("l"), (F.col("d") + 1) * DAY_SECONDS) - F.greatest(F.col("a"), F.col("d") * DAY_SECONDS)
+    return days.groupBy(SUB, LOC, F.date_from_unix_date(F.col("d").cast("int")).alias("day")).agg(
+        (F.sum(overlap) / F.lit(60.0)).alias("minutes")
+    )

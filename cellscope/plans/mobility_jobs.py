@@ -106,6 +106,10 @@ def hourly_location_presence(spark, base_dir):
     return mobility.hourly_location_presence(_pings(spark, base_dir))
 
 
+def daily_location_dwell(spark, base_dir):
+    return mobility.daily_location_dwell(_pings(spark, base_dir))
+
+
 def location_peak_hour(spark, base_dir):
     return mobility.location_peak_hour(_pings(spark, base_dir))
 

@@ -197,3 +197,13 @@ def test_dwell_plans_stay_in_the_jvm(malls):
     for df in (M.location_dwell(malls, HORIZON, visits="feed_order"), M.location_dwell(malls, HORIZON)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan
+
+
+def test_daily_dwell_splits_stays_at_midnight(spark, malls):
+    rows = [(1, "s", dt.datetime(2026, 3, 1, 23, 0), 1, "L1"), (2, "s", dt.datetime(2026, 3, 3, 1, 30), 1, "L2")]
+    df = spark.createDataFrame(rows, PING_DDL)
+    got = {(r.location_id, r.day): r.minutes for r in M.daily_location_dwell(df, "2026-03-03 02:00:00").collect()}
+    assert got == {("L1", dt.date(2026, 3, 1)): 60.0, ("L1", dt.date(2026, 3, 2)): 1440.0,
+                   ("L1", dt.date(2026, 3, 3)): 90.0, ("L2", dt.date(2026, 3, 3)): 30.0}
+    days = M.daily_location_dwell(malls, HORIZON).groupBy("sub_id").agg(F.sum("minutes")).collect()
+    assert {r[0]: r[1] for r in days} == {"A": 165, "B": 175, "C": 107}
