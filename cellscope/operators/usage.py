@@ -270,3 +270,26 @@ def tethering_usage(usage: DataFrame) -> DataFrame:
     share = F.when(F.col("total_bytes") != 0, F.coalesce(F.col("tethered_bytes"), F.lit(0)) / F.col("total_bytes"))
     return agg.select(SID, "records", F.col("tethered_records").cast("long").alias("tethered_records"),
                       "total_bytes", "tethered_bytes", share.alias("tethered_share"))
+
+
+ROAMING_MARK = "roam=1"  # Attribute1 value that marks a record carried while roaming.
+
+
+def roaming_usage_share(usage: DataFrame) -> DataFrame:
+    """Per subscriber over distinct valid records: records and readable bytes in
+    all and while roaming, and the roaming byte share (null when no bytes are
+    readable or they sum to zero)."""
+    roaming = F.col("Attribute1") == ROAMING_MARK
+    b = whole_long("TotalBytes")
+    agg = (
+        distinct_valid_records(usage)
+        .groupBy(SID)
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(roaming).cast("long").alias("roaming_records"),
+            F.sum(b).alias("total_bytes"),
+            F.sum(F.when(roaming, b)).alias("roaming_bytes"),
+        )
+    )
+    share = F.when(F.col("total_bytes") != 0, F.coalesce(F.col("roaming_bytes"), F.lit(0)) / F.col("total_bytes"))
+    return agg.withColumn("roaming_share", share)
