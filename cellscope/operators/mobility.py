@@ -86,6 +86,7 @@ def segmented_neighbours(
     order: list,
     carry: list,
     run_col: str | None = None,
+    breaks=None,
 ) -> DataFrame:
     """Previous and next row values within ``key`` in ``order`` order, computed
     without ever holding a whole key in one task.
@@ -99,8 +100,13 @@ def segmented_neighbours(
     Adds, for every column c in ``carry``: ``prev_c`` and ``next_c``; and
     ``has_prev``/``has_next``.  With ``run_col``, also ``run``: the number of
     value changes of ``run_col`` (null-safe) up to and including the row, so
-    consecutive equal values share a run number starting at 0.
+    consecutive equal values share a run number starting at 0.  ``breaks``
+    generalises this: a function of (current, previous), each a mapping from
+    carried column name to Column, that is true where a new run starts.
     """
+    if run_col is not None and breaks is None:
+        def breaks(cur, prev):
+            return ~cur[run_col].eqNullSafe(prev[run_col])
     w = Window.partitionBy(key, bucket).orderBy(*order)
     d = df.select(
         "*",
@@ -109,28 +115,33 @@ def segmented_neighbours(
         *[F.lag(c).over(w).alias(f"_lp_{c}") for c in carry],
         *[F.lead(c).over(w).alias(f"_ln_{c}") for c in carry],
     )
-    if run_col is not None:
+    numbered = breaks is not None
+    if numbered:
+        here = {c: F.col(c) for c in carry}
+        before = {c: F.col(f"_lp_{c}") for c in carry}
         d = d.withColumn(
             "_chg",
-            F.when((F.col("_pos") > 1) & ~F.col(run_col).eqNullSafe(F.col(f"_lp_{run_col}")), 1).otherwise(0),
+            F.when((F.col("_pos") > 1) & breaks(here, before), 1).otherwise(0),
         ).withColumn("_cum", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
     order_key = F.struct(*[F.col(c) for c in order])
     values = F.struct(*[F.col(c).alias(c) for c in carry])
     seg_aggs = [F.min_by(values, order_key).alias("_first"), F.max_by(values, order_key).alias("_lastv")]
-    if run_col is not None:
+    if numbered:
         seg_aggs.append(F.sum("_chg").alias("_local_changes"))
     seg = d.groupBy(key, bucket).agg(*seg_aggs)
 
     ws = Window.partitionBy(key).orderBy(bucket)
     prev_last = F.lag("_lastv").over(ws)
     seg_cols = [key, bucket, prev_last.alias("_prev_seg"), F.lead("_first").over(ws).alias("_next_seg")]
-    if run_col is not None:
-        # The bucket's first row starts a new run when it differs from the previous bucket's last row.
-        first_chg = F.when(prev_last.isNotNull() & ~F.col("_first")[run_col].eqNullSafe(prev_last[run_col]), 1)
+    if numbered:
+        # The bucket's first row may start a new run against the previous bucket's last row.
+        first = {c: F.col("_first")[c] for c in carry}
+        last = {c: prev_last[c] for c in carry}
+        first_chg = F.when(prev_last.isNotNull() & breaks(first, last), 1)
         seg_cols += [first_chg.otherwise(0).alias("_first_chg"), "_local_changes"]
     seg = seg.select(*seg_cols)
-    if run_col is not None:
+    if numbered:
         seg = seg.withColumn(
             "_offset",
             F.coalesce(
@@ -150,7 +161,7 @@ def segmented_neighbours(
         (~first_in_bucket | F.col("_prev_seg").isNotNull()).alias("has_prev"),
         (~F.col("_is_last") | F.col("_next_seg").isNotNull()).alias("has_next"),
     ]
-    if run_col is not None:
+    if numbered:
         out.append((F.col("_offset") + F.col("_first_chg") + F.col("_cum")).cast("long").alias("run"))
     return j.select(*out)
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cellscope.functions.numbers import whole_long
 from cellscope.functions.times import usage_date, usage_time
 from cellscope.operators.quality import distinct_valid_records
+from cellscope.operators.mobility import DEFAULT_TARGET_ROWS, adaptive_buckets, segmented_neighbours
 
 SID = "SubscriberId"
 
@@ -293,3 +294,44 @@ def roaming_usage_share(usage: DataFrame) -> DataFrame:
     )
     share = F.when(F.col("total_bytes") != 0, F.coalesce(F.col("roaming_bytes"), F.lit(0)) / F.col("total_bytes"))
     return agg.withColumn("roaming_share", share)
+
+
+DEFAULT_SESSION_GAP_SECONDS = 1800
+
+
+def subscriber_service_sessions(usage: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_SECONDS,
+                                target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Usage sessions per subscriber and service over distinct valid records with a
+    parseable start: records ordered by start then end (an unparsed end counts as
+    the start), a new session beginning where a record starts more than
+    ``gap_seconds`` after the previous record ends.  One row per session:
+    session number (0-based), first start, last end, records, readable bytes and
+    minutes from first start to last end.
+
+    Ordering within a (subscriber, service) uses the bucketed neighbour scan, so a
+    subscriber holding much of the feed is spread over tasks.
+    """
+    start = usage_time("StartTime")
+    recs = (
+        distinct_valid_records(usage)
+        .select(SID, "ServiceName", start.alias("_start"), F.coalesce(usage_time("EndTime"), start).alias("_end"),
+                whole_long("TotalBytes").alias("_bytes"))
+        .where(F.col("_start").isNotNull())
+        .withColumn("_s", F.unix_seconds("_start"))
+        .withColumn("_e", F.unix_seconds("_end"))
+        .withColumn("_k", F.to_json(F.struct(F.col(SID).alias("s"), F.col("ServiceName").alias("n"))))
+    )
+
+    def gap_break(cur, prev):
+        return cur["_s"] - prev["_e"] > F.lit(int(gap_seconds))
+
+    seq = segmented_neighbours(
+        adaptive_buckets(recs, "_k", "_s", target_rows), "_k", "_b", ["_s", "_e"], ["_s", "_e"], breaks=gap_break
+    )
+    return seq.groupBy(SID, "ServiceName", F.col("run").alias("session")).agg(
+        F.min("_start").alias("first_start"),
+        F.max("_end").alias("last_end"),
+        F.count(F.lit(1)).alias("records"),
+        F.sum("_bytes").alias("total_bytes"),
+        ((F.max("_e") - F.min("_s")) / F.lit(60.0)).alias("minutes"),
+    )

@@ -184,6 +184,10 @@ def roaming_usage_share(spark, base_dir):
     return usage.roaming_usage_share(_usage(spark, base_dir))
 
 
+def subscriber_service_sessions(spark, base_dir):
+    return usage.subscriber_service_sessions(_usage(spark, base_dir))
+
+
 def usage_summary(spark, base_dir):
     """The summary over the usage table, without writing (a read-only view)."""
     return usage.usage_summary(_usage(spark, base_dir))

@@ -121,3 +121,23 @@ def test_account_report_layout(feed):
     cols = usage.account_report_layout(usage.usage_summary(feed)).columns
     assert cols == ["Account_Number", "MostUsedServiceName_1", "MostUsedServiceName_2", "Event_Type", "IMEI",
                     "MAC_Address", "Access_Point", "Total_Bytes", "Total_Count", "Total_Time", "Insertion_Date"]
+
+
+def test_service_sessions_split_on_gaps_and_survive_bucketing(spark):
+    def rec(sid, hms, service, total, n):
+        return record(sid, at(hms), at(hms), "d", service, total, RecordNumber=n)
+
+    rows = [
+        rec("1", "08:00:00", "web", "10", "1"),
+        rec("1", "08:20:00", "web", "10", "2"),   # 20 minutes after: same session
+        rec("1", "09:00:00", "web", "5", "3"),    # 40 minutes after: new session
+        rec("1", "09:10:00", "mail", None, "4"),
+        rec("1", "09:15:00", None, "1", "5"),
+    ] + [rec("2", f"10:{m:02d}:00", "web", "1", str(m)) for m in range(0, 60, 7)]
+    df = spark.createDataFrame(rows, USAGE_SCHEMA)
+    got = usage.subscriber_service_sessions(df).collect()
+    web1 = sorted((r.session, r.records, r.total_bytes) for r in got if r.SubscriberId == "1" and r.ServiceName == "web")
+    assert web1 == [(0, 2, 20), (1, 1, 5)]
+    assert {r.ServiceName for r in got if r.SubscriberId == "1"} == {"web", "mail", None}
+    split = usage.subscriber_service_sessions(df, target_rows=2).collect()
+    assert sorted(map(tuple, split), key=str) == sorted(map(tuple, got), key=str)
