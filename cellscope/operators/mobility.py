@@ -167,18 +167,21 @@ def segmented_neighbours(
 
 
 def adaptive_buckets(df: DataFrame, key: str, sec: str, target_rows: int = DEFAULT_TARGET_ROWS,
-                     max_heavy: int = DEFAULT_MAX_HEAVY) -> DataFrame:
+                     max_heavy: int = DEFAULT_MAX_HEAVY, stats_from: DataFrame | None = None) -> DataFrame:
     """Adds ``_b``, a time bucket of ``sec`` within ``key``: 0 for ordinary keys;
     for heavy keys (more than max(target_rows, rows / max_heavy) rows), buckets
     of width span * target_rows / rows seconds, so each holds about target_rows.
 
     Fewer than ``max_heavy`` keys can exceed rows / max_heavy, so the heavy-key
-    table has a proven size bound and is broadcast.
+    table has a proven size bound and is broadcast.  Widths only shape the work,
+    never the result, so ``stats_from`` (columns ``key`` and ``sec``) may supply
+    cheaper, approximate counts, such as rows before deduplication.
     """
-    per_key = df.groupBy(key).agg(
+    source = df if stats_from is None else stats_from
+    per_key = source.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"), F.min(sec).alias("_lo"), F.max(sec).alias("_hi")
     )
-    total = df.agg(F.count(F.lit(1))).scalar()
+    total = per_key.agg(F.sum("_n")).scalar()
     threshold = F.greatest(F.lit(int(target_rows)), total / F.lit(int(max_heavy)))
     heavy = per_key.where(F.col("_n") > threshold).select(
         key,

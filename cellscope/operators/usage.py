@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cellscope.functions.numbers import whole_long
 from cellscope.functions.times import usage_date, usage_time
-from cellscope.operators.quality import distinct_valid_records
+from cellscope.operators.quality import distinct_valid_records, valid_records
 from cellscope.operators.mobility import DEFAULT_TARGET_ROWS, adaptive_buckets, segmented_neighbours
 
 SID = "SubscriberId"
@@ -312,21 +312,25 @@ def subscriber_service_sessions(usage: DataFrame, gap_seconds: int = DEFAULT_SES
     subscriber holding much of the feed is spread over tasks.
     """
     start = usage_time("StartTime")
+    key = F.to_json(F.struct(F.col(SID).alias("s"), F.col("ServiceName").alias("n"))).alias("_k")
     recs = (
         distinct_valid_records(usage)
         .select(SID, "ServiceName", start.alias("_start"), F.coalesce(usage_time("EndTime"), start).alias("_end"),
-                whole_long("TotalBytes").alias("_bytes"))
+                whole_long("TotalBytes").alias("_bytes"), key)
         .where(F.col("_start").isNotNull())
         .withColumn("_s", F.unix_seconds("_start"))
         .withColumn("_e", F.unix_seconds("_end"))
-        .withColumn("_k", F.to_json(F.struct(F.col(SID).alias("s"), F.col("ServiceName").alias("n"))))
     )
+    # Bucket widths come from the valid rows before deduplication: close enough,
+    # and they avoid deduplicating twice.
+    stats = valid_records(usage).select(key, F.unix_seconds(start).alias("_s")).where(F.col("_s").isNotNull())
 
     def gap_break(cur, prev):
         return cur["_s"] - prev["_e"] > F.lit(int(gap_seconds))
 
     seq = segmented_neighbours(
-        adaptive_buckets(recs, "_k", "_s", target_rows), "_k", "_b", ["_s", "_e"], ["_s", "_e"], breaks=gap_break
+        adaptive_buckets(recs, "_k", "_s", target_rows, stats_from=stats),
+        "_k", "_b", ["_s", "_e"], ["_s", "_e"], breaks=gap_break,
     )
     return seq.groupBy(SID, "ServiceName", F.col("run").alias("session")).agg(
         F.min("_start").alias("first_start"),
