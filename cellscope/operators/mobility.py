@@ -512,3 +512,20 @@ def daily_location_dwell(pings: DataFrame, horizon=None, target_rows: int = DEFA
     return days.groupBy(SUB, LOC, F.date_from_unix_date(F.col("d").cast("int")).alias("day")).agg(
         (F.sum(overlap) / F.lit(60.0)).alias("minutes")
     )
+
+
+def cell_handover_counts(pings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Handovers between consecutive cells of a subscriber (pings ordered by time,
+    then id; a null cell is a cell of its own): one row per ordered pair
+    (from_cell, to_cell) with handovers and distinct subscribers."""
+    base = (
+        pings.select(ID, SUB, TS, "cell_id")
+        .where(F.col(SUB).isNotNull() & F.col(TS).isNotNull())
+        .withColumn("sec", epoch_seconds(TS))
+    )
+    base = adaptive_buckets(base, SUB, "sec", target_rows).repartition(SUB, "_b").distinct()
+    seq = segmented_neighbours(base, SUB, "_b", [TS, ID], ["cell_id"])
+    moves = seq.where(F.col("has_prev") & ~F.col("cell_id").eqNullSafe(F.col("prev_cell_id")))
+    return moves.groupBy(F.col("prev_cell_id").alias("from_cell"), F.col("cell_id").alias("to_cell")).agg(
+        F.count(F.lit(1)).alias("handovers"), F.count_distinct(SUB).alias("subscribers")
+    )

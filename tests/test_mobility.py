@@ -207,3 +207,11 @@ def test_daily_dwell_splits_stays_at_midnight(spark, malls):
                    ("L1", dt.date(2026, 3, 3)): 90.0, ("L2", dt.date(2026, 3, 3)): 30.0}
     days = M.daily_location_dwell(malls, HORIZON).groupBy("sub_id").agg(F.sum("minutes")).collect()
     assert {r[0]: r[1] for r in days} == {"A": 165, "B": 175, "C": 107}
+
+
+def test_cell_handovers(malls):
+    for target in (1, 10**6):
+        got = {(r.from_cell, r.to_cell): (r.handovers, r.subscribers) for r in M.cell_handover_counts(malls, target).collect()}
+        assert got[(11, 12)] == (2, 1)
+        assert (18, 18) not in got and (13, 13) not in got
+        assert sum(v[0] for v in got.values()) == 9 + 2 + 1
