@@ -529,3 +529,24 @@ def cell_handover_counts(pings: DataFrame, target_rows: int = DEFAULT_TARGET_ROW
     return moves.groupBy(F.col("prev_cell_id").alias("from_cell"), F.col("cell_id").alias("to_cell")).agg(
         F.count(F.lit(1)).alias("handovers"), F.count_distinct(SUB).alias("subscribers")
     )
+
+
+def location_revisit_intervals(pings: DataFrame, horizon=None, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Per subscriber and location visited more than once: returns (visits after
+    the first) and the minutes between leaving a visit and the start of the next
+    visit to the same location - shortest, mean and longest.  Visits come from
+    ``stays``; a visit leaves when its last stay ends."""
+    visits = stays(pings, horizon, target_rows).groupBy(SUB, "visit", LOC).agg(
+        F.min(epoch_seconds("arrive_at")).alias("_s"),
+        F.max(epoch_seconds("arrive_at") + F.col("stay_seconds")).alias("_e"),
+    ).withColumn("_k", F.to_json(F.struct(F.col(SUB).alias("s"), F.col(LOC).alias("l"))))
+    seq = segmented_neighbours(
+        adaptive_buckets(visits, "_k", "_s", target_rows), "_k", "_b", ["_s", "visit"], ["_e"]
+    )
+    gaps = seq.where("has_prev").select(SUB, LOC, ((F.col("_s") - F.col("prev__e")) / F.lit(60.0)).alias("gap"))
+    return gaps.groupBy(SUB, LOC).agg(
+        F.count(F.lit(1)).alias("returns"),
+        F.min("gap").alias("min_minutes"),
+        F.avg("gap").alias("mean_minutes"),
+        F.max("gap").alias("max_minutes"),
+    )

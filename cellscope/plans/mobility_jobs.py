@@ -110,6 +110,10 @@ def daily_location_dwell(spark, base_dir):
     return mobility.daily_location_dwell(_pings(spark, base_dir))
 
 
+def location_revisit_intervals(spark, base_dir):
+    return mobility.location_revisit_intervals(_pings(spark, base_dir))
+
+
 def cell_handover_counts(spark, base_dir):
     return mobility.cell_handover_counts(_pings(spark, base_dir))
 

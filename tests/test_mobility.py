@@ -215,3 +215,12 @@ def test_cell_handovers(malls):
         assert got[(11, 12)] == (2, 1)
         assert (18, 18) not in got and (13, 13) not in got
         assert sum(v[0] for v in got.values()) == 9 + 2 + 1
+
+
+def test_revisit_intervals(malls):
+    for target in (1, 10**6):
+        got = {(r.sub_id, r.location_id): tuple(r)[2:] for r in M.location_revisit_intervals(malls, HORIZON, target).collect()}
+        # A leaves MALL1 at 11:13 and returns at 11:49, leaves at 12:13 and returns at 12:48.
+        assert got[("A", "MALL1")] == (2, 35.0, 35.5, 36.0)
+        assert got[("A", "MALL2")] == (1, 24.0, 24.0, 24.0)
+        assert ("B", "MALL1") not in got
