@@ -55,9 +55,7 @@ def _tokenizer(path: str) -> tuple[tiktoken.Encoding, np.ndarray, np.ndarray]:
     return encoding, ends, follows
 
 
-def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    ids = encoding.encode(text, allowed_special="all") if SPECIAL in text else encoding.encode_ordinary(text)
-    return np.array([*ids, END_ID], np.uint32)
+_END = np.array([END_ID], np.uint32)
 
 
 def choose_cuts(places: np.ndarray, costs: np.ndarray, window: int, last: bool) -> list[int]:
@@ -111,9 +109,9 @@ class _Stream:
         self.size = self.sequence = 0
 
     def add(self, doc_id, ids: np.ndarray) -> None:
-        self.ids.append(ids)
-        self.docs.append((doc_id, 0, len(ids)))
-        self.size += len(ids)
+        self.ids += (ids, _END)
+        self.docs.append((doc_id, 0, len(ids) + 1))
+        self.size += len(ids) + 1
 
     def _places(self, ids: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cost = np.full(len(ids) + 1, -1, np.int64)
@@ -192,7 +190,7 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, window: int =
         for batch in batches:
             types = batch.schema.field(0).type
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                stream.add(doc_id, _encode(encoding, text.as_py() or ""))
+                stream.add(doc_id, encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"))
                 if stream.size >= SPAN:
                     yield from table(stream.cut(last=False))
         yield from table(stream.cut(last=True))

@@ -7,7 +7,7 @@ Each function takes a session and the folder holding ``documents.parquet``,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import packing, quality_rules, simhash
+from cellscope.llm import decontaminate, line_dedup, packing, quality_rules, simhash
 from cellscope.sources.tables import read_table
 
 
@@ -28,3 +28,13 @@ def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fingerprint of every document and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicate_groups(read_table(spark, base_dir, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents, without the lines that repeat an earlier line of the corpus."""
+    return line_dedup.drop_repeated_lines(read_table(spark, base_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item and how much of it is there."""
+    return decontaminate.leaked_items(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

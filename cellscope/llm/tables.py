@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellscope.session import new_run_dir
 
@@ -18,3 +19,8 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` (written, a few numbers wide) marked for broadcast if it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.count() <= max_rows else df
