@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.llm.tables import unused_name
-from cellscope.llm.textscan import TextRun, prefix_hash, span_hash, text_runs
+from cellscope.llm.textscan import HashLookup, folded_runs, prefix_hash, span_hash
 
 GRAM_WORDS = 4
 SEED_EVERY = 3
@@ -33,21 +33,12 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 SLACK = 8
 BATCH_CELLS = 1 << 16
 
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
-_FOLD[[b for b in range(128) if not chr(b).isalnum()]] = 32
-
 
 class Item(NamedTuple):
     item_id: object
     words: np.ndarray
 
 
-def _folded(texts: pa.Array) -> Iterator[TextRun]:
-    for run in text_runs(texts):
-        yield TextRun(run.first, _FOLD[run.data], run.offsets)
-
-
 def _grams(word: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of each n-gram that lies within one text."""
     at = np.arange(max(0, len(word) - GRAM_WORDS + 1))
@@ -55,30 +46,9 @@ def _grams(word: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, span_hash(prefix_hash(word), at, at + GRAM_WORDS)
 
 
-class _Lookup:
-    """Finds a few hashes among many: a small table turns away most, the rest are searched for."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = np.unique(hashes)
-        self.table = np.zeros(1 << 22, bool)
-        self.table[self._slot(self.hashes)] = True
-
-    @staticmethod
-    def _slot(hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(42)).astype(np.int64)
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``hashes`` that are known, and which known hash each is."""
-        at = np.flatnonzero(self.table[self._slot(hashes)])
-        which = np.searchsorted(self.hashes, hashes[at])
-        which[which == len(self.hashes)] = 0
-        known = self.hashes[which] == hashes[at]
-        return at[known], which[known]
-
-
 def _items(rows: list) -> list[Item]:
     items = []
-    for run in _folded(pa.array([r["text"] for r in rows], pa.string())):
+    for run in folded_runs(pa.array([r["text"] for r in rows], pa.string())):
         start, end, row = run.words()
         for i, words in enumerate(np.split(run.hashes(start, end), np.searchsorted(row, np.arange(1, run.rows)))):
             if len(words) >= MIN_ITEM_WORDS:
@@ -86,13 +56,13 @@ def _items(rows: list) -> list[Item]:
     return items
 
 
-def _corpus_counts(docs: DataFrame, lookup: _Lookup) -> np.ndarray:
+def _corpus_counts(docs: DataFrame, lookup: HashLookup) -> np.ndarray:
     """How often each known n-gram occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(lookup.hashes), np.int64)
         for batch in batches:
-            for run in _folded(batch.column(0)):
+            for run in folded_runs(batch.column(0)):
                 start, end, row = run.words()
                 _, hashes = _grams(run.hashes(start, end), row)
                 counts += np.bincount(lookup.find(hashes)[1], minlength=len(counts))
@@ -105,7 +75,7 @@ def _corpus_counts(docs: DataFrame, lookup: _Lookup) -> np.ndarray:
     return counts
 
 
-def _seeds(items: list[Item], lookup: _Lookup, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _seeds(items: list[Item], lookup: HashLookup, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, item and place of the rarest of every ``SEED_EVERY`` neighbouring n-grams of an item."""
     hashes, owners, places = [], [], []
     for i, item in enumerate(items):
@@ -150,10 +120,10 @@ def _regions(owner: np.ndarray, item: np.ndarray, start: np.ndarray, length: np.
 
 def _leaks_of(texts: pa.Array, items: list[Item], seeds: tuple, min_score: float) -> pa.Array:
     hashes, owners, places = seeds
-    lookup = _Lookup(hashes)
+    lookup = HashLookup(hashes)
     length = np.array([len(i.words) for i in items])
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for run in _folded(texts):
+    for run in folded_runs(texts):
         start, end, row = run.words()
         word = run.hashes(start, end)
         at, grams = _grams(word, row)
@@ -208,7 +178,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[Item]]:
 def _searches(docs: DataFrame, benchmark: DataFrame, min_score: float) -> Iterator[tuple[list[Item], Column]]:
     """Each block of items with a column that lists those found in ``text``, as (item, score)."""
     for items in _blocks(benchmark):
-        lookup = _Lookup(np.concatenate([_grams(i.words, np.zeros(len(i.words), np.int64))[1] for i in items]))
+        lookup = HashLookup(np.concatenate([_grams(i.words, np.zeros(len(i.words), np.int64))[1] for i in items]))
         seeds = _seeds(items, lookup, _corpus_counts(docs, lookup))
         yield items, _leaks_column(items, seeds, min_score)
 

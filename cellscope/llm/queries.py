@@ -7,7 +7,18 @@ Each function takes a session and the folder holding ``documents.parquet``,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import decontaminate, line_dedup, packing, quality_rules, simhash
+from cellscope.llm import (
+    decontaminate,
+    html_text,
+    line_dedup,
+    packing,
+    pseudo_likelihood,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    simhash,
+    toxicity,
+)
 from cellscope.sources.tables import read_table
 
 
@@ -38,3 +49,29 @@ def without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document that holds a benchmark item, with the item and how much of it is there."""
     return decontaminate.leaked_items(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_pages(read_table(spark, base_dir, "pages"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chance that each document is good, learned from the labelled ones."""
+    return quality_classifier.score_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def likelihood_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How predictable the words of each document are in the language of the whole corpus."""
+    return pseudo_likelihood.score_likelihood(read_table(spark, base_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected severity of the toxicity of each document, learned from the labelled ones."""
+    return toxicity.score_severity(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def without_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document is left, and its checksum, once strings of 200 bytes found elsewhere are gone."""
+    left = repeats.without_repeats(read_table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

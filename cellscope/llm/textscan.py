@@ -23,6 +23,11 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
 
+#: Lower case, with ASCII punctuation and controls as spaces.
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[65:91] += 32
+FOLD[[b for b in range(128) if not chr(b).isalnum()]] = 32
+
 
 def powers(n: int, kind: str = "up") -> np.ndarray:
     """The first n powers of the hash base ("up") or of its inverse ("down"), modulo 2**64."""
@@ -138,3 +143,30 @@ def text_runs(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> I
         to = min(to, n)
         yield TextRun(at, data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
         at = to
+
+
+def folded_runs(column: pa.Array | pa.ChunkedArray) -> Iterator[TextRun]:
+    """Text runs whose words carry neither ASCII case nor punctuation."""
+    for run in text_runs(column):
+        yield TextRun(run.first, FOLD[run.data], run.offsets)
+
+
+class HashLookup:
+    """Finds a few hashes among many: a small table turns away most, the rest are searched for."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.unique(hashes)
+        self.table = np.zeros(1 << 22, bool)
+        self.table[self._slot(self.hashes)] = True
+
+    @staticmethod
+    def _slot(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(42)).astype(np.int64)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``hashes`` that are known, and which known hash each is."""
+        at = np.flatnonzero(self.table[self._slot(hashes)]) if len(self.hashes) else np.zeros(0, np.int64)
+        which = np.searchsorted(self.hashes, hashes[at])
+        which = np.minimum(which, len(self.hashes) - 1)
+        known = self.hashes[which] == hashes[at]
+        return at[known], which[known]
