@@ -157,20 +157,17 @@ def close_to_earlier(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def _only_lines(texts: pa.Array, kept: pa.Array) -> pa.Array:
-    """Each text without the lines that have a word and whose hash is not in its list."""
-    out: list[bytes | None] = []
+    """Each text with the lines that have no word, and the first of each line whose hash is in its list."""
+    out: list[bytes] = []
     for run in text_runs(texts):
         start, end, row = run.lines()
         word = running_count(~SPACE[run.data])
         lists = kept.slice(run.first, run.rows)
-        places = lists.flatten()
-        owner = np.repeat(np.arange(run.rows), lists.value_lengths().to_numpy())
-        hashes = run.hashes(start, end)
-        number = np.arange(len(row)) - np.searchsorted(row, row)
-        listed = np.array(places.field("line").to_numpy()).view(np.uint64)
-        key = lambda line, no, of: line ^ mix(no.astype(np.uint64) * np.uint64(1 << 20) + of.astype(np.uint64))
-        stays = np.isin(key(hashes, number, row), key(listed, places.field("line_no").to_numpy(), owner))
-        stays |= word[end] == word[start]
+        owner = np.repeat(np.arange(run.rows), np.array(lists.value_lengths().to_numpy(), np.int64))
+        listed = np.array(lists.flatten().to_numpy()).view(np.uint64) ^ mix(owner.astype(np.uint64))
+        _, first = np.unique(line := run.hashes(start, end) ^ mix(row.astype(np.uint64)), return_index=True)
+        stays = word[end] == word[start]
+        stays[first[np.isin(line[first], listed)]] = True
         data = run.data.tobytes()
         text: list[list[bytes]] = [[] for _ in range(run.rows)]
         for a, b, r in zip(start[stays].tolist(), end[stays].tolist(), row[stays].tolist()):
@@ -183,18 +180,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``; all rows and columns stay."""
     firsts = written(
         lines_of(docs).groupBy("line").agg(
-            F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("head").alias("head"), F.first("tail").alias("tail")
+            F.min("doc_id").alias("first_doc"), F.first("head").alias("head"), F.first("tail").alias("tail")
         ),
         "distinct_lines",
     )
     close = written(close_to_earlier(docs, firsts), "close_lines")
     owner, lines = unused_name(docs, "owner"), unused_name(docs, "lines")
-    kept = (
-        firsts.join(close, "line", "left_anti")
-        .groupBy(F.col("place.doc_id").alias(owner))
-        .agg(F.collect_list(F.struct("line", "place.line_no")).alias(lines))
-    )
+    kept = firsts.join(close, "line", "left_anti").groupBy(F.col("first_doc").alias(owner)).agg(F.collect_list("line").alias(lines))
     text = F.when(F.col("doc_id").isNull() | F.col("text").isNull(), F.col("text")).otherwise(
-        F.arrow_udf(_only_lines, "string")("text", F.coalesce(lines, F.array().cast(kept.schema[lines].dataType)))
+        F.arrow_udf(_only_lines, "string")("text", F.coalesce(lines, F.array().cast("array<long>")))
     )
-    return docs.join(kept, docs["doc_id"] == kept[owner], "left").withColumn("text", text).select(*docs.columns)
+    joined = docs.join(kept.hint("shuffle_hash"), docs["doc_id"] == kept[owner], "left")
+    return joined.withColumn("text", text).select(*docs.columns)

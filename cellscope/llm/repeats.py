@@ -114,7 +114,8 @@ def _group_sizes(new: np.ndarray) -> np.ndarray:
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entries of a sorted bucket that are not alone with their leading token, and those at its borders."""
+    """Of a sorted bucket, the entries that equal another; and an example of each distinct entry that shares its
+    leading token with others or might, because the token reaches the border of the bucket."""
     batches = [b for b in batches if b.num_rows]
     if not batches:
         return
@@ -128,25 +129,37 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     copies = _group_sizes(new_whole)
     kinds = np.add.reduceat(new_whole.astype(np.int64), np.flatnonzero(new_token))[np.cumsum(new_token) - 1]
     border = (token == token[0]) | (token == token[-1])
-    keep = (copies > 1) | (kinds > 1) | border
+    example = new_whole & ((kinds > 1) | border)
+    keep = np.concatenate([np.flatnonzero(copies > 1), np.flatnonzero(example)])
     found = bucket.take(pa.array(order[keep]))
-    for name, values in (("copies", copies[keep]), ("kinds", kinds[keep]), ("border", border[keep])):
+    is_example = np.arange(len(keep)) >= np.count_nonzero(copies > 1)
+    for name, values in (("copies", copies[keep]), ("border", border[keep]), ("example", is_example)):
         found = found.append_column(name, pa.array(values))
     yield from found.to_batches()
 
 
-def _compared(entries: DataFrame) -> DataFrame:
-    """Entries that share their leading token with another, with how many equal them (``copies``) and how
-    many different ones share the token (``kinds``)."""
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in entries.schema) + ", copies long, kinds long, border boolean"
+def _compared(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries that equal another, and one example of each distinct entry that only shares its
+    leading token with others, ``single`` if nothing equals it."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in entries.schema) + ", copies long, border boolean, example boolean"
     buckets = written(
         entries.repartitionByRange("token", "whole", "doc_id", "first").mapInArrow(_compare_neighbours, schema), "suffix_buckets"
     )
-    inner = buckets.where("not border").drop("border")
-    border = buckets.where("border").drop("border", "copies", "kinds")
-    copies = border.groupBy("token", "whole").agg(F.count("*").alias("copies"))
-    kinds = copies.groupBy("token").agg(F.count("*").alias("kinds"))
-    return inner.union(border.join(copies, ["token", "whole"]).join(kinds, "token").select(*inner.columns))
+    equal = buckets.where("not example").select("doc_id", "first", "last")
+    examples = buckets.where("example")
+    inner = examples.where("not border").select("doc_id", "token", "first", "last", (F.col("copies") == 1).alias("single"))
+    # At the borders, every bucket gives one example of each distinct entry and how many it has.
+    across = written(
+        examples.where("border")
+        .groupBy("token", "whole")
+        .agg(F.sum("copies").alias("copies"), F.collect_list(F.struct("doc_id", "first", "last", "copies")).alias("places")),
+        "suffix_borders",
+    )
+    alone = across.where("copies > 1").select(F.explode("places").alias("p")).where("p.copies = 1")
+    shared = across.groupBy("token").count().where("count > 1").select("token")
+    outer = across.join(shared, "token").select("places", "token", (F.col("copies") == 1).alias("single"))
+    outer = outer.select(*(F.col("places")[0][c].alias(c) if c in ("doc_id", "first", "last") else c for c in inner.columns))
+    return equal.union(alone.select("p.doc_id", "p.first", "p.last")), inner.union(outer)
 
 
 def _cut_out(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
@@ -223,15 +236,8 @@ def _bytes_spread(data: np.ndarray) -> np.ndarray:
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH, token: int = TOKEN) -> DataFrame:
     """``doc_id, first, last``: runs of starts of ``length``-byte strings that also start elsewhere."""
-    entries = _compared(suffix_entries(docs, length, token))
-    whole = entries.where("copies > 1").select("doc_id", "first", "last")
-    distinct = (
-        entries.where("kinds > 1")
-        .groupBy("token", "whole")
-        .agg(F.min(F.struct("doc_id", "first", "last")).alias("at"), (F.first("copies") == 1).alias("single"))
-        .select("at.*", "token", "single")
-    )
-    return whole.union(_partly_repeated(_cut_out(docs, distinct, length), length))
+    equal, distinct = _compared(suffix_entries(docs, length, token))
+    return equal.union(_partly_repeated(_cut_out(docs, distinct, length), length))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, token: int = TOKEN) -> DataFrame:
