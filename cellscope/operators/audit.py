@@ -107,8 +107,11 @@ def sample_not_in_source(lists: DataFrame, lines: DataFrame, prefix: str = "extr
 
 
 def _repeat_rows(df: DataFrame, times: str) -> DataFrame:
-    """Each row ``times`` times (a generator, no join)."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(times).cast("int")))).drop("_copy")
+    """Each row ``times`` times, generated in blocks so that no array grows with the count."""
+    block = 10_000
+    blocks = df.withColumn("_block", F.explode(F.sequence(F.lit(0), F.expr(f"({times} - 1) div {block}"))))
+    size = F.least(F.lit(block), F.col(times) - F.col("_block") * block)
+    return blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop("_block", "_copy")
 
 
 def unlisted_duplicates(lists: DataFrame, lines: DataFrame, prefix: str = "dup_list_") -> DataFrame:

@@ -46,12 +46,6 @@ def record_copies(usage: DataFrame, rule: str = "any_size") -> DataFrame:
     )
 
 
-def expand_copies(copies: DataFrame) -> DataFrame:
-    """Rows of a ``record_copies`` table repeated ``_copies`` times: the original
-    multiset of records."""
-    return copies.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*USAGE_COLUMNS)
-
-
 def duplicate_records(usage: DataFrame, rule: str = "any_size") -> DataFrame:
     """Each valid record that occurs two or more times, listed once.
     Rejected records never appear, even when repeated."""

@@ -304,7 +304,7 @@ def subscriber_service_sessions(usage: DataFrame, gap_seconds: int = DEFAULT_SES
     """Usage sessions per subscriber and service over distinct valid records with a
     parseable start: records ordered by start then end (an unparsed end counts as
     the start), a new session beginning where a record starts more than
-    ``gap_seconds`` after the previous record ends.  One row per session:
+    ``gap_seconds`` after all earlier records have ended.  One row per session:
     session number (0-based), first start, last end, records, readable bytes and
     minutes from first start to last end.
 
@@ -326,11 +326,19 @@ def subscriber_service_sessions(usage: DataFrame, gap_seconds: int = DEFAULT_SES
     stats = valid_records(usage).select(key, F.unix_seconds(start).alias("_s")).where(F.col("_s").isNotNull())
 
     def gap_break(cur, prev):
-        return cur["_s"] - prev["_e"] > F.lit(int(gap_seconds))
-
+        return cur["_s"] - prev["_latest"] > F.lit(int(gap_seconds))
+
+    bucketed = adaptive_buckets(recs, "_k", "_s", target_rows, stats_from=stats)
+    # The latest end so far: within the bucket, and over the key's earlier buckets.
+    so_far = Window.partitionBy("_k", "_b").orderBy("_s", "_e").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = bucketed.groupBy("_k", "_b").agg(F.max("_e").alias("_end_max")).select(
+        "_k", "_b", F.max("_end_max").over(earlier).alias("_before")
+    )
+    latest = F.greatest(F.max("_e").over(so_far), F.col("_before"))
     seq = segmented_neighbours(
-        adaptive_buckets(recs, "_k", "_s", target_rows, stats_from=stats),
-        "_k", "_b", ["_s", "_e"], ["_s", "_e"], breaks=gap_break,
+        bucketed.join(before, ["_k", "_b"]).withColumn("_latest", latest),
+        "_k", "_b", ["_s", "_e"], ["_s", "_latest"], breaks=gap_break,
     )
     return seq.groupBy(SID, "ServiceName", F.col("run").alias("session")).agg(
         F.min("_start").alias("first_start"),

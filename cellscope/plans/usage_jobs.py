@@ -31,10 +31,10 @@ def run_usage_summary(
     * each repeated valid record, once, as CSV with a header at ``duplicates_path``.
 
     Paths are keyword-only so they cannot be swapped by position, and every
-    write fails rather than overwrite an existing path.  The feed is read once:
-    all records are grouped into a copy-count table written to the shared
-    folder, and the three outputs derive from it (rejected records expanded
-    back to every copy).  The largest shuffle runs once, and a lost executor
+    write fails rather than overwrite an existing path.  Rejected
+    records are filtered straight from the feed.  Valid records are grouped into
+    a copy-count table written to the shared folder, from which the other two
+    outputs derive.  The largest shuffle runs once, and a lost executor
     recomputes from that table rather than from the feed.  Returns the
     summary, read from the copy-count table.
     """
@@ -42,10 +42,9 @@ def run_usage_summary(
         if _exists(spark, path):
             raise FileExistsError(f"output path already exists: {path}")
     copies_path = f"{new_run_dir(spark, 'usage_summary_work')}/record_copies"
-    quality.record_copies(records, rule).write.parquet(copies_path)
-    copies = spark.read.parquet(copies_path)
-    valid = copies.where(F.col("_valid"))
-    write_csv(quality.expand_copies(copies.where(~F.col("_valid"))), rejected_path, header=True)
+    write_csv(quality.rejected_records(records, rule), rejected_path, header=True)
+    quality.record_copies(quality.valid_records(records, rule), rule).write.parquet(copies_path)
+    valid = spark.read.parquet(copies_path)
     write_csv(valid.where(F.col("_copies") > 1).select(*USAGE_COLUMNS), duplicates_path, header=True)
     summary = usage.usage_summary(valid.select(*USAGE_COLUMNS), rule, load_date, blank_null_names, deduplicated=True)
     write_csv(summary, summary_path, header=False)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellscope.schemas import PING_DDL
 
-# Options for headerless comma-delimited ping files: empty fields are null,
+# Options for headerless comma-delimited ping files: empty fields are null, quoted
+# empty ones (`""`) are empty strings,
 # times are wall-clock yyyy-MM-dd HH:mm:ss with an optional fraction, and
 # surrounding spaces are data.
 PING_TEXT_OPTIONS = {
@@ -19,6 +20,9 @@ PING_TEXT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # NUL never occurs in delivered text, so it can stand for "no value".
+    "nullValue": "\u0000",
+    "emptyValue": "",
 }
 
 
@@ -37,4 +41,6 @@ def declare_ping_table(spark: SparkSession, name: str, location: str, fmt: str =
     else:
         raise ValueError(f"unsupported ping table format {fmt!r}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({PING_DDL}) {using} LOCATION {_quote(location)}")
+    # Files may have landed since the session last looked at the table.
+    spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -66,7 +66,8 @@ def process_ping_batch(spark: SparkSession, batch: DataFrame, batch_id: int, roo
         return
     pings = batch.select(ID, SUB, TS, "cell_id", LOC).withColumn("day", F.to_date(TS))
     done = write_batch(spark, pings, root, "pings", batch_id, partition_by=["day"])
-    mine = spark.read.parquet(done)
+    # With its schema given, a batch without rows reads as empty.
+    mine = spark.read.schema(pings.schema).parquet(done)
     kept = mine.where(F.col(SUB).isNotNull() & F.col(TS).isNotNull())
     write_batch(spark, kept.agg(F.max(TS).alias("latest")), root, "latest", batch_id)
     touched = kept.select(

@@ -12,38 +12,22 @@ from cellscope.operators import mobility as M
 
 PING_DDL = "id long, sub_id string, start_date_time timestamp_ntz, cell_id int, location_id string"
 
-# Three subscribers moving between three malls on one morning (made up for the test).
-MALL_PINGS = """1,A,10:15,10,MALL1
-2,A,10:35,11,MALL1
-3,A,10:47,12,MALL1
-4,A,11:13,18,MALL2
-5,A,11:19,18,MALL2
-6,B,10:05,14,MALL1
-7,A,11:49,13,MALL1
-8,A,11:58,13,MALL1
-9,A,12:13,16,MALL2
-10,B,10:25,14,MALL1
-11,A,12:26,22,MALL3
-12,B,11:08,23,MALL3
-13,A,12:33,22,MALL3
-14,A,12:42,24,MALL3
-15,C,11:13,23,MALL3
-16,B,11:39,19,MALL2
-17,A,12:48,11,MALL1
-18,C,11:32,10,MALL1
-19,A,12:49,12,MALL1"""
-
-HORIZON = "2017-03-10 13:00:00"
+# Three subscribers between a park, a dock and a hall on one afternoon (made up for the test).
+AFTERNOON = [
+    (1, "R", "14:00", "PARK"), (2, "R", "14:20", "PARK"), (3, "T", "14:05", "DOCK"), (4, "V", "14:40", "HALL"),
+    (5, "T", "14:30", "DOCK"), (6, "R", "14:50", "DOCK"), (7, "R", "15:05", "DOCK"), (8, "T", "15:10", "PARK"),
+    (9, "R", "15:40", "PARK"), (10, "R", "16:10", "HALL"), (11, "T", "16:00", "HALL"), (12, "V", "16:40", "PARK"),
+    (13, "R", "16:45", "PARK"),
+]
+
+CELLS = {"PARK": 11, "DOCK": 12, "HALL": 13}
+HORIZON = "2026-03-04 18:00:00"
 
 
 @pytest.fixture(scope="module")
-def malls(spark):
-    rows = []
-    for line in MALL_PINGS.splitlines():
-        i, s, t, c, loc = line.split(",")
-        h, m = t.split(":")
-        rows.append((int(i), s, dt.datetime(2017, 3, 10, int(h), int(m)), int(c), loc))
-    return spark.createDataFrame(rows, PING_DDL)
+def afternoon(spark):
+    at = lambda t: dt.datetime.strptime(f"2026-03-04 {t}", "%Y-%m-%d %H:%M")
+    return spark.createDataFrame([(i, s, at(t), CELLS[loc], loc) for i, s, t, loc in AFTERNOON], PING_DDL)
 
 
 def _dwell(df):
@@ -51,51 +35,50 @@ def _dwell(df):
 
 
 @pytest.mark.parametrize("target_rows", [1, 2, 5, 10**6])
-def test_dwell_per_subscriber_fixed_horizon(malls, target_rows):
-    got = _dwell(M.location_dwell(malls, HORIZON, target_rows=target_rows))
+def test_dwell_per_subscriber_fixed_horizon(afternoon, target_rows):
+    got = _dwell(M.location_dwell(afternoon, HORIZON, target_rows=target_rows))
     assert got == {
-        ("A", "MALL1"): (94, 58, 12), ("A", "MALL2"): (49, 36, 13), ("A", "MALL3"): (22, 22, 22),
-        ("B", "MALL1"): (63, 63, 63), ("B", "MALL2"): (81, 81, 81), ("B", "MALL3"): (31, 31, 31),
-        ("C", "MALL1"): (88, 88, 88), ("C", "MALL3"): (19, 19, 19),
+        ("R", "PARK"): (155, 75, 30), ("R", "DOCK"): (50, 50, 50), ("R", "HALL"): (35, 35, 35),
+        ("T", "DOCK"): (65, 65, 65), ("T", "PARK"): (50, 50, 50), ("T", "HALL"): (120, 120, 120),
+        ("V", "HALL"): (120, 120, 120), ("V", "PARK"): (80, 80, 80),
     }
 
 
-def test_dwell_feed_order_reproduces_global_row_order(malls):
-    got = _dwell(M.location_dwell(malls, HORIZON, visits="feed_order", id_bucket=4))
-    assert got[("B", "MALL1")] == (63, 43, 20)
-    assert got[("A", "MALL1")] == (94, 58, 12)
+def test_dwell_feed_order_reproduces_global_row_order(afternoon):
+    got = _dwell(M.location_dwell(afternoon, HORIZON, visits="feed_order", id_bucket=4))
+    assert got[("T", "DOCK")] == (65, 40, 25)
+    assert got[("R", "PARK")] == (155, 75, 30)
 
 
-def test_dwell_data_horizon(malls):
-    got = _dwell(M.location_dwell(malls, None, target_rows=2))
-    assert got[("A", "MALL1")] == (83, 58, 1)
-    assert got[("B", "MALL2")] == (70, 70, 70)
-    assert got[("C", "MALL1")] == (77, 77, 77)
+def test_dwell_data_horizon(afternoon):
+    got = _dwell(M.location_dwell(afternoon, None, target_rows=2))
+    assert got[("R", "PARK")] == (80, 50, 0)
+    assert got[("T", "HALL")] == (45, 45, 45)
+    assert got[("V", "PARK")] == (5, 5, 5)
 
 
-def test_subscriber_totals_add_up_to_horizon_minus_first_ping(malls):
-    d = M.location_dwell(malls, HORIZON).groupBy("sub_id").agg(F.sum("total_duration").alias("t"))
-    assert {r[0]: r[1] for r in d.collect()} == {"A": 165, "B": 175, "C": 107}
+def test_subscriber_totals_add_up_to_horizon_minus_first_ping(afternoon):
+    d = M.location_dwell(afternoon, HORIZON).groupBy("sub_id").agg(F.sum("total_duration").alias("t"))
+    assert {r[0]: r[1] for r in d.collect()} == {"R": 240, "T": 235, "V": 200}
 
 
-def test_dwell_is_ordered(malls):
-    keys = [(r[0], r[1]) for r in M.location_dwell(malls, HORIZON).collect()]
+def test_dwell_is_ordered(afternoon):
+    keys = [(r[0], r[1]) for r in M.location_dwell(afternoon, HORIZON).collect()]
     assert keys == sorted(keys)
 
 
-def test_visit_numbers_and_feed_order_groups(malls):
-    visits = {r["id"]: r["visit"] for r in M.subscriber_visits(malls, 2).collect()}
-    assert [visits[i] for i in (1, 2, 3, 4, 5, 7, 8, 9, 11, 13, 14, 17, 19)] == [0, 0, 0, 1, 1, 2, 2, 3, 4, 4, 4, 5, 5]
-    assert [visits[i] for i in (6, 10, 12, 16, 15, 18)] == [0, 0, 1, 2, 0, 1]
-    groups = {r["id"]: r["group_id"] for r in M.feed_order_runs(malls, 4).collect()}
-    assert [groups[i] for i in (1, 4, 7, 9, 11, 17, 6, 10, 12, 16, 15, 18)] == [0, 3, 2, 6, 10, 9, 2, 3, 10, 12, 10, 9]
+def test_visit_numbers_and_feed_order_groups(afternoon):
+    visits = {r["id"]: r["visit"] for r in M.subscriber_visits(afternoon, 2).collect()}
+    assert visits == {1: 0, 2: 0, 6: 1, 7: 1, 9: 2, 10: 3, 13: 4, 3: 0, 5: 0, 8: 1, 11: 2, 4: 0, 12: 1}
+    groups = {r["id"]: r["group_id"] for r in M.feed_order_runs(afternoon, 4).collect()}
+    assert groups == {1: 0, 2: 0, 3: 2, 4: 3, 5: 3, 6: 3, 7: 3, 8: 5, 9: 5, 10: 8, 11: 8, 12: 7, 13: 7}
 
 
-def test_gap_totals_credit_the_later_location(malls):
-    got = {(r[0], r[1]): r[2] for r in M.location_gap_totals(malls).collect()}
+def test_gap_totals_credit_the_later_location(afternoon):
+    got = {(r[0], r[1]): r[2] for r in M.location_gap_totals(afternoon).collect()}
     assert got == {
-        ("A", "MALL1"): 78, ("A", "MALL2"): 47, ("A", "MALL3"): 29,
-        ("B", "MALL1"): 20, ("B", "MALL2"): 31, ("B", "MALL3"): 43, ("C", "MALL1"): 19,
+        ("R", "PARK"): 90, ("R", "DOCK"): 45, ("R", "HALL"): 30,
+        ("T", "DOCK"): 25, ("T", "PARK"): 40, ("T", "HALL"): 50, ("V", "PARK"): 120,
     }
 
 
@@ -193,34 +176,30 @@ def test_feed_order_runs_equal_global_row_numbers(spark):
     assert sorted(map(tuple, want)) == sorted(map(tuple, got))
 
 
-def test_dwell_plans_stay_in_the_jvm(malls):
-    for df in (M.location_dwell(malls, HORIZON, visits="feed_order"), M.location_dwell(malls, HORIZON)):
+def test_dwell_plans_stay_in_the_jvm(afternoon):
+    for df in (M.location_dwell(afternoon, HORIZON, visits="feed_order"), M.location_dwell(afternoon, HORIZON)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan
 
 
-def test_daily_dwell_splits_stays_at_midnight(spark, malls):
+def test_daily_dwell_splits_stays_at_midnight(spark, afternoon):
     rows = [(1, "s", dt.datetime(2026, 3, 1, 23, 0), 1, "L1"), (2, "s", dt.datetime(2026, 3, 3, 1, 30), 1, "L2")]
     df = spark.createDataFrame(rows, PING_DDL)
     got = {(r.location_id, r.day): r.minutes for r in M.daily_location_dwell(df, "2026-03-03 02:00:00").collect()}
     assert got == {("L1", dt.date(2026, 3, 1)): 60.0, ("L1", dt.date(2026, 3, 2)): 1440.0,
                    ("L1", dt.date(2026, 3, 3)): 90.0, ("L2", dt.date(2026, 3, 3)): 30.0}
-    days = M.daily_location_dwell(malls, HORIZON).groupBy("sub_id").agg(F.sum("minutes")).collect()
-    assert {r[0]: r[1] for r in days} == {"A": 165, "B": 175, "C": 107}
+    days = M.daily_location_dwell(afternoon, HORIZON).groupBy("sub_id").agg(F.sum("minutes")).collect()
+    assert {r[0]: r[1] for r in days} == {"R": 240, "T": 235, "V": 200}
 
 
-def test_cell_handovers(malls):
+def test_cell_handovers(afternoon):
     for target in (1, 10**6):
-        got = {(r.from_cell, r.to_cell): (r.handovers, r.subscribers) for r in M.cell_handover_counts(malls, target).collect()}
-        assert got[(11, 12)] == (2, 1)
-        assert (18, 18) not in got and (13, 13) not in got
-        assert sum(v[0] for v in got.values()) == 9 + 2 + 1
+        got = {(r.from_cell, r.to_cell): (r.handovers, r.subscribers) for r in M.cell_handover_counts(afternoon, target).collect()}
+        assert got == {(11, 12): (1, 1), (12, 11): (2, 2), (11, 13): (2, 2), (13, 11): (2, 2)}
 
 
-def test_revisit_intervals(malls):
+def test_revisit_intervals(afternoon):
     for target in (1, 10**6):
-        got = {(r.sub_id, r.location_id): tuple(r)[2:] for r in M.location_revisit_intervals(malls, HORIZON, target).collect()}
-        # A leaves MALL1 at 11:13 and returns at 11:49, leaves at 12:13 and returns at 12:48.
-        assert got[("A", "MALL1")] == (2, 35.0, 35.5, 36.0)
-        assert got[("A", "MALL2")] == (1, 24.0, 24.0, 24.0)
-        assert ("B", "MALL1") not in got
+        got = {(r.sub_id, r.location_id): tuple(r)[2:] for r in M.location_revisit_intervals(afternoon, HORIZON, target).collect()}
+        # R leaves the park at 14:50 and returns at 15:40, leaves at 16:10 and returns at 16:45.
+        assert got == {("R", "PARK"): (2, 35.0, 42.5, 50.0)}

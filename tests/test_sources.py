@@ -60,20 +60,20 @@ def test_feed_parse_made_up_lines(spark):
 
 def test_ping_log_parse(spark):
     values = [
-        "A,2017 03 10 10 15 00,10,MALL1",
-        "B,2017 03 10 10 15 00,,MALL2\r",
-        ",2017 03 10 10 16 00,7,",
-        "C,2017 02 30 10 15 00,1,X",     # no such date
-        "C,2017 03 10 10 15,1,X",        # no seconds
-        "C,2017-03-10 10:15:00,1,X",
-        "C,2017 03 10 10 15 00,1,X,extra",
-        "C,2017 03 10 10 15 00,99999999999,X",
+        "K7,2026 03 04 09 30 00,58,PORT",
+        "M2,2026 03 04 09 30 00,,YARD\r",
+        ",2026 03 04 09 31 00,7,",
+        "N5,2026 02 30 09 30 00,1,X",     # no such date
+        "N5,2026 03 04 09 30,1,X",        # no seconds
+        "N5,2026-03-04 09:30:00,1,X",
+        "N5,2026 03 04 09 30 00,1,X,extra",
+        "N5,2026 03 04 09 30 00,99999999999,X",
         "",
     ]
     df = line_df(spark, values)
     good = {r.line_no: (r.sub_id, r.start_date_time, r.cell_id, r.location_id) for r in ping_log.parse_ping_log(df).collect()}
-    t = dt.datetime(2017, 3, 10, 10, 15)
-    assert good == {1: ("A", t, 10, "MALL1"), 2: ("B", t, None, "MALL2"), 3: (None, t.replace(minute=16), 7, None)}
+    t = dt.datetime(2026, 3, 4, 9, 30)
+    assert good == {1: ("K7", t, 58, "PORT"), 2: ("M2", t, None, "YARD"), 3: (None, t.replace(minute=31), 7, None)}
     assert sorted(r.line_no for r in ping_log.ping_log_rejects(df).collect()) == [4, 5, 6, 7, 8]
 
 
@@ -158,3 +158,18 @@ def test_raw_lines_keep_headers_blanks_and_carriage_returns(spark, scratch):
     got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.value) for r in read_raw_lines(spark, scratch).collect())
     assert got == [("a.udr", 1, USAGE_HEADER), ("a.udr", 2, "x,1\r"), ("a.udr", 3, ""), ("a.udr", 4, "last"),
                    ("b.udr", 1, "only")]
+
+
+def test_pings_landed_after_the_declaration_are_read(spark, scratch):
+    row = lambda i: spark.createDataFrame([(i, "s", None, 1, "")], "id long, sub_id string, start_date_time timestamp_ntz, cell_id int, location_id string")
+    path = scratch + "/pings"
+    row(1).write.csv(path)
+    assert declare_ping_table(spark, "landing_pings", path).count() == 1
+    row(2).write.mode("append").csv(path)
+    got = declare_ping_table(spark, "landing_pings", path).collect()
+    assert sorted(r.id for r in got) == [1, 2] and {r.location_id for r in got} == {""}
+
+
+def test_quotes_inside_an_unquoted_field_are_data(spark):
+    df = line_df(spark, [csv_line(["r"] * 36).replace("r", 'a "x" b', 1)])
+    assert feed.parse_feed_lines(df).first()["RecordType"] == 'a "x" b'

@@ -141,3 +141,15 @@ def test_service_sessions_split_on_gaps_and_survive_bucketing(spark):
     assert {r.ServiceName for r in got if r.SubscriberId == "1"} == {"web", "mail", None}
     split = usage.subscriber_service_sessions(df, target_rows=2).collect()
     assert sorted(map(tuple, split), key=str) == sorted(map(tuple, got), key=str)
+
+
+@pytest.mark.parametrize("target_rows", [1, 10**6])
+def test_a_long_record_keeps_its_session_open(spark, target_rows):
+    times = [("08:00", "10:00"), ("08:10", "08:15"), ("09:30", "09:31"), ("10:31", "10:40")]
+    rows = [
+        {"SubscriberId": "5", "ServiceName": "web", "StartTime": f"2026-03-04 {a}:00 +0000", "EndTime": f"2026-03-04 {b}:00 +0000"}
+        for a, b in times
+    ]
+    df = spark.createDataFrame([tuple(r.get(c) for c in USAGE_COLUMNS) for r in rows], USAGE_SCHEMA)
+    got = {r.session: r.records for r in usage.subscriber_service_sessions(df, target_rows=target_rows).collect()}
+    assert got == {0: 3, 1: 1}
