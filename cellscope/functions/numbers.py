@@ -13,3 +13,14 @@ def whole_long(c) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     # try_cast trims the surrounding whitespace the pattern allows.
     return F.when(col.rlike(WHOLE_NUMBER), col.try_cast("long"))
+
+
+def exact_sum(c) -> Column:
+    """Sum of 64-bit integers as a decimal, which cannot overflow."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col.cast("decimal(20,0)"))
+
+
+def long_sum(c) -> Column:
+    """Sum of 64-bit integers as one; null when there are none or the sum is beyond 64 bits."""
+    return exact_sum(c).try_cast("long")

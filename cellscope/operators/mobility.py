@@ -20,9 +20,8 @@ share of all pings into one task.  ``ping_sequence`` instead windows within
 small per-bucket summary table (one row per subscriber and bucket), the
 segmented-scan pattern.  Buckets adapt to the data: subscribers with more
 than ``target_rows`` pings (or more than 1/``max_heavy`` of all pings) are cut
-into time buckets of about ``target_rows`` pings each; every other subscriber
-is one bucket.  At most ``max_heavy`` subscribers can qualify, so their
-bucket widths form a table of bounded size that is broadcast.  Feed-order ranks use id buckets and running offsets
+into time buckets of about ``target_rows`` pings each, by their row counts; every
+other subscriber is one bucket.  Feed-order ranks use id buckets and running offsets
 in the same way, so no step runs a window over all rows in one partition.
 """
 
@@ -36,6 +35,8 @@ SUB, TS, LOC, ID = "sub_id", "start_date_time", "location_id", "id"
 DEFAULT_TARGET_ROWS = 1_000_000
 DEFAULT_MAX_HEAVY = 100_000
 DEFAULT_ID_BUCKET = 1 << 20
+ID_GROUP_BITS = 22
+SLICE_SECONDS = 60
 
 
 # --------------------------------------------------------------------------- pings
@@ -166,33 +167,52 @@ def segmented_neighbours(
     return j.select(*out)
 
 
+def _count_up_to(starts: Column, value: Column, longest: int) -> Column:
+    """How many of the ascending array ``starts`` (at most ``longest`` long) are <= ``value``, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(longest.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0),
+        lambda found, step: F.when(F.get(starts, found + step - 1) <= value, found + step).otherwise(found),
+    )
+
+
 def adaptive_buckets(df: DataFrame, key: str, sec: str, target_rows: int = DEFAULT_TARGET_ROWS,
                      max_heavy: int = DEFAULT_MAX_HEAVY, stats_from: DataFrame | None = None) -> DataFrame:
-    """Adds ``_b``, a time bucket of ``sec`` within ``key``: 0 for ordinary keys;
-    for heavy keys (more than max(target_rows, rows / max_heavy) rows), buckets
-    of width span * target_rows / rows seconds, so each holds about target_rows.
-
-    Fewer than ``max_heavy`` keys can exceed rows / max_heavy, so the heavy-key
-    table has a proven size bound and is broadcast.  Widths only shape the work,
-    never the result, so ``stats_from`` (columns ``key`` and ``sec``) may supply
-    cheaper, approximate counts, such as rows before deduplication.
+    """Adds ``_b``, a time bucket of ``sec`` within ``key``: 0 for ordinary keys.
+    Heavy keys (more than size = max(target_rows, rows / max_heavy) rows) are cut by
+    their rows, not by their time span: rows are counted per minute, and a bucket
+    ends with the minute that fills it.  A bucket so holds at most ``size`` rows and one minute,
+    whatever stray times the key has.
+
+    Fewer than ``max_heavy`` keys are heavy and all their buckets together are fewer
+    than twice that, so both tables have a proven size bound and are broadcast.
+    Buckets only shape the work, never the result, so ``stats_from`` (columns
+    ``key`` and ``sec``) may supply cheaper, approximate counts, such as rows
+    before deduplication.
     """
     source = df if stats_from is None else stats_from
-    per_key = source.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(sec).alias("_lo"), F.max(sec).alias("_hi")
-    )
+    per_key = source.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = per_key.agg(F.sum("_n")).scalar()
-    threshold = F.greatest(F.lit(int(target_rows)), total / F.lit(int(max_heavy)))
-    heavy = per_key.where(F.col("_n") > threshold).select(
-        key,
-        F.greatest(
-            F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(int(target_rows)) / F.col("_n"))
-        ).alias("_width"),
+    size = F.greatest(F.lit(int(target_rows)), F.ceil(total / F.lit(int(max_heavy))))
+    heavy = per_key.where(F.col("_n") > size).select(key, size.alias("_size"))
+    minutes = (
+        source.join(F.broadcast(heavy), key)
+        .groupBy(key, "_size", (F.floor(F.col(sec) / SLICE_SECONDS) * SLICE_SECONDS).alias("_start"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    earlier = Window.partitionBy(key).orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    filled = F.floor(F.coalesce(F.sum("_n").over(earlier), F.lit(0)) / F.col("_size"))
+    starts = (
+        minutes.select(key, "_start", filled.alias("_filled"))
+        .groupBy(key, "_filled").agg(F.min("_start").alias("_start"))
+        .groupBy(key).agg(F.array_sort(F.collect_list("_start")).alias("_starts"))
+    )
+    bucket = _count_up_to(F.col("_starts"), F.col(sec), 2 * int(max_heavy))
+    return (
+        df.join(F.broadcast(starts), key, "left")
+        .withColumn("_b", F.when(F.col("_starts").isNull(), F.lit(0)).otherwise(bucket).cast("long"))
+        .drop("_starts")
     )
-    out = df.join(F.broadcast(heavy), key, "left")
-    return out.withColumn(
-        "_b", F.when(F.col("_width").isNull(), F.lit(0)).otherwise(F.floor(F.col(sec) / F.col("_width"))).cast("long")
-    ).drop("_width")
 
 
 def ping_sequence(pings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
@@ -295,6 +315,13 @@ def dwell_statistics(visits: DataFrame, ordered: bool = True) -> DataFrame:
     return stats.orderBy(SUB, LOC) if ordered else stats
 
 
+def stays_with_feed_runs(pings: DataFrame, horizon=None, target_rows: int = DEFAULT_TARGET_ROWS,
+                         id_bucket: int = DEFAULT_ID_BUCKET) -> DataFrame:
+    """Every stay with both labels: its visit, and its feed-order run ``group_id``."""
+    st = stays(pings, horizon, target_rows).select(ID, SUB, LOC, "visit", "stay_seconds")
+    return st.join(feed_order_runs(pings, id_bucket).select(ID, "group_id"), ID)
+
+
 def location_dwell(pings: DataFrame, horizon=None, visits: str = "subscriber",
                    target_rows: int = DEFAULT_TARGET_ROWS,
                    id_bucket: int = DEFAULT_ID_BUCKET, ordered: bool = True) -> DataFrame:
@@ -303,9 +330,8 @@ def location_dwell(pings: DataFrame, horizon=None, visits: str = "subscriber",
     if visits == "subscriber":
         return dwell_statistics(visit_seconds(pings, horizon, target_rows), ordered)
     if visits == "feed_order":
-        st = stays(pings, horizon, target_rows).select(ID, SUB, LOC, "stay_seconds")
-        runs = feed_order_runs(pings, id_bucket).select(ID, "group_id")
-        v = st.join(runs, ID).groupBy(SUB, LOC, "group_id").agg(F.sum("stay_seconds").alias("seconds"))
+        v = stays_with_feed_runs(pings, horizon, target_rows, id_bucket).groupBy(SUB, LOC, "group_id").agg(
+            F.sum("stay_seconds").alias("seconds"))
         return dwell_statistics(v, ordered)
     raise ValueError(f"unknown visit rule {visits!r}; use 'subscriber' or 'feed_order'")
 
@@ -313,6 +339,23 @@ def location_dwell(pings: DataFrame, horizon=None, visits: str = "subscriber",
 # ------------------------------------------------------------------ feed-order runs
 
 
+def _rows_before(counts: DataFrame, within: list) -> DataFrame:
+    """``_before`` for every id bucket ``_ib``: rows in smaller buckets with equal ``within``.
+
+    Buckets are summed in groups first, then within a group.  However sparse 64-bit ids are,
+    a window sees at most 2^21 groups or 2^22 buckets (with the default bucket of 2^20 ids)."""
+    earlier = (Window.unboundedPreceding, -1)
+    grouped = counts.withColumn("_ig", F.shiftright("_ib", ID_GROUP_BITS))
+    groups = grouped.groupBy(*within, "_ig").agg(F.sum("n").alias("_gn")).select(
+        *within, "_ig", F.sum("_gn").over(Window.partitionBy(*within).orderBy("_ig").rowsBetween(*earlier)).alias("_g"),
+    )
+    inside = F.sum("n").over(Window.partitionBy(*within, "_ig").orderBy("_ib").rowsBetween(*earlier))
+    return (
+        grouped.withColumn("_i", inside).join(groups, [*within, "_ig"])
+        .select(*within, "_ib", (F.coalesce("_g", F.lit(0)) + F.coalesce("_i", F.lit(0))).alias("_before"))
+    )
+
+
 def feed_order_runs(pings: DataFrame, id_bucket: int = DEFAULT_ID_BUCKET) -> DataFrame:
     """group_id = (rank by id among all kept pings) - (rank by id among kept pings
     at the same location).  Identifies a run only together with location_id.
@@ -320,28 +363,23 @@ def feed_order_runs(pings: DataFrame, id_bucket: int = DEFAULT_ID_BUCKET) -> Dat
     Ranks are computed within id buckets of at most ``id_bucket`` ids and offset
     by running counts of earlier buckets, so no window spans the whole table.
     """
-    kept = kept_pings(pings).withColumn("_ib", F.expr(f"{ID} div {int(id_bucket)}"))
-    w_all = Window.partitionBy("_ib").orderBy(ID)
-    w_loc = Window.partitionBy("_ib", LOC).orderBy(ID)
-    ranked = kept.select(
-        ID, SUB, LOC, "_ib",
-        F.row_number().over(w_all).alias("_r_all"),
-        F.row_number().over(w_loc).alias("_r_loc"),
+    kept = kept_pings(pings).select(
+        "*", F.expr(f"{ID} div {int(id_bucket)}").alias("_ib"),
+        # The location as a key that is never null.
+        F.coalesce(F.concat(F.lit("="), LOC), F.lit("")).alias("_at"),
     )
-    off_all = (
-        kept.groupBy("_ib").agg(F.count(F.lit(1)).alias("n"))
-        .select("_ib", F.coalesce(F.sum("n").over(Window.orderBy("_ib").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_o_all"))
-    )
-    off_loc = (
-        kept.groupBy("_ib", LOC).agg(F.count(F.lit(1)).alias("n"))
-        .select("_ib", F.col(LOC).alias("_loc"), F.coalesce(F.sum("n").over(Window.partitionBy(LOC).orderBy("_ib").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_o_loc"))
-    )
-    j = ranked.join(off_all, "_ib").join(
-        off_loc, (ranked["_ib"] == off_loc["_ib"]) & ranked[LOC].eqNullSafe(off_loc["_loc"])
+    ranked = kept.select(
+        ID, SUB, LOC, "_ib", "_at",
+        F.row_number().over(Window.partitionBy("_ib").orderBy(ID)).alias("_r_all"),
+        F.row_number().over(Window.partitionBy("_ib", "_at").orderBy(ID)).alias("_r_at"),
     )
-    return j.select(
-        ranked[ID], ranked[SUB], ranked[LOC],
-        ((F.col("_o_all") + F.col("_r_all")) - (F.col("_o_loc") + F.col("_r_loc"))).cast("long").alias("group_id"),
+    per_place = kept.groupBy("_at", "_ib").agg(F.count(F.lit(1)).alias("n"))
+    before = _rows_before(per_place.groupBy("_ib").agg(F.sum("n").alias("n")), [])
+    before_at = _rows_before(per_place, ["_at"]).withColumnRenamed("_before", "_before_at")
+    rank = F.col("_before") + F.col("_r_all")
+    rank_at = F.col("_before_at") + F.col("_r_at")
+    return ranked.join(before, "_ib").join(before_at, ["_at", "_ib"]).select(
+        ID, SUB, LOC, (rank - rank_at).cast("long").alias("group_id")
     )
 
 
@@ -469,8 +507,12 @@ def visit_rule_differences(pings: DataFrame, horizon=None, target_rows: int = DE
                            id_bucket: int = DEFAULT_ID_BUCKET) -> DataFrame:
     """(subscriber, location) pairs whose longest or shortest visit differs between
     the per-subscriber and the feed-order visit rule."""
-    a = location_dwell(pings, horizon, "subscriber", target_rows, id_bucket, ordered=False)
-    b = location_dwell(pings, horizon, "feed_order", target_rows, id_bucket, ordered=False)
+    labelled = stays_with_feed_runs(pings, horizon, target_rows, id_bucket)
+
+    def dwell(label):
+        return dwell_statistics(labelled.groupBy(SUB, LOC, label).agg(F.sum("stay_seconds").alias("seconds")), ordered=False)
+
+    a, b = dwell("visit"), dwell("group_id")
     a = a.select(SUB, LOC, F.col("max_consecutive_duration").alias("max_by_subscriber"),
                  F.col("min_consecutive_duration").alias("min_by_subscriber"))
     b = b.select(F.col(SUB).alias("_s"), F.col(LOC).alias("_l"),

@@ -2,7 +2,7 @@
 
 Subscribers are grouped by the exact id text, so ``7``, ``007`` and `` 7``
 are three subscribers.  Byte totals add ``TotalBytes`` where it reads as a
-whole number within 64 bits; record counts count non-null byte fields as
+whole number within 64 bits, and are null where the total is beyond 64 bits; record counts count non-null byte fields as
 delivered.  "Most used" services rank by record count.
 
 Plan shape: every aggregate here is algebraic (sum, count, min, max over
@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellscope.functions.numbers import whole_long
+from cellscope.functions.numbers import exact_sum, long_sum, whole_long
 from cellscope.functions.times import usage_date, usage_time
 from cellscope.operators.quality import distinct_valid_records, valid_records
 from cellscope.operators.mobility import DEFAULT_TARGET_ROWS, adaptive_buckets, segmented_neighbours
@@ -57,7 +57,7 @@ def subscriber_usage_totals(usage: DataFrame, rule: str = "any_size") -> DataFra
     return (
         _usage_facts(distinct_valid_records(usage, rule))
         .groupBy(SID)
-        .agg(F.sum("_bytes").alias("Total_Bytes"), F.count("TotalBytes").alias("Total_Count"))
+        .agg(long_sum("_bytes").alias("Total_Bytes"), F.count("TotalBytes").alias("Total_Count"))
     )
 
 
@@ -133,7 +133,7 @@ def usage_summary(
     facts = _usage_facts(usage if deduplicated else distinct_valid_records(usage, rule))
     per_service = facts.groupBy(SID, "ServiceName").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("_bytes").alias("bytes"),
+        exact_sum("_bytes").alias("bytes"),
         F.count("TotalBytes").alias("byte_records"),
         F.min(_device_key()).alias("dev"),
         F.min("_start").alias("first_start"),
@@ -142,7 +142,7 @@ def usage_summary(
     ranked = per_service.withColumn("_rank", F.row_number().over(_service_rank_window("n")))
     first, second = _top_two(ranked, "_rank", "ServiceName", blank_null_names)
     summary = ranked.groupBy(SID).agg(
-        F.sum("bytes").alias("Total_Bytes"),
+        F.sum("bytes").try_cast("long").alias("Total_Bytes"),
         F.sum("byte_records").alias("Total_Count"),
         F.min("dev").alias("_dev"),
         _minutes_between(F.min("first_start"), F.max("last_end")).alias("Total_Time_In_Mins"),
@@ -203,7 +203,7 @@ def service_popularity(usage: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count_distinct(SID).alias("subscribers"),
-            F.sum("_bytes").alias("total_bytes"),
+            long_sum("_bytes").alias("total_bytes"),
         )
     )
 
@@ -215,7 +215,7 @@ def daily_subscriber_usage(usage: DataFrame) -> DataFrame:
         distinct_valid_records(usage)
         .select(SID, usage_date("StartTime").alias("usage_date"), whole_long("TotalBytes").alias("_bytes"))
         .groupBy(SID, "usage_date")
-        .agg(F.count(F.lit(1)).alias("records"), F.sum("_bytes").alias("total_bytes"))
+        .agg(F.count(F.lit(1)).alias("records"), long_sum("_bytes").alias("total_bytes"))
     )
 
 
@@ -238,7 +238,7 @@ def service_bytes_ranking(usage: DataFrame) -> DataFrame:
     per_service = (
         _usage_facts(distinct_valid_records(usage))
         .groupBy(SID, "ServiceName")
-        .agg(F.sum("_bytes").alias("bytes"))
+        .agg(exact_sum("_bytes").alias("bytes"))
     )
     w = Window.partitionBy(SID).orderBy(F.desc_nulls_last("bytes"), F.asc_nulls_last("ServiceName"))
     ranked = per_service.withColumn(
@@ -248,7 +248,7 @@ def service_bytes_ranking(usage: DataFrame) -> DataFrame:
     for i in (1, 2):
         slot = F.max(F.when(F.col("_rank") == i, F.struct(F.col("ServiceName").alias("v"), F.col("bytes").alias("b"))))
         cols.append(F.when(slot.isNull(), F.lit("")).otherwise(slot["v"]).alias(f"Top_Bytes_Service_{i}"))
-        cols.append(slot["b"].alias(f"Top_Bytes_{i}"))
+        cols.append(slot["b"].try_cast("long").alias(f"Top_Bytes_{i}"))
     return ranked.groupBy(SID).agg(*cols)
 
 
@@ -264,8 +264,8 @@ def tethering_usage(usage: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count_if(tethered).alias("tethered_records"),
-            F.sum(b).alias("total_bytes"),
-            F.sum(F.when(tethered, b)).alias("tethered_bytes"),
+            long_sum(b).alias("total_bytes"),
+            long_sum(F.when(tethered, b)).alias("tethered_bytes"),
         )
     )
     share = F.when(F.col("total_bytes") != 0, F.coalesce(F.col("tethered_bytes"), F.lit(0)) / F.col("total_bytes"))
@@ -288,8 +288,8 @@ def roaming_usage_share(usage: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count_if(roaming).cast("long").alias("roaming_records"),
-            F.sum(b).alias("total_bytes"),
-            F.sum(F.when(roaming, b)).alias("roaming_bytes"),
+            long_sum(b).alias("total_bytes"),
+            long_sum(F.when(roaming, b)).alias("roaming_bytes"),
         )
     )
     share = F.when(F.col("total_bytes") != 0, F.coalesce(F.col("roaming_bytes"), F.lit(0)) / F.col("total_bytes"))
@@ -344,6 +344,6 @@ def subscriber_service_sessions(usage: DataFrame, gap_seconds: int = DEFAULT_SES
         F.min("_start").alias("first_start"),
         F.max("_end").alias("last_end"),
         F.count(F.lit(1)).alias("records"),
-        F.sum("_bytes").alias("total_bytes"),
+        long_sum("_bytes").alias("total_bytes"),
         ((F.max("_e") - F.min("_s")) / F.lit(60.0)).alias("minutes"),
     )
