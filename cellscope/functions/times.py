@@ -36,6 +36,12 @@ def usage_date(c) -> Column:
     return F.when(usage_time(col).isNotNull(), F.to_date(F.substring(col, 1, 10), "yyyy-MM-dd"))
 
 
+def usage_wall_time(c) -> Column:
+    """Date and time written in a parseable usage time (its offset ignored) as ``timestamp_ntz``, else null."""
+    col = _col(c)
+    return F.when(usage_time(col).isNotNull(), F.substring(col, 1, 19).try_cast("timestamp_ntz"))
+
+
 def epoch_seconds(c) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a wall-clock ``timestamp_ntz``,
     fraction truncated.  Wall-clock arithmetic, independent of the session zone."""

@@ -347,3 +347,33 @@ def subscriber_service_sessions(usage: DataFrame, gap_seconds: int = DEFAULT_SES
         long_sum("_bytes").alias("total_bytes"),
         ((F.max("_e") - F.min("_s")) / F.lit(60.0)).alias("minutes"),
     )
+
+
+ACTIVITY_WINDOWS = (1, 7, 30)
+
+
+def rolling_active_subscribers(usage: DataFrame) -> DataFrame:
+    """Per usage day with a record: distinct subscribers active that day (``active_1d``) and in
+    the 7 and 30 days ending with it.
+
+    A day keeps its subscriber in the window until the window has passed or the subscriber's
+    next day takes over.  Each (subscriber, day) so adds one at its day and takes one away
+    later, and a running sum over the calendar gives the distinct count.
+    """
+    days = valid_records(usage).select(SID, usage_date("StartTime").alias("usage_date")).where(
+        F.col("usage_date").isNotNull()).distinct()
+    following = F.lead("usage_date").over(Window.partitionBy(SID).orderBy("usage_date"))
+    steps = [F.struct(F.col("usage_date").alias("day"), F.lit(True).alias("used"), *[F.lit(1).alias(f"w{n}") for n in ACTIVITY_WINDOWS])]
+    for n in ACTIVITY_WINDOWS:
+        steps.append(F.struct(
+            F.least(F.date_add("usage_date", n), "_next").alias("day"), F.lit(False).alias("used"),
+            *[F.lit(-1 if m == n else 0).alias(f"w{m}") for m in ACTIVITY_WINDOWS],
+        ))
+    per_day = days.withColumn("_next", following).select(F.inline(F.array(*steps))).groupBy("day").agg(
+        F.max("used").alias("used"), *[F.sum(f"w{n}").alias(f"w{n}") for n in ACTIVITY_WINDOWS]
+    )
+    # One row per calendar day.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.select(
+        F.col("day").alias("usage_date"), "used", *[F.sum(f"w{n}").over(so_far).alias(f"active_{n}d") for n in ACTIVITY_WINDOWS]
+    ).where("used").drop("used")

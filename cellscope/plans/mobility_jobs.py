@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.operators import mobility
+from cellscope.operators import mobility, presence, traffic
 from cellscope.sources.location_table import declare_ping_table
 from cellscope.sources.tables import read_table, table_path
 
@@ -156,3 +156,11 @@ def approx_visitors_per_location_day(spark, base_dir, rsd: float = 0.01):
     return kept.groupBy("location_id", F.to_date("start_date_time").alias("day")).agg(
         F.approx_count_distinct("sub_id", rsd).cast("double").alias("visitors_estimate")
     )
+
+
+def location_co_presence(spark, base_dir):
+    return presence.location_co_presence(_pings(spark, base_dir))
+
+
+def traffic_by_location_job(spark, base_dir):
+    return traffic.traffic_by_location(read_table(spark, base_dir, "usage_records"), _pings(spark, base_dir))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cellscope.functions.times import epoch_seconds
 from cellscope.operators.mobility import DEFAULT_TARGET_ROWS, adaptive_buckets, gap_totals, segmented_neighbours
 from cellscope.session import new_run_dir
-from cellscope.sinks.writers import write_csv, write_parquet
+from cellscope.sinks.writers import write_lines, write_parquet
 from cellscope.sources import ping_log
+from cellscope.sources.raw_lines import read_raw_lines
 from cellscope.sources.tables import read_table
 
 LOG = "ping_log_lines"
@@ -39,18 +40,33 @@ def log_gaps(pings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFr
     )
 
 
+def ingest_ping_log(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse the log once: rejected lines go to ``out_dir``/rejected, good ones to
+    ``out_dir``/pings, from which the returned pings are read."""
+    write_parquet(ping_log.ping_log_rejects(lines), f"{out_dir}/rejected")
+    write_parquet(ping_log.parse_ping_log(lines), f"{out_dir}/pings")
+    return lines.sparkSession.read.parquet(f"{out_dir}/pings")
+
+
 def run_ping_gap_totals(lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse the log, quarantine rejected lines, write the sorted log and return
     gap minutes per subscriber and location of the later ping."""
-    write_parquet(ping_log.ping_log_rejects(lines), f"{out_dir}/rejected")
-    pings = ping_log.parse_ping_log(lines)
+    pings = ingest_ping_log(lines, out_dir)
     write_sorted_log(pings, f"{out_dir}/sorted")
     return gap_totals(log_gaps(pings))
 
 
 def write_sorted_log(pings: DataFrame, path: str) -> None:
-    """The sorted log as headerless CSV parts, in order across part files."""
-    write_csv(sorted_pings(pings), path, header=False)
+    """The sorted log in the log's own layout, in order across part files."""
+    fields = [F.col("sub_id"), F.date_format("start_date_time", "yyyy MM dd HH mm ss"), F.col("cell_id").cast("string"),
+              F.col("location_id")]
+    line = F.concat_ws(",", *[F.coalesce(f, F.lit("")) for f in fields])
+    write_lines(sorted_pings(pings).select(line.alias("value")), path)
+
+
+def ping_log_file_job(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """``run_ping_gap_totals`` over the log files delivered at ``path``."""
+    return run_ping_gap_totals(read_raw_lines(spark, path, f"{out_dir}/lines"), out_dir)
 
 
 # ------------------------------------------------------------------ named queries
@@ -70,8 +86,7 @@ def ping_log_rejected_lines(spark, base_dir):
 def sorted_ping_log_job(spark, base_dir):
     lines = _log(spark, base_dir)
     out = new_run_dir(spark, "sorted_ping_log")
-    write_parquet(ping_log.ping_log_rejects(lines), f"{out}/rejected")
-    pings = ping_log.parse_ping_log(lines)
+    pings = ingest_ping_log(lines, out)
     write_sorted_log(pings, f"{out}/sorted")
     return sorted_pings(pings)
 

@@ -223,3 +223,7 @@ def approx_top_services(spark, base_dir, min_share: float = 0.01):
         .where(F.col("n") >= F.lit(min_share) * total)
         .select("ServiceName", F.col("n").cast("double").alias("records_estimate"))
     )
+
+
+def rolling_active_subscribers(spark, base_dir):
+    return usage.rolling_active_subscribers(_usage(spark, base_dir))

@@ -203,3 +203,39 @@ def test_revisit_intervals(afternoon):
         got = {(r.sub_id, r.location_id): tuple(r)[2:] for r in M.location_revisit_intervals(afternoon, HORIZON, target).collect()}
         # R leaves the park at 14:50 and returns at 15:40, leaves at 16:10 and returns at 16:45.
         assert got == {("R", "PARK"): (2, 35.0, 42.5, 50.0)}
+
+
+def test_a_stray_time_does_not_undo_the_split_of_a_busy_subscriber(spark):
+    rows = [(i, "hot", dt.datetime(2026, 3, 1) + dt.timedelta(seconds=40 * i), 1, f"L{i % 3}") for i in range(20_000)]
+    rows.append((20_000, "hot", dt.datetime(1970, 1, 1), 1, "L0"))
+    df = spark.createDataFrame(rows, PING_DDL)
+    b = M.adaptive_buckets(df.withColumn("sec", F.unix_timestamp("start_date_time")), "sub_id", "sec", target_rows=1000)
+    assert max(r[1] for r in b.groupBy("_b").count().collect()) <= 2000
+    key = lambda r: (r["id"], r["visit"])
+    assert sorted(map(key, M.subscriber_visits(df, 1000).collect())) == sorted(map(key, M.subscriber_visits(df).collect()))
+
+
+def test_feed_order_runs_with_sparse_ids(spark):
+    rng = random.Random(9)
+    rows = [(rng.randrange(-2**62, 2**62), "s", dt.datetime(2026, 3, 1), 1, rng.choice(["L1", "L2", None])) for _ in range(300)]
+    df = spark.createDataFrame(rows, PING_DDL)
+    ranks, at, want = 0, {}, {}
+    for i, _, _, _, loc in sorted(rows, key=lambda r: r[0]):
+        ranks, at[loc] = ranks + 1, at.get(loc, 0) + 1
+        want[i] = ranks - at[loc]
+    assert {r["id"]: r["group_id"] for r in M.feed_order_runs(df).collect()} == want
+
+
+def test_co_presence_counts_equal_listed_pairs(spark):
+    from cellscope.operators import presence as P
+
+    rng = random.Random(4)
+    rows = [(i, f"s{rng.randint(1, 40)}", dt.datetime(2026, 3, 1, rng.randint(0, 23)), 1, "L") for i in range(120)]
+    hours = {}
+    for _, sub, at, _, _ in rows:
+        hours.setdefault(sub, set()).add(at.hour)
+    common = [len(hours[a] & hours[b]) for a in hours for b in hours if a < b]
+    got = P.location_co_presence(spark.createDataFrame(rows, PING_DDL)).collect()
+    assert [tuple(r)[2:] for r in got] == [(sum(c > 0 for c in common), sum(common))]
+    bits, people = P.np.array([1, 6, 9, 1 << 23]), P.np.array([5, 2, 7, 1])
+    assert P._apart_directly(bits, people) == P._apart_by_subsets(bits, people)

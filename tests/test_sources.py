@@ -10,7 +10,7 @@ import pytest
 from cellscope.schemas import USAGE_COLUMNS, USAGE_HEADER, USAGE_SCHEMA
 from cellscope.sinks.writers import publish_together, read_published, write_csv
 from cellscope.sources import feed, ping_log
-from cellscope.sources.archives import scan_usage_archives
+from cellscope.sources.archives import archive_lines, archive_records, archive_rejects, read_archive_files, scan_usage_archives
 from cellscope.sources.location_table import declare_ping_table
 from cellscope.sources.tables import read_table
 from cellscope.sources.usage_csv import read_usage_csv
@@ -155,7 +155,7 @@ def test_raw_lines_keep_headers_blanks_and_carriage_returns(spark, scratch):
         fh.write(USAGE_HEADER + "\nx,1\r\n\nlast")
     with open(f"{scratch}/b.udr", "w", newline="") as fh:
         fh.write("only\n")
-    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.value) for r in read_raw_lines(spark, scratch).collect())
+    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.value) for r in read_raw_lines(spark, scratch, scratch + "-lines").collect())
     assert got == [("a.udr", 1, USAGE_HEADER), ("a.udr", 2, "x,1\r"), ("a.udr", 3, ""), ("a.udr", 4, "last"),
                    ("b.udr", 1, "only")]
 
@@ -173,3 +173,36 @@ def test_pings_landed_after_the_declaration_are_read(spark, scratch):
 def test_quotes_inside_an_unquoted_field_are_data(spark):
     df = line_df(spark, [csv_line(["r"] * 36).replace("r", 'a "x" b', 1)])
     assert feed.parse_feed_lines(df).first()["RecordType"] == 'a "x" b'
+
+
+def test_a_large_file_is_split_and_keeps_its_line_numbers(spark, scratch):
+    lines = [f"{i}," + "x" * (i % 50) for i in range(60_000)]
+    with open(f"{scratch}/big.udr", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    from cellscope.sources.raw_lines import read_raw_lines
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        rows = read_raw_lines(spark, scratch, scratch + "-lines")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert spark.read.parquet(scratch + "-lines").select("_split").distinct().count() > 1
+    assert [r.value for r in rows.orderBy("line_no").collect()] == lines
+    assert [r.line_no for r in rows.select("line_no").orderBy("line_no").collect()] == list(range(1, 60_001))
+
+
+def test_every_archive_line_is_a_record_a_reject_or_skipped(spark, scratch):
+    good = csv_line(["r"] * 36)
+    text = f"{USAGE_HEADER}\n{good}\nshort,line\n\n{good}\r\nnot \udcff text\n".encode("utf-8", "surrogateescape")
+    buf = io.BytesIO()
+    with tarfile.open(fileobj=buf, mode="w:gz") as tar:
+        info = tarfile.TarInfo("day/part.csv")
+        info.size = len(text)
+        tar.addfile(info, io.BytesIO(text))
+    with open(f"{scratch}/a+b 1.tgz", "wb") as fh:
+        fh.write(buf.getvalue())
+    lines = archive_lines(read_archive_files(spark, scratch))
+    assert lines.count() == 6
+    assert sorted((r.archive_name, r.member_name, r.line_no) for r in archive_records(lines).collect()) == [
+        ("a+b 1.tgz", "day/part.csv", 2), ("a+b 1.tgz", "day/part.csv", 5)]
+    assert sorted((r.line_no, r.value) for r in archive_rejects(lines).collect()) == [(3, "short,line"), (6, "not \\xff text")]
