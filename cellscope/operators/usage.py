@@ -117,21 +117,9 @@ def top_two_services(usage: DataFrame, rule: str = "any_size", blank_null_names:
     return ranked.groupBy(SID).agg(first.alias("MostUsedServiceName_1"), second.alias("MostUsedServiceName_2"))
 
 
-def usage_summary(
-    usage: DataFrame,
-    rule: str = "any_size",
-    load_date=None,
-    blank_null_names: bool = False,
-    deduplicated: bool = False,
-) -> DataFrame:
-    """The per-subscriber summary: bytes, byte-carrying records, load date, handset,
-    active minutes, two most used services and the constant event columns.
-
-    ``load_date`` (a ``datetime.date`` or ISO text) defaults to the run day.
-    ``deduplicated=True`` states that ``usage`` already holds distinct valid records.
-    """
-    facts = _usage_facts(usage if deduplicated else distinct_valid_records(usage, rule))
-    per_service = facts.groupBy(SID, "ServiceName").agg(
+def service_facts(records: DataFrame) -> DataFrame:
+    """What the summary needs of distinct valid ``records``, per subscriber and service."""
+    return _usage_facts(records).groupBy(SID, "ServiceName").agg(
         F.count(F.lit(1)).alias("n"),
         exact_sum("_bytes").alias("bytes"),
         F.count("TotalBytes").alias("byte_records"),
@@ -139,7 +127,20 @@ def usage_summary(
         F.min("_start").alias("first_start"),
         F.max("_end").alias("last_end"),
     )
-    ranked = per_service.withColumn("_rank", F.row_number().over(_service_rank_window("n")))
+
+
+def merge_service_facts(facts: DataFrame) -> DataFrame:
+    """``service_facts`` of several sets of records without a common record, as one."""
+    return facts.groupBy(SID, "ServiceName").agg(
+        *[F.sum(c).alias(c) for c in ("n", "bytes", "byte_records")],
+        *[F.min(c).alias(c) for c in ("dev", "first_start")],
+        F.max("last_end").alias("last_end"),
+    )
+
+
+def summary_of_facts(facts: DataFrame, load_date=None, blank_null_names: bool = False) -> DataFrame:
+    """The per-subscriber summary from one row per subscriber and service."""
+    ranked = facts.withColumn("_rank", F.row_number().over(_service_rank_window("n")))
     first, second = _top_two(ranked, "_rank", "ServiceName", blank_null_names)
     summary = ranked.groupBy(SID).agg(
         F.sum("bytes").try_cast("long").alias("Total_Bytes"),
@@ -152,6 +153,23 @@ def usage_summary(
     return add_summary_constants(summary.withColumn("IMEI", F.col("_dev.k2")).drop("_dev"), load_date)
 
 
+def usage_summary(
+    usage: DataFrame,
+    rule: str = "any_size",
+    load_date=None,
+    blank_null_names: bool = False,
+    deduplicated: bool = False,
+) -> DataFrame:
+    """The per-subscriber summary: bytes, byte-carrying records, load date, handset,
+    active minutes, two most used services and the constant event columns.
+
+    ``load_date`` (a ``datetime.date`` or ISO text) defaults to the run day.
+    ``deduplicated=True`` states that ``usage`` already holds distinct valid records.
+    """
+    records = usage if deduplicated else distinct_valid_records(usage, rule)
+    return summary_of_facts(service_facts(records), load_date, blank_null_names)
+
+
 def load_date_column(load_date=None) -> Column:
     if load_date is None:
         return F.current_date()

@@ -1,12 +1,16 @@
 """Usage-feed jobs: validation, deduplication, the subscriber summary and its reports."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cellscope.operators import quality, usage
-from cellscope.schemas import USAGE_COLUMNS
+from cellscope.functions.times import usage_date
+from cellscope.operators import handsets, quality, usage
+from cellscope.schemas import USAGE_COLUMNS, USAGE_SCHEMA
 from cellscope.session import new_run_dir
-from cellscope.sinks.writers import publish_together, read_published, write_csv
+from cellscope.sinks.writers import publish_together, read_published, write_csv, written
 from cellscope.sources.tables import read_table
 from cellscope.sources.usage_csv import read_usage_csv
 
@@ -227,3 +231,29 @@ def approx_top_services(spark, base_dir, min_share: float = 0.01):
 
 def rolling_active_subscribers(spark, base_dir):
     return usage.rolling_active_subscribers(_usage(spark, base_dir))
+
+
+def shared_handset_groups(spark, base_dir):
+    return handsets.shared_handset_groups(_usage(spark, base_dir))
+
+
+def stored_usage_days(spark: SparkSession, root: str) -> DataFrame:
+    """The records stored by ``load_usage_days``, with their usage_date."""
+    return spark.read.schema(T.StructType([*USAGE_SCHEMA, T.StructField("usage_date", T.DateType())])).parquet(f"{root}/days")
+
+
+def load_usage_days(records: DataFrame, root: str) -> None:
+    """Add one delivery to the table of usage days under ``root``, each valid record once.
+
+    Records are compared with those stored for the same days only, and new ones are appended,
+    so other days stay as they are and loading a delivery again adds nothing.  Rejected
+    records go to a folder of their own for every load.  One load runs at a time.
+    """
+    spark = records.sparkSession
+    quality.rejected_records(records).write.parquet(f"{root}/rejected/{uuid.uuid4().hex}")
+    new = written(quality.distinct_valid_records(records).withColumn("usage_date", usage_date("StartTime")), "usage_load")
+    if _exists(spark, f"{root}/days"):
+        days = [r.usage_date for r in new.select("usage_date").distinct().collect()]
+        same_days = F.col("usage_date").isin([d for d in days if d]) | F.col("usage_date").isNull()
+        new = new.subtract(stored_usage_days(spark, root).where(same_days))
+    new.write.mode("append").partitionBy("usage_date").parquet(f"{root}/days")

@@ -75,8 +75,9 @@ def process_ping_batch(spark: SparkSession, batch: DataFrame, batch_id: int, roo
     ).distinct()
     history = read_batches(spark, root, "pings")
     history = history.withColumn("seg", _segment(epoch_seconds(TS), segment_seconds))
-    # The day is a partition column, so the semi join prunes the store to the days touched.
-    scope = history.join(touched, [SUB, "day", "seg"], "left_semi")
+    # The day is a partition column, so only the folders of the days touched are read.
+    days = [r.day for r in touched.select("day").distinct().collect()]
+    scope = history.where(F.col("day").isin(days)).join(touched, [SUB, "day", "seg"], "left_semi")
     write_batch(spark, segment_runs(scope, segment_seconds), root, "segments", batch_id)
 
 

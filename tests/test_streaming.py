@@ -39,7 +39,7 @@ def test_usage_streams_survive_restart(spark, scratch):
     whole = spark.createDataFrame(all_rows, USAGE_SCHEMA)
     got = usage_stream.latest_summary(spark, out, load_date="2026-03-02").collect()
     assert as_multiset(got) == as_multiset(usage.usage_summary(whole, load_date="2026-03-02").collect())
-    assert as_multiset(spark.read.parquet(f"{out}/duplicates").collect()) == as_multiset(quality.duplicate_records(whole).collect())
+    assert as_multiset(usage_stream.repeated_records(spark, out).collect()) == as_multiset(quality.duplicate_records(whole).collect())
     assert as_multiset(spark.read.parquet(f"{out}/quarantine").collect()) == as_multiset(quality.rejected_records(whole).collect())
 
 

@@ -153,3 +153,32 @@ def test_a_long_record_keeps_its_session_open(spark, target_rows):
     df = spark.createDataFrame([tuple(r.get(c) for c in USAGE_COLUMNS) for r in rows], USAGE_SCHEMA)
     got = {r.session: r.records for r in usage.subscriber_service_sessions(df, target_rows=target_rows).collect()}
     assert got == {0: 3, 1: 1}
+
+
+def test_byte_sums_beyond_64_bits_are_null(spark):
+    rows = [record("1", at("08:00:00"), at("08:05:00"), "d", s, "9000000000000000000") for s in ("web", "mail")]
+    rows.append(record("2", at("08:00:00"), at("08:05:00"), "d", "web", "7"))
+    df = spark.createDataFrame(rows, USAGE_SCHEMA)
+    want = {"1": None, "2": 7}
+    assert {r.SubscriberId: r.Total_Bytes for r in usage.subscriber_usage_totals(df).collect()} == want
+    assert {r.SubscriberId: r.Total_Bytes for r in usage.usage_summary(df).collect()} == want
+
+
+def test_handset_groups_reach_through_others(spark):
+    pairs = [("1", "a"), ("2", "a"), ("2", "b"), ("3", "b"), ("4", "c"), ("5", " "), ("6", " "), ("07", "d"), ("7", "d")]
+    df = spark.createDataFrame([record(s, at("08:00:00"), at("08:05:00"), i, "web", "1") for s, i in pairs], USAGE_SCHEMA)
+    from cellscope.operators.handsets import shared_handset_groups
+
+    assert {tuple(r) for r in shared_handset_groups(df).collect()} == {
+        ("1", "1", 3, 2), ("2", "1", 3, 2), ("3", "1", 3, 2), ("07", "07", 2, 1), ("7", "07", 2, 1)}
+
+
+def test_usage_days_store_each_record_once(feed, scratch):
+    from cellscope.plans.usage_jobs import load_usage_days, stored_usage_days
+
+    late = feed.where("ServiceName = 'web'")
+    for load in (late, feed, late):
+        load_usage_days(load, scratch)
+    got = stored_usage_days(feed.sparkSession, scratch)
+    assert {r.usage_date for r in got.collect()} == {dt.date(2026, 3, 1)}
+    assert sorted(map(str, got.drop("usage_date").collect())) == sorted(map(str, quality.distinct_valid_records(feed).collect()))
