@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.llm.tables import broadcast_if_small, unused_name, written
+from cellscope.llm.tables import broadcast_if_small, unused_name
+from cellscope.sinks.writers import written
 from cellscope.llm.textscan import SPACE, mix, powers, prefix_hash, running_count, span_hash, text_runs
 
 MIN_WORDS = 6

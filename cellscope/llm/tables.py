@@ -5,22 +5,12 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.session import new_run_dir
-
 
 def unused_name(df: DataFrame, stem: str) -> str:
     """A column name that no column of ``df`` has."""
     return f"_{stem}_{uuid.uuid4().hex[:8]}"
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back, so that later steps neither
-    repeat its work nor depend on the executors that did it."""
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` (written, a few numbers wide) marked for broadcast if it has at most ``max_rows`` rows."""
     return F.broadcast(df) if df.count() <= max_rows else df
