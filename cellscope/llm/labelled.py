@@ -5,6 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellscope.llm.tables import unused_name
+
 
 def sampled(rows: DataFrame, n: int) -> DataFrame:
     """At most ``n`` rows, the same ones every time: those whose ``doc_id`` hashes lowest."""
@@ -13,8 +15,9 @@ def sampled(rows: DataFrame, n: int) -> DataFrame:
 
 def features_of(docs: DataFrame, ids: DataFrame, features: Column) -> pa.Table:
     """Columns of ``ids`` (a bounded sample with ``doc_id``) and ``features`` of the documents, on the driver."""
-    found = docs.join(F.broadcast(ids.withColumnRenamed("doc_id", "_sampled")), F.col("doc_id") == F.col("_sampled"))
-    return found.select(*(c for c in ids.columns if c != "doc_id"), features.alias("features")).toArrow()
+    names = {c: unused_name(docs, c) for c in ids.columns}
+    found = docs.join(F.broadcast(ids.withColumnsRenamed(names)), F.col("doc_id") == F.col(names["doc_id"]))
+    return found.select(*(F.col(n).alias(c) for c, n in names.items() if c != "doc_id"), features.alias("features")).toArrow()
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12) -> np.ndarray:

@@ -8,11 +8,12 @@ number spread over buckets; each bucket sorts its own, token by token (multikey
 looks at neighbours. What touches the border of a bucket is compared across buckets.
 
 Equal entries repeat as a whole. Entries that agree on the leading token only may share some strings:
-of each distinct one the bytes are fetched, and its strings are compared one by one.
+of each distinct one the bytes are fetched, and its strings are compared one by one: within a task for
+most tokens, and through a count of the strings over all tasks for tokens that very many entries share.
 
-Texts are UTF-8 bytes; null counts as empty. Strings do not cross documents. ``doc_id`` names a document:
-rows with the same one (repeated rows) share what is found in any of them. An empty table gives an
-empty result; other columns do not matter.
+Texts are UTF-8 bytes; null counts as empty. Strings do not cross documents. Rows with the same ``doc_id``
+and text (repeated rows) are copies of one another and get the same result; other texts under that id, or
+without one, are documents of their own. An empty table gives an empty result; other columns do not matter.
 """
 
 from collections.abc import Iterator
@@ -22,15 +23,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellscope.llm.tables import broadcast_if_small
 from cellscope.sinks.writers import written
 from cellscope.llm.textscan import mix, prefix_hash, repeated, span_hash, text_runs
 
 LENGTH = 200
 TOKEN = 100
+#: Entries whose strings a task compares at once; tokens that more entries share are counted over all tasks.
+TOGETHER = 10_000
+BROADCAST_ROWS = 1_000_000
 
 _PLACE = np.uint64((1 << 24) - 1)
 
 
+def _document(df: DataFrame) -> str:
+    """Schema of the columns that tell which text of ``df`` a row is about."""
+    return f"doc_id {df.schema['doc_id'].dataType.simpleString()}, version int"
+
+
 def _sampled_suffixes(hashes: np.ndarray, window: int) -> np.ndarray:
     """For each place, the first of the ``window`` places from there on whose hash is lowest."""
     low = (hashes & ~_PLACE) | (np.arange(len(hashes), dtype=np.uint64) & _PLACE)
@@ -71,25 +81,31 @@ def _entries(run, length: int, token: int) -> dict[str, np.ndarray]:
     }
 
 
-def suffix_entries(docs: DataFrame, length: int = LENGTH, token: int = TOKEN) -> DataFrame:
-    """``token, whole, doc_id, first, last`` of every entry."""
+def _texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, version, text``: the version tells texts with the same doc_id apart."""
+    return docs.select("doc_id", F.hash("text").alias("version"), "text")
+
+
+def suffix_entries(texts: DataFrame, length: int = LENGTH, token: int = TOKEN) -> DataFrame:
+    """``token, whole, doc_id, version, first, last`` of every entry."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in text_runs(batch.column(1)):
+            for run in text_runs(batch.column(2)):
                 if e := _entries(run, length, token):
+                    row = pa.array(e["row"] + run.first)
                     yield pa.RecordBatch.from_pydict(
                         {
                             "token": pa.array(e["token"].view(np.int64)),
                             "whole": pa.array(e["whole"].view(np.int64)),
-                            "doc_id": batch.column(0).take(pa.array(e["row"] + run.first)),
+                            "doc_id": batch.column(0).take(row),
+                            "version": batch.column(1).take(row),
                             "first": pa.array(e["first"].astype(np.int32)),
                             "last": pa.array(e["last"].astype(np.int32)),
                         }
                     )
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(split, f"token long, whole long, doc_id {id_type}, first int, last int")
+    return texts.mapInArrow(split, f"token long, whole long, {_document(texts)}, first int, last int")
 
 
 def multikey_order(*keys: np.ndarray) -> np.ndarray:
@@ -145,109 +161,153 @@ def _compared(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     buckets = written(
         entries.repartitionByRange("token", "whole", "doc_id", "first").mapInArrow(_compare_neighbours, schema), "suffix_buckets"
     )
-    equal = buckets.where("not example").select("doc_id", "first", "last")
+    place = ["doc_id", "version", "first", "last"]
+    equal = buckets.where("not example").select(*place)
     examples = buckets.where("example")
-    inner = examples.where("not border").select("doc_id", "token", "first", "last", (F.col("copies") == 1).alias("single"))
+    inner = examples.where("not border").select(*place, "token", (F.col("copies") == 1).alias("single"))
     # At the borders, every bucket gives one example of each distinct entry and how many it has.
     across = written(
         examples.where("border")
         .groupBy("token", "whole")
-        .agg(F.sum("copies").alias("copies"), F.collect_list(F.struct("doc_id", "first", "last", "copies")).alias("places")),
+        .agg(F.sum("copies").alias("copies"), F.collect_list(F.struct(*place, "copies")).alias("places")),
         "suffix_borders",
     )
     alone = across.where("copies > 1").select(F.explode("places").alias("p")).where("p.copies = 1")
     shared = across.groupBy("token").count().where("count > 1").select("token")
     outer = across.join(shared, "token").select("places", "token", (F.col("copies") == 1).alias("single"))
-    outer = outer.select(*(F.col("places")[0][c].alias(c) if c in ("doc_id", "first", "last") else c for c in inner.columns))
-    return equal.union(alone.select("p.doc_id", "p.first", "p.last")), inner.union(outer)
+    outer = outer.select(*(F.col("places")[0][c].alias(c) if c in place else c for c in inner.columns))
+    return equal.union(alone.select(*(f"p.{c}" for c in place))), inner.union(outer)
+
+
+def _with_lists(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """``texts`` and the list ``places`` of what is known of each; ``places`` has doc_id, version and more columns."""
+    more = [c for c in places.columns if c not in ("doc_id", "version")]
+    lists = places.groupBy(F.col("doc_id").alias("of_doc"), F.col("version").alias("of_version")).agg(
+        F.collect_list(F.struct(*more)).alias("places")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("version") == F.col("of_version"))
+    return texts.join(lists, same, how).select(*texts.columns, "places")
 
 
-def _cut_out(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
-    """The bytes around each of ``places`` (``doc_id, token, first, last, single``)."""
-    lists = places.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("token", "first", "last", "single")).alias("places"))
+def _cut_out(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """The bytes around each of ``places`` (``doc_id, version, first, last, token, single``)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                text = (batch.column(1)[i].as_py() or "").encode()
-                found = batch.column(2)[i].values
+                text = (batch.column(2)[i].as_py() or "").encode()
+                found = batch.column(3)[i].values
                 first, last = (found.field(c).to_numpy() for c in ("first", "last"))
+                row = pa.array(np.full(len(found), i))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "token": found.field("token"),
-                        "doc_id": batch.column(0).take(pa.array(np.full(len(found), i))),
+                        "doc_id": batch.column(0).take(row),
+                        "version": batch.column(1).take(row),
                         "first": found.field("first"),
                         "single": found.field("single"),
                         "bytes": pa.array([text[a : b + length] for a, b in zip(first.tolist(), last.tolist())], pa.binary()),
                     }
                 )
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    joined = docs.join(lists, docs["doc_id"].eqNullSafe(lists["_doc"])).select("doc_id", "text", "places")
-    return joined.mapInArrow(cut, f"token long, doc_id {id_type}, first int, single boolean, bytes binary")
+    schema = f"token long, {_document(texts)}, first int, single boolean, bytes binary"
+    return _with_lists(texts, places, "inner").mapInArrow(cut, schema)
 
 
-def _partly_repeated(pieces: DataFrame, length: int) -> DataFrame:
-    """``doc_id, first, last``: strings of single entries that also occur in another entry of the same token."""
+def _strings(pieces: pa.Table | pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every string of ``length`` bytes in the ``bytes`` of ``pieces``, its piece and its place there."""
+    data = pieces["bytes"].to_pylist()
+    sizes = np.array([len(x) for x in data], np.int64)
+    prefix = prefix_hash(mix(np.frombuffer(b"".join(data), np.uint8).astype(np.uint64) + np.uint64(1)))
+    strings = sizes - length + 1
+    owner = np.repeat(np.arange(len(sizes)), strings)
+    place = np.arange(len(owner)) - (np.cumsum(strings) - strings)[owner]
+    at = place + (np.cumsum(sizes) - sizes)[owner]
+    return mix(span_hash(prefix, at, at + length)), owner, place
+
+
+def _repeated_in_tasks(pieces: DataFrame, length: int, together: int) -> DataFrame:
+    """Strings of single pieces that another piece with the same token has too; all pieces of a token meet in one task."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if b.num_rows]
         if not batches:
             return
-        bucket = pa.Table.from_batches(batches).combine_chunks()
-        hashes, owners = [], []
-        done = 0
-        for part in bucket["bytes"].chunks:
-            sizes = np.array([len(x) for x in part.to_pylist()], np.int64)
-            data = np.frombuffer(b"".join(part.to_pylist()), np.uint8)
-            prefix = prefix_hash(_bytes_spread(data))
-            strings = sizes - length + 1
-            owner = np.repeat(np.arange(len(sizes)), strings)
-            at = np.arange(len(owner)) - (np.cumsum(strings) - strings)[owner] + (np.cumsum(sizes) - sizes)[owner]
-            hashes.append(mix(span_hash(prefix, at, at + length)))
-            owners.append(owner + done)
-            done += len(sizes)
-        owner = np.concatenate(owners)
-        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-        single = np.array(bucket["single"].to_pylist())
-        hit = repeated(np.concatenate(hashes)) & single[owner]
-        owner, place = owner[hit], place[hit]
-        new = np.ones(len(owner), bool)
-        new[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
-        first = np.flatnonzero(new)
-        if len(first):
-            last = np.append(first[1:], len(owner)) - 1
-            base = bucket["first"].to_numpy()[owner[first]]
-            yield from pa.table(
-                {
-                    "doc_id": bucket["doc_id"].take(pa.array(owner[first])),
-                    "first": pa.array((base + place[first]).astype(np.int32)),
-                    "last": pa.array((base + place[last]).astype(np.int32)),
-                }
-            ).to_batches()
-
-    id_type = pieces.schema["doc_id"].dataType.simpleString()
-    return pieces.repartition("token").mapInArrow(compare, f"doc_id {id_type}, first int, last int")
-
-
-def _bytes_spread(data: np.ndarray) -> np.ndarray:
-    return mix(data.astype(np.uint64) + np.uint64(1))
-
-
-def repeated_strings(docs: DataFrame, length: int = LENGTH, token: int = TOKEN) -> DataFrame:
-    """``doc_id, first, last``: runs of starts of ``length``-byte strings that also start elsewhere."""
-    equal, distinct = _compared(suffix_entries(docs, length, token))
-    return equal.union(_partly_repeated(_cut_out(docs, distinct, length), length))
-
-
-def without_repeats(docs: DataFrame, length: int = LENGTH, token: int = TOKEN) -> DataFrame:
+        bucket = pa.Table.from_batches(batches)
+        token = bucket["token"].to_numpy()
+        order = np.argsort(token, kind="stable")
+        group = np.flatnonzero(np.diff(token[order], prepend=token[order[0]] - 1) != 0)
+        starts = group[np.diff(group // together, prepend=-1) != 0]
+        for a, b in zip(starts, np.append(starts[1:], len(order))):
+            part = bucket.take(pa.array(order[a:b]))
+            string, owner, place = _strings(part, length)
+            hit = repeated(string) & np.array(part["single"].to_pylist())[owner]
+            owner, place = owner[hit], place[hit]
+            new = np.ones(len(owner), bool)
+            new[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
+            first = np.flatnonzero(new)
+            if len(first):
+                last = np.append(first[1:], len(owner)) - 1
+                base, row = part["first"].to_numpy()[owner[first]], pa.array(owner[first])
+                yield from pa.table(
+                    {
+                        "doc_id": part["doc_id"].take(row),
+                        "version": part["version"].take(row),
+                        "first": pa.array((base + place[first]).astype(np.int32)),
+                        "last": pa.array((base + place[last]).astype(np.int32)),
+                    }
+                ).to_batches()
+
+    return pieces.repartition("token").mapInArrow(compare, f"{_document(pieces)}, first int, last int")
+
+
+def _repeated_anywhere(pieces: DataFrame, length: int, together: int) -> DataFrame:
+    """The same for any number of pieces: every string is a row, and Spark counts equal ones."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, batch.num_rows, together):
+                part = batch.slice(a, together)
+                string, owner, place = _strings(part, length)
+                row = pa.array(owner)
+                start = pa.array((part["first"].to_numpy()[owner] + place).astype(np.int32))
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "string": pa.array(string.view(np.int64)),
+                        "single": part["single"].take(row),
+                        "doc_id": part["doc_id"].take(row),
+                        "version": part["version"].take(row),
+                        "first": start,
+                        "last": start,
+                    }
+                )
+
+    schema = f"string long, single boolean, {_document(pieces)}, first int, last int"
+    strings = written(pieces, "suffix_contexts").mapInArrow(split, schema)
+    often = strings.groupBy("string").count().where("count > 1").select("string")
+    return strings.where("single").join(often, "string", "left_semi").drop("string", "single")
+
+
+def _partly_repeated(texts: DataFrame, places: DataFrame, length: int, together: int) -> DataFrame:
+    """``doc_id, version, first, last``: strings of single entries that also occur in another entry of the same token."""
+    places = written(places, "suffix_places")
+    crowded = written(places.groupBy("token").count().where(F.col("count") > together).select("token"), "crowded_tokens")
+    if crowded.isEmpty():
+        return _repeated_in_tasks(_cut_out(texts, places, length), length, together)
+    crowded = broadcast_if_small(crowded, BROADCAST_ROWS)
+    few, many = (_cut_out(texts, places.join(crowded, "token", how).select(*places.columns), length) for how in ("left_anti", "left_semi"))
+    return _repeated_in_tasks(few, length, together).union(_repeated_anywhere(many, length, together))
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, token: int = TOKEN, together: int = TOGETHER) -> DataFrame:
     """``doc_id``, its remaining bytes ``kept``, ``n_bytes`` of the text, ``n_removed`` of them in ``n_spans`` runs."""
-    found = repeated_strings(docs, length, token)
-    lists = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    texts = _texts(docs)
+    equal, distinct = _compared(suffix_entries(texts, length, token))
+    found = equal.union(_partly_repeated(texts, distinct, length, together))
 
-    def remove(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    def remove(texts: pa.Array, places: pa.Array) -> pa.Array:
         rows = []
-        for text, found in zip(texts, runs):
+        for text, found in zip(texts, places):
             data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
             cover = np.zeros(len(data) + 1, np.int64)
             if found.is_valid:
@@ -261,7 +321,5 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, token: int = TOKEN) -
             [pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)], names=["kept", "n_bytes", "n_removed", "n_spans"]
         )
 
-    result = F.arrow_udf(remove, "kept binary, n_bytes long, n_removed long, n_spans long")("text", "runs")
-    texts = docs.select("doc_id", "text")
-    joined = texts.join(lists, texts["doc_id"].eqNullSafe(lists["_doc"]), "left")
-    return joined.select("doc_id", result.alias("_r")).select("doc_id", "_r.*")
+    result = F.arrow_udf(remove, "kept binary, n_bytes long, n_removed long, n_spans long")("text", "places")
+    return _with_lists(texts, found, "left").select("doc_id", result.alias("_r")).select("doc_id", "_r.*")

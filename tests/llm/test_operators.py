@@ -140,13 +140,13 @@ def test_long_chains_are_one_component(spark):
     assert all(got[i] == 0 for i in range(1, 101)) and got[201] == 200
 
 
-@pytest.mark.parametrize("partitions", ["1", "13"])
-def test_repeated_strings(spark, docs, no_docs, texts, partitions):
-    """Many small buckets make equal entries meet across borders."""
+@pytest.mark.parametrize("partitions, together", [("1", 10_000), ("13", 3), ("5", 1)])
+def test_repeated_strings(spark, docs, no_docs, texts, partitions, together):
+    """Many small buckets make equal entries meet across borders; a low ``together`` has strings counted over all tasks."""
     before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    got = {r.doc_id: r for r in repeats.without_repeats(docs, length=40, token=20).collect()}
+    got = {r.doc_id: r for r in repeats.without_repeats(docs, length=40, token=20, together=together).collect()}
     for k, v in before.items():
         spark.conf.set(k, v)
     data = {i: (t or "").encode() for i, t in texts.items()}
