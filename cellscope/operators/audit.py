@@ -115,7 +115,12 @@ def _repeat_rows(df: DataFrame, times: str) -> DataFrame:
 
 
 def unlisted_duplicates(lists: DataFrame, lines: DataFrame, prefix: str = "dup_list_") -> DataFrame:
-    """For each list named ``prefix*``: found duplicate lines the list lacks.
+    """For each list named ``prefix*``: found duplicate lines the list lacks."""
+    return lists_lacking(duplicate_lines(lines), lists, prefix)
+
+
+def lists_lacking(found: DataFrame, lists: DataFrame, prefix: str = "dup_list_") -> DataFrame:
+    """``list_name, value`` for each list named ``prefix*`` and each value of ``found`` (all distinct) it lacks.
 
     Each found duplicate carries the set of lists naming it (at most the number
     of lists); the lists it is missing from are the difference with the set of
@@ -124,8 +129,7 @@ def unlisted_duplicates(lists: DataFrame, lines: DataFrame, prefix: str = "dup_l
     chosen = lists.where(F.col("list_name").startswith(prefix))
     all_names = chosen.agg(F.array_sort(F.collect_set("list_name"))).scalar()
     naming = chosen.groupBy("value").agg(F.collect_set("list_name").alias("_named"))
-    found = duplicate_lines(lines).select("value")
-    missing = found.join(naming, "value", "left").select(
+    missing = found.select("value").join(naming, "value", "left").select(
         "value", F.array_except(all_names, F.coalesce(F.col("_named"), F.array().cast("array<string>"))).alias("_missing")
     )
     return missing.select(F.explode("_missing").alias("list_name"), "value")

@@ -39,8 +39,8 @@ def run_usage_summary(
     records are filtered straight from the feed.  Valid records are grouped into
     a copy-count table written to the shared folder, from which the other two
     outputs derive.  The largest shuffle runs once, and a lost executor
-    recomputes from that table rather than from the feed.  Returns the
-    summary, read from the copy-count table.
+    recomputes from that table rather than from the feed.  The summary is computed
+    once, into a typed table there; the CSV and the returned DataFrame read it.
     """
     for path in (summary_path, rejected_path, duplicates_path):
         if _exists(spark, path):
@@ -50,7 +50,9 @@ def run_usage_summary(
     quality.record_copies(quality.valid_records(records, rule), rule).write.parquet(copies_path)
     valid = spark.read.parquet(copies_path)
     write_csv(valid.where(F.col("_copies") > 1).select(*USAGE_COLUMNS), duplicates_path, header=True)
-    summary = usage.usage_summary(valid.select(*USAGE_COLUMNS), rule, load_date, blank_null_names, deduplicated=True)
+    summary = written(
+        usage.usage_summary(valid.select(*USAGE_COLUMNS), rule, load_date, blank_null_names, deduplicated=True), "usage_summary"
+    )
     write_csv(summary, summary_path, header=False)
     return summary
 
