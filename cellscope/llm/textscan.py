@@ -29,6 +29,24 @@ FOLD[65:91] += 32
 FOLD[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
 
+def _lower_code(code: int) -> int:
+    lower = chr(code).lower()
+    return ord(lower) if len(lower) == 1 and 0x80 <= ord(lower) < 0x800 else code
+
+
+#: Lower case of each character that UTF-8 writes in two bytes (accented Latin, Greek, Cyrillic and others).
+_LOWER_CODES = np.array([_lower_code(c) for c in range(0x800)], np.uint16)
+
+
+def fold(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes in lower case, with ASCII punctuation as spaces; every character keeps its place."""
+    out = FOLD[data]
+    lead = np.flatnonzero((data & 0xE0) == 0xC0)
+    code = _LOWER_CODES[(data[lead] & 0x1F).astype(np.uint16) << 6 | data[lead + 1] & 0x3F]
+    out[lead], out[lead + 1] = 0xC0 | code >> 6, 0x80 | code & 0x3F
+    return out
+
+
 def powers(n: int, kind: str = "up") -> np.ndarray:
     """The first n powers of the hash base ("up") or of its inverse ("down"), modulo 2**64."""
     if len(_powers[kind]) < n:
@@ -146,9 +164,9 @@ def text_runs(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> I
 
 
 def folded_runs(column: pa.Array | pa.ChunkedArray) -> Iterator[TextRun]:
-    """Text runs whose words carry neither ASCII case nor punctuation."""
+    """Text runs whose words carry neither case nor ASCII punctuation."""
     for run in text_runs(column):
-        yield TextRun(run.first, FOLD[run.data], run.offsets)
+        yield TextRun(run.first, fold(run.data), run.offsets)
 
 
 class HashLookup:

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from cellscope.llm import decontaminate, line_dedup, packing, pseudo_likelihood, quality_classifier, quality_rules, repeats, simhash, toxicity
 from cellscope.operators.components import connected_components
 from cellscope.llm.html_text import extract_pages, main_text
+from cellscope.llm.textscan import fold
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -171,6 +172,18 @@ def test_edited_benchmark_items_are_found(spark, docs, no_docs):
     assert decontaminate.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_in_capitals_are_found(spark):
+    item = "été à la plage où naît l'œuvre, façon ÉCOLE Привет мир Ωμέγα и ещё раз"
+    docs = spark.createDataFrame([(1, "x " + item.upper().replace(" ", "!! ")), (2, "été")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert [(r.doc_id, r.score) for r in decontaminate.leaked_items(docs, benchmark).collect()] == [(1, 1.0)]
+
+
+def test_folding_keeps_places():
+    text = "ÀÉÎ×÷ß İıŸ ДЁ ΑΩ €😀 Az!"
+    assert bytes(fold(np.frombuffer(text.encode(), np.uint8))).decode() == "àéî×÷ß İıÿ дё αω €😀 az "
+
+
 def test_page_text(spark):
     page = """<html><head><title>T</title><script>if (a < b) document.write("<p>no</p>")</script></head><body><nav><a href=x>Menu</a></nav>
     <article><h1>Head</h1><p>One <b>b</b>old&amp;co<p>Two<div class="ad">Buy</div><aside>Side</aside>&lt;3</article>
