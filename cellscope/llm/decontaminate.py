@@ -1,10 +1,9 @@
 """Finds benchmark items that leaked into documents, edited or paraphrased copies included.
 
-Items and documents are compared as words without case and punctuation. The n-grams of the
-items are counted over the whole corpus, and of every few neighbouring n-grams of an item
-the rarest becomes a seed, so that every stretch of an item keeps one however common it is.
-Where a document has a seed, the item is aligned with the words around it (Smith-Waterman),
-and the share of the best possible score tells how much of the item is there.
+Items and documents are compared as words without case and punctuation. Every n-gram of an
+item is a seed, so that a copy is found by whichever stretch its edits left whole. Where a
+document has a seed and enough of the item's words around it, the item is aligned with them
+(Smith-Waterman), and the share of the best possible score tells how much of the item is there.
 
 The benchmark is searched for in blocks of bounded size, each against all documents. Items
 of fewer than ``MIN_ITEM_WORDS`` words would turn up by chance and are not searched for. Null
@@ -21,10 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.llm.tables import unused_name
-from cellscope.llm.textscan import HashLookup, folded_runs, prefix_hash, span_hash
+from cellscope.llm.textscan import HashLookup, folded_runs, mix, prefix_hash, span_hash
 
 GRAM_WORDS = 4
-SEED_EVERY = 3
 MIN_ITEM_WORDS = 8
 MIN_SCORE = 0.5
 BLOCK_BYTES = 16 << 20
@@ -32,6 +30,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 #: Words beyond the item's own length that are aligned on each side.
 SLACK = 8
 BATCH_CELLS = 1 << 16
+BATCH_WORDS = 1 << 20
 
 
 class Item(NamedTuple):
@@ -56,38 +55,34 @@ def _items(rows: list) -> list[Item]:
     return items
 
 
-def _corpus_counts(docs: DataFrame, lookup: HashLookup) -> np.ndarray:
-    """How often each known n-gram occurs in all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(lookup.hashes), np.int64)
-        for batch in batches:
-            for run in folded_runs(batch.column(0)):
-                start, end, row = run.words()
-                _, hashes = _grams(run.hashes(start, end), row)
-                counts += np.bincount(lookup.find(hashes)[1], minlength=len(counts))
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["gram", "n"])
-
-    found = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(len(lookup.hashes), np.int64)
-    counts[found["gram"]] = found["n"]
-    return counts
-
-
-def _seeds(items: list[Item], lookup: HashLookup, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, item and place of the rarest of every ``SEED_EVERY`` neighbouring n-grams of an item."""
-    hashes, owners, places = [], [], []
-    for i, item in enumerate(items):
-        at, grams = _grams(item.words, np.zeros(len(item.words), np.int64))
-        rarity = counts[np.searchsorted(lookup.hashes, grams)]
-        windows = np.lib.stride_tricks.sliding_window_view(rarity, min(SEED_EVERY, len(rarity)))
-        chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-        hashes.append(grams[chosen])
-        owners.append(np.full(len(chosen), i))
-        places.append(at[chosen])
-    order = np.argsort(np.concatenate(hashes), kind="stable")
-    return tuple(np.concatenate(x)[order] for x in (hashes, owners, places))
+def _seeds(items: list[Item]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, item and place of every n-gram of the items, by hash."""
+    grams = [_grams(item.words, np.zeros(len(item.words), np.int64)) for item in items]
+    places, hashes = (np.concatenate(x) for x in zip(*grams))
+    owners = np.repeat(np.arange(len(items)), [len(at) for at, _ in grams])
+    order = np.argsort(hashes, kind="stable")
+    return hashes[order], owners[order], places[order]
+
+
+def _word_of_item(word: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """One hash for a word and the item it is looked for in."""
+    return mix(word + mix(item.astype(np.uint64) + np.uint64(1)))
+
+
+def _shared_words(word: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray, known: HashLookup) -> np.ndarray:
+    """How many words of each region [low, high) its item has too; no alignment can match more."""
+    shared = np.zeros(len(item), np.int64)
+    size = high - low
+    ends = np.cumsum(size)
+    a = 0
+    while a < len(item):
+        b = max(a + 1, int(np.searchsorted(ends, ends[a] - size[a] + BATCH_WORDS, "right")))
+        region = np.repeat(np.arange(a, b), size[a:b])
+        at = np.arange(len(region)) - (ends - size - low)[region] + (ends[a] - size[a])
+        hit, _ = known.find(_word_of_item(word[at], item[region]))
+        shared[a:b] = np.bincount(region[hit] - a, minlength=b - a)
+        a = b
+    return shared
 
 
 def align(items: list[np.ndarray], regions: list[np.ndarray]) -> np.ndarray:
@@ -122,6 +117,7 @@ def _leaks_of(texts: pa.Array, items: list[Item], seeds: tuple, min_score: float
     hashes, owners, places = seeds
     lookup = HashLookup(hashes)
     length = np.array([len(i.words) for i in items])
+    known = HashLookup(_word_of_item(np.concatenate([i.words for i in items]), np.repeat(np.arange(len(items)), length)))
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for run in folded_runs(texts):
         start, end, row = run.words()
@@ -137,6 +133,8 @@ def _leaks_of(texts: pa.Array, items: list[Item], seeds: tuple, min_score: float
         text, item, low, high = _regions(row[word_at], owners[seed], word_at - places[seed], length)
         low = np.maximum(low, np.searchsorted(row, text))
         high = np.minimum(high, np.searchsorted(row, text, "right"))
+        near = _shared_words(word, item, low, high, known) >= min_score * length[item]
+        text, item, low, high = text[near], item[near], low[near], high[near]
         order = np.argsort(high - low, kind="stable")
         scores = np.zeros(len(order))
         a = 0
@@ -175,12 +173,10 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[Item]]:
             yield items
 
 
-def _searches(docs: DataFrame, benchmark: DataFrame, min_score: float) -> Iterator[tuple[list[Item], Column]]:
+def _searches(benchmark: DataFrame, min_score: float) -> Iterator[tuple[list[Item], Column]]:
     """Each block of items with a column that lists those found in ``text``, as (item, score)."""
     for items in _blocks(benchmark):
-        lookup = HashLookup(np.concatenate([_grams(i.words, np.zeros(len(i.words), np.int64))[1] for i in items]))
-        seeds = _seeds(items, lookup, _corpus_counts(docs, lookup))
-        yield items, _leaks_column(items, seeds, min_score)
+        yield items, _leaks_column(items, _seeds(items), min_score)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -188,7 +184,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_S
     spark = docs.sparkSession
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     result = spark.createDataFrame([], f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {item_type}, score double")
-    for items, found in _searches(docs, benchmark, min_score):
+    for items, found in _searches(benchmark, min_score):
         names = spark.createDataFrame([(k, i.item_id) for k, i in enumerate(items)], f"item int, item_id {item_type}")
         pairs = docs.select("doc_id", F.explode(found).alias("_f")).select("doc_id", "_f.item", "_f.score")
         result = result.union(pairs.join(F.broadcast(names), "item").select("doc_id", "item_id", "score"))
@@ -198,7 +194,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_S
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark item; columns unchanged."""
     clean = docs
-    for _, found in _searches(docs, benchmark, min_score):
+    for _, found in _searches(benchmark, min_score):
         name = unused_name(docs, "leaks")
         clean = clean.withColumn(name, found).where(F.size(name) == 0).drop(name)
     return clean

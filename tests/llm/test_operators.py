@@ -172,6 +172,18 @@ def test_edited_benchmark_items_are_found(spark, docs, no_docs):
     assert decontaminate.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("every", [5, 6])
+def test_items_edited_throughout_are_found(spark, every):
+    """The second copy has a word replaced every few words; the first, untouched, makes the stretches it lost the rarer ones."""
+    rng = random.Random(6)
+    item = sentence(rng, 36)
+    edited = " ".join(f"new{k}" if k % every == every - 1 else w for k, w in enumerate(item.split(" ")))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    for texts in ([edited], [edited, item]):
+        docs = spark.createDataFrame([(k, f"{sentence(rng, 20)} {t} {sentence(rng, 20)}") for k, t in enumerate(texts)], "doc_id long, text string")
+        assert sorted(r.doc_id for r in decontaminate.leaked_items(docs, benchmark).collect()) == list(range(len(texts)))
+
+
 def test_items_in_capitals_are_found(spark):
     item = "été à la plage où naît l'œuvre, façon ÉCOLE Привет мир Ωμέγα и ещё раз"
     docs = spark.createDataFrame([(1, "x " + item.upper().replace(" ", "!! ")), (2, "été")], "doc_id long, text string")
