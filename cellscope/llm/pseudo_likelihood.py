@@ -2,12 +2,15 @@
 
 A window network holds an embedding for the word on the left, one for the word on the right and
 an output layer; their sum gives the log probability of the word between. A document's score is the
-sum over its words (masked pseudo-likelihood). Frequent words are predicted themselves, others as one
-of some classes.
+sum over its words (masked pseudo-likelihood). The network predicts frequent words themselves and of
+any other word its class; the word's share of its class in the whole corpus gives the rest, so that
+every word has a probability of its own and those of all words add up to one.
 
 The network is trained in numpy on all documents: what it needs to know of the corpus are the counts
 of neighbouring words and of words around a gap, which Spark adds up over every text. These tables
-depend on the vocabulary alone, so that training fits the driver however large the corpus is.
+depend on the number of classes alone, so that training fits the driver however large the corpus is.
+The vocabulary grows with the corpus and stays a Spark table. Its commoner words, a bounded number,
+are sent to the tasks; the others are joined to the documents that have them.
 
 Null and empty texts have no words and a score of zero. Repeated rows score alike, an empty table gives
 an empty result, and other columns do not matter.
@@ -22,11 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.llm.textscan import HashLookup, folded_runs
+from cellscope.sinks.writers import written
 
 FREQUENT_WORDS = 447
 RARE_CLASSES = 64
 #: Class 0 stands before the first and after the last word of a text.
 CLASSES = 1 + RARE_CLASSES + FREQUENT_WORDS
+#: At most so many words are sent to the tasks with their counts.
+COMMON_WORDS = 1 << 18
 EMBEDDING = 32
 STEPS = 150
 SEED = 7
@@ -42,6 +48,12 @@ class WindowNetwork(NamedTuple):
         return self.left[left, word] + self.right[right, word] - self.norm[left, right]
 
 
+class WordShares(NamedTuple):
+    words: np.ndarray  # sorted hashes of the commoner words
+    log_count: np.ndarray  # of each of them in the corpus
+    log_size: np.ndarray  # [class]: logarithm of the count of all its words
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in folded_runs(batch.column(0)):
@@ -50,29 +62,57 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
 
 
-def frequent_words(docs: DataFrame, n: int = FREQUENT_WORDS) -> np.ndarray:
-    """Sorted hashes of the corpus's most frequent words."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word`` (its hash) and ``n`` for every word of the corpus."""
     counts = docs.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(n).toArrow()["word"].to_numpy()
-    return np.sort(np.array(top, np.int64).view(np.uint64))
+    return written(counts, "word_counts")
+
+
+def _sorted_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = counts.select("word", "n").toArrow()
+    words, n = np.array(table["word"], np.int64).view(np.uint64), np.array(table["n"], np.int64)
+    order = np.argsort(words)
+    return words[order], n[order]
+
+
+def _rare_class(words: np.ndarray) -> np.ndarray:
+    return 1 + (words % np.uint64(RARE_CLASSES)).astype(np.int64)
 
 
-def _classes(run, lookup: HashLookup) -> tuple[np.ndarray, np.ndarray]:
+def word_shares(counts: DataFrame, frequent: np.ndarray, frequent_n: np.ndarray, most: int = COMMON_WORDS) -> WordShares:
+    """Sizes of the classes, and the words above a count that at most ``most`` words reach."""
+    size = np.zeros(CLASSES)
+    for r in counts.groupBy(F.pmod("word", F.lit(RARE_CLASSES)).alias("k")).agg(F.sum("n").alias("n")).collect():
+        size[1 + r.k] = r.n
+    size -= np.bincount(_rare_class(frequent), frequent_n, CLASSES)
+    level = F.floor(F.log2("n") * 8)
+    least, total = None, 0
+    for r in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        total += r.words
+        if total > most:
+            break
+        least = r.level
+    words, n = _sorted_counts(counts.where(level >= F.lit(least).cast("long")))
+    return WordShares(words, np.log(n), np.log(np.maximum(size, 1)))
+
+
+def _classes(word: np.ndarray, row: np.ndarray, rows: int, lookup: HashLookup) -> tuple[np.ndarray, np.ndarray]:
     """Class of each word, with class 0 around every text, and the row of each."""
-    start, end, row = run.words()
-    word = run.hashes(start, end)
-    classes = 1 + (word % np.uint64(RARE_CLASSES)).astype(np.int64)
+    classes = _rare_class(word)
     at, which = lookup.find(word)
     classes[at] = 1 + RARE_CLASSES + which
-    edges = np.searchsorted(row, np.arange(run.rows + 1))
+    edges = np.searchsorted(row, np.arange(rows + 1))
     at = np.concatenate([edges[:-1], edges[1:]])
-    return np.insert(classes, at, 0), np.insert(row, at, np.tile(np.arange(run.rows), 2))
+    return np.insert(classes, at, 0), np.insert(row, at, np.tile(np.arange(rows), 2))
 
 
-def _windows(run, lookup: HashLookup) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    classes, row = _classes(run, lookup)
+def _windows(run, lookup: HashLookup) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word the classes of its left neighbour, itself and its right one, its row and its hash."""
+    start, end, row = run.words()
+    hashes = run.hashes(start, end)
+    classes, row = _classes(hashes, row, run.rows, lookup)
     word = np.flatnonzero(classes)
-    return classes[word - 1], classes[word], classes[word + 1], row[word]
+    return classes[word - 1], classes[word], classes[word + 1], row[word], hashes
 
 
 def neighbour_counts(docs: DataFrame, words: np.ndarray) -> list[np.ndarray]:
@@ -83,7 +123,7 @@ def neighbour_counts(docs: DataFrame, words: np.ndarray) -> list[np.ndarray]:
         lookup, counts = HashLookup(words), np.zeros(3 * cells, np.int64)
         for batch in batches:
             for run in folded_runs(batch.column(0)):
-                left, word, right, _ = _windows(run, lookup)
+                left, word, right, _, _ = _windows(run, lookup)
                 for k, (a, b) in enumerate(((left, word), (right, word), (left, right))):
                     counts[k * cells : (k + 1) * cells] += np.bincount(a * CLASSES + b, minlength=cells)
         found = np.flatnonzero(counts)
@@ -122,30 +162,50 @@ def train(words: np.ndarray, by_left: np.ndarray, by_right: np.ndarray, around:
             p[k] = p[k] - 0.03 * (mean[k] / (1 - 0.9 ** (t + 1))) / (np.sqrt(square[k] / (1 - 0.99 ** (t + 1))) + 1e-8)
 
 
-def log_likelihood(text: Column, network: WindowNetwork) -> Column:
-    """Struct of ``n_words``, the summed log probability and its mean per word."""
+def log_likelihood(text: Column, network: WindowNetwork, shares: WordShares) -> Column:
+    """Struct of ``n_words``, the summed log probability with each word in ``others`` taken as seen once, and
+    ``others``: the hashes of the words whose counts ``shares`` does not hold."""
 
     def of(texts: pa.Array) -> pa.Array:
-        lookup, sums, sizes = HashLookup(network.words), [np.zeros(0)], [np.zeros(0, np.int64)]
+        lookup, common = HashLookup(network.words), HashLookup(shares.words)
+        sums, sizes, others, n_others = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for run in folded_runs(texts):
-            left, word, right, row = _windows(run, lookup)
-            sums.append(np.bincount(row, network.log_probability(left, word, right), run.rows))
+            left, word, right, row, hashes = _windows(run, lookup)
+            score = network.log_probability(left, word, right).astype(np.float64)
+            rare = np.flatnonzero(word <= RARE_CLASSES)
+            score[rare] -= shares.log_size[word[rare]]
+            at, which = common.find(hashes[rare])
+            score[rare[at]] += shares.log_count[which]
+            other = np.delete(rare, at)
+            sums.append(np.bincount(row, score, run.rows))
             sizes.append(np.bincount(row, minlength=run.rows))
-        total, n = np.concatenate(sums), np.concatenate(sizes)
+            others.append(hashes[other])
+            n_others.append(np.bincount(row[other], minlength=run.rows))
+        offsets = np.cumsum(np.concatenate(n_others)).astype(np.int32)
         return pa.StructArray.from_arrays(
-            [pa.array(n), pa.array(total), pa.array(total / np.maximum(n, 1))],
-            names=["n_words", "log_likelihood", "mean_log_likelihood"],
+            [
+                pa.array(np.concatenate(sizes)),
+                pa.array(np.concatenate(sums)),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(others).view(np.int64))),
+            ],
+            names=["n_words", "log_likelihood", "others"],
         )
 
-    return F.arrow_udf(of, "n_words long, log_likelihood double, mean_log_likelihood double")(text)
-
-
-def fit_network(docs: DataFrame) -> WindowNetwork:
-    """The network trained on every text of ``docs``."""
-    words = frequent_words(docs)
-    return train(words, *neighbour_counts(docs, words))
+    return F.arrow_udf(of, "n_words long, log_likelihood double, others array<long>")(text)
 
 
-def score_likelihood(docs: DataFrame) -> DataFrame:
+def score_likelihood(docs: DataFrame, most_common: int = COMMON_WORDS) -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` of every document."""
-    return docs.select("doc_id", log_likelihood(F.col("text"), fit_network(docs)).alias("_l")).select("doc_id", "_l.*")
+    counts = word_counts(docs)
+    frequent, frequent_n = _sorted_counts(counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS))
+    network = train(frequent, *neighbour_counts(docs, frequent))
+    found = log_likelihood(F.col("text"), network, word_shares(counts, frequent, frequent_n, most_common))
+    scored = docs.select("doc_id", found.alias("_l")).select("doc_id", "_l.*", F.monotonically_increasing_id().alias("row"))
+    scored = written(scored, "word_scores")
+    # A word seen once adds nothing to the sum.
+    others = scored.select("row", F.explode("others").alias("word")).join(counts.where("n > 1"), "word")
+    added = others.groupBy("row").agg(F.sum(F.ln("n")).alias("added"))
+    total = F.col("log_likelihood") + F.coalesce("added", F.lit(0.0))
+    return scored.join(added, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), (total / F.greatest("n_words", F.lit(1))).alias("mean_log_likelihood")
+    )

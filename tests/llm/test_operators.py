@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -234,3 +235,21 @@ def test_word_order_is_likelier_than_shuffled(spark, no_docs):
     assert all(got[0].log_likelihood > got[i].log_likelihood for i in range(50, 55))
     assert got[55].log_likelihood == got[56].log_likelihood == 0
     assert pseudo_likelihood.score_likelihood(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("most_common", [pseudo_likelihood.COMMON_WORDS, 600, 0])
+def test_every_word_has_its_own_probability(spark, most_common):
+    """Words of one class differ by their counts, whether those are sent to the tasks or joined."""
+    rng = random.Random(12)
+    often = [f"often{k}" for k in range(pseudo_likelihood.FREQUENT_WORDS)]
+    rare = [f"rare{k}" for k in range(400)]
+    texts = [" ".join(often)] * 9 + [" ".join(rng.choices(rare, [1 + k % 7 for k in range(400)], k=25)) for _ in range(50)]
+    counts = Counter(w for t in texts[9:] for w in t.split())
+    run = next(pseudo_likelihood.folded_runs(pa.array([" ".join(counts)])))
+    kind = dict(zip(counts, (run.hashes(*run.words()[:2]) % np.uint64(pseudo_likelihood.RARE_CLASSES)).tolist()))
+    counts = {w: n for w, n in counts.items() if n < 8}
+    a, b = next((a, b) for a in counts for b in counts if kind[a] == kind[b] and counts[a] > 2 * counts[b])
+    # Both stand alone in a text, which counts once more.
+    docs = spark.createDataFrame(list(enumerate([*texts, a, b])), "doc_id long, text string")
+    got = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.score_likelihood(docs, most_common).collect()}
+    assert got[59] - got[60] == pytest.approx(np.log((counts[a] + 1) / (counts[b] + 1)))
