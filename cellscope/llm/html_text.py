@@ -4,8 +4,8 @@ Markup is stripped so that every block element gives one line. Lines of elements
 boilerplate by their name, role or class (menus, headers, footers, sidebars, adverts, forms,
 notices, reader comments) are left out. The text lengths of the rest, links not counted, are
 summed over sliding windows of ``WINDOW`` lines: the article lies between the point where these
-sums surge and the point where they dive, and all of its lines are kept. A page that marks its
-article gives the points itself.
+sums surge and the point where they dive, and all of its lines are kept, with the short ones beside
+them in the same container. If one element marked as article holds most of that text, the rest is left out.
 
 Null and empty pages, and pages without text, give an empty text. Repeated rows are treated
 alike, an empty table gives an empty result, and other columns do not matter.
@@ -13,6 +13,7 @@ alike, an empty table gives an empty result, and other columns do not matter.
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,6 +23,10 @@ from pyspark.sql import functions as F
 WINDOW = 3
 #: The article's windows hold at least this share of the fullest window's text.
 SURGE = 0.15
+#: An element marked as article bounds the text if it holds more than this share of it.
+MOST = 2 / 3
+#: Articles nested deeper count as part of those around them.
+MAX_NESTED = 20
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+(?=>)|[^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S
@@ -44,6 +49,7 @@ MARKS = frozenset(
     alert complementary contentinfo""".split()
 )
 ARTICLE = frozenset(["article", "main"])
+CONTAINERS = ARTICLE | {"div", "section"}
 #: An open one of these ends where the next block starts.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
@@ -51,7 +57,21 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 class Line(NamedTuple):
     text: str
     linked: int
-    in_article: bool
+    container: int  # the innermost one that is open, 0 for the page
+    articles: tuple[int, ...]  # the containers around it that are marked as articles
+    doubtful: bool  # lies in an article within boilerplate
+
+    @property
+    def plain(self) -> int:
+        return max(0, len(self.text) - self.linked)
+
+
+class Container(NamedTuple):
+    name: str
+    number: int
+    articles: tuple[int, ...]  # the containers marked as articles around it, itself included
+    doubtful: bool
+    around: tuple[str, int] | None  # the boilerplate element it was found in, and how many of that name are open
 
 
 def _is_boilerplate(name: str, attributes: str) -> bool:
@@ -73,7 +93,9 @@ def page_lines(page: str) -> list[Line]:
     """The text of each block outside boilerplate, with references decoded and white space made single."""
     lines: list[Line] = []
     parts: list[str] = []
-    linked = links = articles = depth = at = 0
+    linked = links = depth = at = n_containers = 0
+    containers = [Container("", 0, (), False, None)]
+    open_names: Counter[str] = Counter()
     skipped = ""  # name of the boilerplate element that is open, and how many of that name
 
     def end_line() -> None:
@@ -81,7 +103,7 @@ def page_lines(page: str) -> list[Line]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                lines.append(Line(text, linked, articles > 0))
+                lines.append(Line(text, linked, containers[-1].number, containers[-1].articles, containers[-1].doubtful))
             parts.clear()
         linked = 0
 
@@ -98,6 +120,7 @@ def page_lines(page: str) -> list[Line]:
         if not tag[2]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
+        around = None
         if name in RAW and not closing:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -105,8 +128,8 @@ def page_lines(page: str) -> list[Line]:
         if skipped:
             if skipped in SELF_CLOSING and name not in INLINE and name not in VOID:
                 skipped = ""  # and what follows is looked at below
-            elif name in ARTICLE and not closing and not articles and name != skipped:
-                skipped = ""
+            elif name in ARTICLE and not closing and not containers[-1].articles and name != skipped:
+                around, skipped = (skipped, depth), ""
             else:
                 depth += (name == skipped) * (-1 if closing else 1)
                 if not depth:
@@ -121,8 +144,22 @@ def page_lines(page: str) -> list[Line]:
         if not closing and _is_boilerplate(name, tag[3]):
             end_line()
             skipped, depth = name, 1
-        elif name in ARTICLE or "main" in tag[3] and 'role="main"' in tag[3]:
-            articles = max(0, articles + (-1 if closing else 1))
+        elif name in CONTAINERS and not closing:
+            n_containers += 1
+            outer = containers[-1]
+            articles = outer.articles
+            if (name in ARTICLE or 'role="main"' in tag[3]) and len(articles) < MAX_NESTED:
+                articles += (n_containers,)
+            containers.append(Container(name, n_containers, articles, outer.doubtful or around is not None, around))
+            open_names[name] += 1
+        elif open_names[name]:
+            while True:
+                last = containers.pop()
+                open_names[last.name] -= 1
+                if last.around:
+                    skipped, depth = last.around
+                if last.name == name:
+                    break
     end_line()
     return lines
 
@@ -130,21 +167,36 @@ def page_lines(page: str) -> list[Line]:
 def main_text(page: str | None) -> str:
     """The lines between surge and dive, joined by spaces."""
     lines = page_lines(page or "")
-    if any(line.in_article for line in lines):
-        return " ".join(line.text for line in lines if line.in_article)
-    plain = [max(0, len(line.text) - line.linked) for line in lines]
-    sums = [sum(plain[i : i + WINDOW]) for i in range(max(1, len(plain) - WINDOW + 1))]
+    # Cards in a sidebar hold less text than the page; an article in a wrapper that looks like one holds more.
+    if 2 * sum(line.plain for line in lines if line.doubtful) <= sum(line.plain for line in lines):
+        lines = [line for line in lines if not line.doubtful]
+    sizes = [line.plain for line in lines]
+    sums = [sum(sizes[i : i + WINDOW]) for i in range(max(1, len(sizes) - WINDOW + 1))]
     fullest = max(range(len(sums)), key=sums.__getitem__)
     least = max(1, SURGE * sums[fullest])
-    surge = dive = fullest
-    while surge and sums[surge - 1] >= least:
-        surge -= 1
-    while dive + 1 < len(sums) and sums[dive + 1] >= least:
-        dive += 1
-    kept = range(surge, min(len(lines), dive + WINDOW))
-    # The outer windows reach over lines that are only links.
-    filled = [i for i in kept if plain[i]]
-    return " ".join(lines[i].text for i in kept if filled and filled[0] <= i <= filled[-1])
+    if sums[fullest] < least:
+        return ""
+    full = [fullest, fullest]
+    while full[0] and sums[full[0] - 1] >= least:
+        full[0] -= 1
+    while full[1] + 1 < len(sums) and sums[full[1] + 1] >= least:
+        full[1] += 1
+    reach = range(full[0], min(len(lines), full[-1] + WINDOW))
+    # The outer windows reach over lines of the page before and after the article.
+    long = [i for i in reach if WINDOW * sizes[i] >= least]
+
+    def beside(edge: int) -> list[int]:
+        among = range(len(lines)) if lines[edge].container else reach
+        return [i for i in among if lines[i].container == lines[edge].container and sizes[i]]
+
+    kept = lines[min(beside(long[0])) : max(beside(long[-1])) + 1]
+    held = Counter()
+    for line in kept:
+        held.update(dict.fromkeys(line.articles, line.plain))
+    most = [(size, -article) for article, size in held.items() if size > MOST * sum(line.plain for line in kept)]
+    if most:
+        kept = [line for line in kept if -min(most)[1] in line.articles]
+    return " ".join(line.text for line in kept)
 
 
 def extracted(page: Column) -> Column:

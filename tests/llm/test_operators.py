@@ -206,6 +206,24 @@ def test_page_text(spark):
     assert {r.page_id: r.n_chars for r in extract_pages(rows).collect()} == {1: 23, 2: 0, 3: 0}
 
 
+def test_page_text_without_article_marks():
+    rng = random.Random(7)
+    body = [sentence(rng, 50) for _ in range(8)]
+    around = "<div>Shop</div><div>Log in</div><div>Help</div>"
+
+    def page(lines, before="", after=""):
+        return f"<body>{around}{before}<div>" + "".join(f"<p>{x}</p>" for x in lines) + f"</div>{after}{around}</body>"
+
+    cards = "".join(f"<article><h3>Card {k}</h3><p>Read this next.</p><a href=x>More</a></article>" for k in range(5))
+    assert main_text(page(body, cards, cards)) == " ".join(body)
+    assert main_text(page(body, f"<aside>{cards}</aside>")) == " ".join(body)
+    assert main_text(f"<form>{around}<article><p>{body[0]}</article></form><p>Imprint") == body[0]
+
+
+def test_many_open_containers():
+    assert main_text("<div>" * 20_000 + "text" + "</section></div>" * 20_000) == "text"
+
+
 def test_classifiers_on_held_out_documents(spark, no_docs):
     """Insults and symbol noise are made up for the test."""
     rng = random.Random(8)
