@@ -3,8 +3,8 @@
 Markup is stripped so that every block element gives one line. Lines of elements that are
 boilerplate by their name, role or class (menus, headers, footers, sidebars, adverts, forms,
 notices, reader comments) are left out. The text lengths of the rest, links not counted, are
-summed over sliding windows of ``WINDOW`` lines: the article lies between the point where these
-sums surge and the point where they dive, and all of its lines are kept, with the short ones beside
+summed over sliding windows of ``WINDOW`` lines: the article lies between the first point where these
+sums surge and the last where they dive, and all of its lines are kept, with the short ones beside
 them in the same container. If one element marked as article holds most of that text, the rest is left out.
 
 Null and empty pages, and pages without text, give an empty text. Repeated rows are treated
@@ -21,8 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
-#: The article's windows hold at least this share of the fullest window's text.
+#: The article's outermost windows hold at least this share of the text of a typical window.
 SURGE = 0.15
+#: Characters of a line that count in its windows, so that one long block does not dwarf the others.
+LONG_LINE = 500
 #: An element marked as article bounds the text if it holds more than this share of it.
 MOST = 2 / 3
 #: Articles nested deeper count as part of those around them.
@@ -164,23 +166,28 @@ def page_lines(page: str) -> list[Line]:
     return lines
 
 
+def _typical(sums: list[int]) -> int:
+    """Half of the text lies in windows of at least this size."""
+    left = sum(sums) / 2
+    for size in sorted(sums, reverse=True):
+        left -= size
+        if left <= 0:
+            return size
+    return 0
+
+
 def main_text(page: str | None) -> str:
     """The lines between surge and dive, joined by spaces."""
     lines = page_lines(page or "")
     # Cards in a sidebar hold less text than the page; an article in a wrapper that looks like one holds more.
     if 2 * sum(line.plain for line in lines if line.doubtful) <= sum(line.plain for line in lines):
         lines = [line for line in lines if not line.doubtful]
-    sizes = [line.plain for line in lines]
+    sizes = [min(line.plain, LONG_LINE) for line in lines]
     sums = [sum(sizes[i : i + WINDOW]) for i in range(max(1, len(sizes) - WINDOW + 1))]
-    fullest = max(range(len(sums)), key=sums.__getitem__)
-    least = max(1, SURGE * sums[fullest])
-    if sums[fullest] < least:
+    least = max(1, SURGE * _typical(sums))
+    full = [i for i, size in enumerate(sums) if size >= least]
+    if not full:
         return ""
-    full = [fullest, fullest]
-    while full[0] and sums[full[0] - 1] >= least:
-        full[0] -= 1
-    while full[1] + 1 < len(sums) and sums[full[1] + 1] >= least:
-        full[1] += 1
     reach = range(full[0], min(len(lines), full[-1] + WINDOW))
     # The outer windows reach over lines of the page before and after the article.
     long = [i for i in reach if WINDOW * sizes[i] >= least]

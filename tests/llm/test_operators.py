@@ -209,11 +209,16 @@ def test_page_text(spark):
 def test_page_text_without_article_marks():
     rng = random.Random(7)
     body = [sentence(rng, 50) for _ in range(8)]
+    items = [f"item {k}" for k in range(6)]
     around = "<div>Shop</div><div>Log in</div><div>Help</div>"
 
     def page(lines, before="", after=""):
         return f"<body>{around}{before}<div>" + "".join(f"<p>{x}</p>" for x in lines) + f"</div>{after}{around}</body>"
 
+    with_list = [*body[:4], *items, *body[4:]]
+    assert main_text(page(with_list)) == " ".join(with_list)
+    with_long_block = [*body[:4], sentence(rng, 1500), *body[4:], "The end."]
+    assert main_text(page(with_long_block)) == " ".join(with_long_block)
     cards = "".join(f"<article><h3>Card {k}</h3><p>Read this next.</p><a href=x>More</a></article>" for k in range(5))
     assert main_text(page(body, cards, cards)) == " ".join(body)
     assert main_text(page(body, f"<aside>{cards}</aside>")) == " ".join(body)
