@@ -5,8 +5,9 @@ item is a seed, so that a copy is found by whichever stretch its edits left whol
 document has a seed and enough of the item's words around it, the item is aligned with them
 (Smith-Waterman), and the share of the best possible score tells how much of the item is there.
 
-The benchmark is searched for in blocks of bounded size, each against all documents. Items
-of fewer than ``MIN_ITEM_WORDS`` words would turn up by chance and are not searched for. Null
+The benchmark is searched for in blocks of bounded size, each against all documents. Parts of
+items of fewer than ``MIN_ITEM_WORDS`` words would turn up by chance, so these are found only
+where all their words stand in a row. In scripts without spaces each character is a word. Null
 and empty texts hold no item; repeated rows are judged alike; empty tables give empty results.
 Other columns do not matter.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.llm.tables import unused_name
-from cellscope.llm.textscan import HashLookup, folded_runs, mix, prefix_hash, span_hash
+from cellscope.llm.textscan import SPACE, HashLookup, TextRun, folded_runs, mix, prefix_hash, span_hash
 
 GRAM_WORDS = 4
 MIN_ITEM_WORDS = 8
@@ -38,32 +39,82 @@ class Item(NamedTuple):
     words: np.ndarray
 
 
-def _grams(word: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Where characters of three bytes start that are written without spaces: Chinese, Japanese, Thai, Lao, Burmese, Khmer."""
+    at = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))
+    lead, second = data[at], data[at + 1]
+    thai_lao = (lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    burmese_khmer = (lead == 0xE1) & np.isin(second, (0x80, 0x81, 0x82, 0x9E, 0x9F))
+    return at[(lead >= 0xE3) | thai_lao | burmese_khmer]
+
+
+def _words(run: TextRun) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of each word; ideographic punctuation is left out."""
+    start, end, row = run.words()
+    single = _unspaced(run.data)
+    if len(single):
+        after = single + 3
+        after = after[after < len(run.data)]
+        cut = np.unique(np.concatenate([start, single, after[~SPACE[run.data[after]]]]))
+        of = np.searchsorted(start, cut, "right") - 1
+        start, end, row = cut, np.minimum(np.append(cut[1:], len(run.data)), end[of]), row[of]
+        is_word = (run.data[start] != 0xE3) | (run.data[np.minimum(start + 1, len(run.data) - 1)] != 0x80)
+        start, end, row = start[is_word], end[is_word], row[is_word]
+    return run.hashes(start, end), row
+
+
+def _grams(word: np.ndarray, row: np.ndarray, size: int = GRAM_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of each n-gram that lies within one text."""
-    at = np.arange(max(0, len(word) - GRAM_WORDS + 1))
-    at = at[row[at] == row[at + GRAM_WORDS - 1]]
-    return at, span_hash(prefix_hash(word), at, at + GRAM_WORDS)
+    at = np.arange(max(0, len(word) - size + 1))
+    at = at[row[at] == row[at + size - 1]]
+    return at, span_hash(prefix_hash(word), at, at + size)
 
 
 def _items(rows: list) -> list[Item]:
     items = []
     for run in folded_runs(pa.array([r["text"] for r in rows], pa.string())):
-        start, end, row = run.words()
-        for i, words in enumerate(np.split(run.hashes(start, end), np.searchsorted(row, np.arange(1, run.rows)))):
-            if len(words) >= MIN_ITEM_WORDS:
+        hashes, row = _words(run)
+        for i, words in enumerate(np.split(hashes, np.searchsorted(row, np.arange(1, run.rows)))):
+            if len(words):
                 items.append(Item(rows[run.first + i]["item_id"], words))
     return items
 
 
 def _seeds(items: list[Item]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, item and place of every n-gram of the items, by hash."""
-    grams = [_grams(item.words, np.zeros(len(item.words), np.int64)) for item in items]
+    """Hash, item and place of every n-gram of the longer items, by hash."""
+    long = [item.words if len(item.words) >= MIN_ITEM_WORDS else item.words[:0] for item in items]
+    grams = [_grams(words, np.zeros(len(words), np.int64)) for words in long]
     places, hashes = (np.concatenate(x) for x in zip(*grams))
     owners = np.repeat(np.arange(len(items)), [len(at) for at, _ in grams])
     order = np.argsort(hashes, kind="stable")
     return hashes[order], owners[order], places[order]
 
 
+def _short_items(items: list[Item]) -> dict[int, tuple[HashLookup, np.ndarray, np.ndarray]]:
+    """By number of words: the hashes of the short items, and each item with the place of its hash, by place."""
+    by_size = {}
+    for size in range(1, MIN_ITEM_WORDS):
+        owners = np.array([i for i, item in enumerate(items) if len(item.words) == size], np.int64)
+        if len(owners):
+            hashes = np.concatenate([_grams(items[i].words, np.zeros(size, np.int64), size)[1] for i in owners])
+            lookup = HashLookup(hashes)
+            which = np.searchsorted(lookup.hashes, hashes)
+            order = np.argsort(which, kind="stable")
+            by_size[size] = lookup, owners[order], which[order]
+    return by_size
+
+
+def _whole(word: np.ndarray, row: np.ndarray, short: dict) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Text, item and score of the short items that stand in the texts word for word."""
+    for size, (lookup, owners, which) in short.items():
+        at, grams = _grams(word, row, size)
+        hit, known = lookup.find(grams)
+        pairs = np.unique(np.stack([row[at[hit]], known]), axis=1)
+        low = np.searchsorted(which, pairs[1])
+        n = np.searchsorted(which, pairs[1], "right") - low
+        yield np.repeat(pairs[0], n), owners[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())], np.ones(n.sum())
+
+
 def _word_of_item(word: np.ndarray, item: np.ndarray) -> np.ndarray:
     """One hash for a word and the item it is looked for in."""
     return mix(word + mix(item.astype(np.uint64) + np.uint64(1)))
@@ -118,10 +169,11 @@ def _leaks_of(texts: pa.Array, items: list[Item], seeds: tuple, min_score: float
     lookup = HashLookup(hashes)
     length = np.array([len(i.words) for i in items])
     known = HashLookup(_word_of_item(np.concatenate([i.words for i in items]), np.repeat(np.arange(len(items)), length)))
+    short = _short_items(items)
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for run in folded_runs(texts):
-        start, end, row = run.words()
-        word = run.hashes(start, end)
+        word, row = _words(run)
+        found += [(text + run.first, item, score) for text, item, score in _whole(word, row, short)]
         at, grams = _grams(word, row)
         hit, which = lookup.find(grams)
         if not len(hit):

@@ -185,6 +185,14 @@ def test_items_edited_throughout_are_found(spark, every):
         assert sorted(r.doc_id for r in decontaminate.leaked_items(docs, benchmark).collect()) == list(range(len(texts)))
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    items = [(1, "Who wrote Faust?"), (2, "who wrote faust"), (3, "法国的首都是哪座城市？"), (4, "Why"), (5, "水是什么"), (6, "Who wrote Hamlet?")]
+    texts = ["They ask: who wrote FAUST, and when", "Who else wrote Faust?", "问题：法国的首都是哪一座城市？巴黎。", "水 是什么", "whyever", "why", "Who wrote", "Faust? Hamlet"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = decontaminate.leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (0, 2), (2, 3), (3, 5), (5, 4)]
+
+
 def test_items_in_capitals_are_found(spark):
     item = "été à la plage où naît l'œuvre, façon ÉCOLE Привет мир Ωμέγα и ещё раз"
     docs = spark.createDataFrame([(1, "x " + item.upper().replace(" ", "!! ")), (2, "été")], "doc_id long, text string")
