@@ -11,13 +11,16 @@ from cellscope.llm import (
     decontaminate,
     html_text,
     line_dedup,
+    minhash,
     packing,
+    periodic_runs,
     pseudo_likelihood,
     quality_classifier,
     quality_rules,
     repeats,
     simhash,
     toxicity,
+    whitening,
 )
 from cellscope.sources.tables import read_table
 
@@ -75,3 +78,38 @@ def without_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document is left, and its checksum, once strings of 200 bytes found elsewhere are gone."""
     left = repeats.without_repeats(read_table(spark, base_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the leading components of all of them, scaled to unit variance; one row per component."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    found = whitening.whiten(vectors, "vec_id", whitening.fixed_point(F.col("embedding"), 64, 1_000_000))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "of")
+    return found.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "of.whitened", "of.explained", "identity_error"
+    )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document how many stretches repeat the same words over and over, the longest of them, and
+    checksums of all of them and of the text without the repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("l"), r["start"].alias("s"), r["period"].alias("p"))))
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), "")
+    return found.withColumn("_top", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("_top.s").alias("start"),
+        (-F.col("_top.l")).alias("length"),
+        F.col("_top.p").alias("period"),
+        F.expr("1000 * -_top.l div _top.p").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def minhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to, and whether it is the one to keep."""
+    found = minhash.near_duplicate_groups(read_table(spark, base_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
