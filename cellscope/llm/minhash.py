@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellscope.llm.tables import broadcast_if_small
 from cellscope.llm.textscan import TextRun, mix, prefix_hash, span_hash, text_runs
 from cellscope.operators.components import connected_components
 from cellscope.sinks.writers import written
@@ -37,6 +38,8 @@ PAIRED = 32
 #: Sets and shingles in a block of a long list.
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1 << 18
+#: Document names sent to every task; more are joined.
+MAX_BROADCAST = 2_000_000
 #: Width of the tables in which the sets of two blocks are compared.
 COLUMNS = 4096
 
@@ -88,13 +91,13 @@ def similar(a: np.ndarray, b: np.ndarray, min_percent: int, retained: int = RETA
     return 100 * shared >= min_percent * (len(a) + len(b) - shared)
 
 
-def _lists(sets: DataFrame, min_percent: int) -> DataFrame:
+def _lists(sketches: DataFrame, min_percent: int) -> DataFrame:
     """``value, node, n`` for the rarest retained values of each set that others retain too.
 
     Similar sets share at least ``min_percent / 100 - SLACK`` of the values either retains, so
     the rest and one more of each, by rising frequency, have one in common.
     """
-    retained = sets.select("node", "n", F.explode(F.slice("shingles", 1, RETAINED)).alias("value"))
+    retained = sketches.select("node", "n", F.explode("retained").alias("value"))
     shared = retained.groupBy("value").agg(F.count("*").alias("often")).where("often > 1")
     by_rarity = Window.partitionBy("node").orderBy("often", "value")
     size = F.least("n", F.lit(RETAINED))
@@ -172,24 +175,27 @@ def _block_links(lists: DataFrame, sets: DataFrame, min_percent: int) -> DataFra
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT,
                           paired: int = PAIRED) -> DataFrame:
     """``doc_id``, ``n_shingles`` (long) and ``component_id``, the least doc_id of the document's group."""
-    found = docs.select("doc_id", shingle_sets(F.col("text"), shingle_words).alias("_s"))
-    rows = written(
-        found.select("doc_id", F.monotonically_increasing_id().alias("node"), "_s.digest", "_s.shingles", F.size("_s.shingles").alias("n")),
-        "minhash_sets",
-    )
+    # A document's name here can be worked out again, so that only sketches need to be stored for all.
+    node = F.xxhash64("doc_id", "text").alias("node")
+    found = docs.select("doc_id", node, shingle_sets(F.col("text"), shingle_words).alias("_s"))
+    sketch = F.slice("_s.shingles", 1, RETAINED).alias("retained")
+    rows = written(found.select("doc_id", "node", "_s.digest", F.size("_s.shingles").alias("n"), sketch), "minhash_sketches")
     distinct = written(
         rows.where("n > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("least")), "minhash_distinct"
     )
-    sets = rows.join(distinct.select("node"), "node", "left_semi").select("node", "n", "shingles")
-    lists = _lists(sets, min_percent)
+    lists = _lists(rows.join(distinct.select("node"), "node", "left_semi"), min_percent)
     sizes = lists.groupBy("value").agg(F.count("*").alias("size")).where("size > 1")
     lists = written(lists.join(sizes, "value"), "minhash_lists")
+    listed = written(lists.select("node").distinct(), "minhash_listed")
+    texts = docs.select(node, "text").join(broadcast_if_small(listed, MAX_BROADCAST), "node", "left_semi")
+    sets = written(texts.select("node", shingle_sets(F.col("text"), shingle_words)["shingles"].alias("shingles")), "minhash_sets")
+
     links = _paired_links(lists.where(F.col("size") <= paired), sets, min_percent).union(
         _block_links(lists.where(F.col("size") > paired), sets, min_percent)
     )
-    groups = written(distinct.join(connected_components(links), "node", "left").select("digest", "least", F.coalesce("component", "node").alias("group")), "minhash_groups")
+    group = F.coalesce("component", "node").alias("group")
+    groups = written(distinct.join(connected_components(links), "node", "left").select("digest", "least", group), "minhash_groups")
     named = groups.groupBy("group").agg(F.min("least").alias("component_id"))
     known = groups.join(named, "group").select("digest", "component_id")
-    return rows.join(known, "digest", "left").select(
-        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
-    )
+    component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return rows.join(known, "digest", "left").select("doc_id", F.col("n").cast("long").alias("n_shingles"), component.alias("component_id"))
