@@ -1,15 +1,19 @@
 """Finds benchmark items that leaked into documents, edited or paraphrased copies included.
 
-Items and documents are compared as words without case and punctuation. Every n-gram of an
-item is a seed, so that a copy is found by whichever stretch its edits left whole. Where a
-document has a seed and enough of the item's words around it, the item is aligned with them
+Items and documents are compared as words without case and punctuation. The n-grams of the items
+are counted over all documents, and the rare ones are seeds, with the rarest of each stretch of an
+item among them, so that a copy is found by whichever stretch its edits left whole. Where a document
+has a seed and enough of the item's words around it, the item is aligned with them
 (Smith-Waterman), and the share of the best possible score tells how much of the item is there.
+N-grams that very many items share say little about any of them and are seeds only of items that
+have no others.
 
 The benchmark is searched for in blocks of bounded size, each against all documents. Parts of
 items of fewer than ``MIN_ITEM_WORDS`` words would turn up by chance, so these are found only
-where all their words stand in a row. In scripts without spaces each character is a word. Null
-and empty texts hold no item; repeated rows are judged alike; empty tables give empty results.
-Other columns do not matter.
+where all their words stand in a row. Documents are dropped for such an item only if its words would
+hardly stand together by chance in a corpus of this size and few documents hold it: never for a
+single word. In scripts without spaces each character is a word. Null and empty texts hold no item;
+repeated rows are judged alike; empty tables give empty results. Other columns do not matter.
 """
 
 from collections.abc import Iterator
@@ -32,13 +36,41 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 SLACK = 8
 BATCH_CELLS = 1 << 16
 BATCH_WORDS = 1 << 20
+#: An n-gram in no more documents than this is rare.
+RARE_TEXTS = 100
+#: N-grams among which an item has at least one seed, if any of them occurs.
+STRETCH = 8
+#: An n-gram of more items than this is common to them.
+SHARED_ITEMS = 100
+#: A short item is telling if chance would put its words together less often than this in the whole corpus ...
+MAX_CHANCE = 0.01
+#: ... and at most this share of all documents, or this many, hold it.
+MAX_SHARE, FEW_TEXTS = 0.001, 5
 
 
 class Item(NamedTuple):
-    item_id: object
+    """The benchmark items that consist of these words."""
+
+    ids: list
     words: np.ndarray
 
 
+class Counts(NamedTuple):
+    """How often the words and n-grams of some items occur in all documents."""
+
+    hashes: np.ndarray
+    texts: np.ndarray
+    times: np.ndarray
+    all_texts: int
+    all_words: int
+
+    def of(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, counts[at], 0)
+
+
 def _unspaced(data: np.ndarray) -> np.ndarray:
     """Where characters of three bytes start that are written without spaces: Chinese, Japanese, Thai, Lao, Burmese, Khmer."""
     at = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))
@@ -71,32 +103,96 @@ def _grams(word: np.ndarray, row: np.ndarray, size: int = GRAM_WORDS) -> tuple[n
 
 
 def _items(rows: list) -> list[Item]:
-    items = []
+    items = {}
     for run in folded_runs(pa.array([r["text"] for r in rows], pa.string())):
         hashes, row = _words(run)
         for i, words in enumerate(np.split(hashes, np.searchsorted(row, np.arange(1, run.rows)))):
             if len(words):
-                items.append(Item(rows[run.first + i]["item_id"], words))
-    return items
-
-
-def _seeds(items: list[Item]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, item and place of every n-gram of the longer items, by hash."""
-    long = [item.words if len(item.words) >= MIN_ITEM_WORDS else item.words[:0] for item in items]
-    grams = [_grams(words, np.zeros(len(words), np.int64)) for words in long]
+                items.setdefault(words.tobytes(), Item([], words)).ids.append(rows[run.first + i]["item_id"])
+    return list(items.values())
+
+
+def _one_text(words: np.ndarray, size: int = GRAM_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    return _grams(words, np.zeros(len(words), np.int64), size)
+
+
+def _count(docs: DataFrame, items: list[Item]) -> Counts:
+    """Count the n-grams of the items, the short items and their words over all documents."""
+    short = [i.words for i in items if len(i.words) < MIN_ITEM_WORDS]
+    sizes = sorted({GRAM_WORDS, 1, *map(len, short)})
+    grams = [_one_text(i.words)[1] for i in items if len(i.words) >= MIN_ITEM_WORDS]
+    wanted = np.concatenate([np.zeros(0, np.uint64), *grams, *(_one_text(w, n)[1] for w in short for n in {1, len(w)})])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookup, n_texts, n_words = HashLookup(wanted), 0, 0
+        texts, times = np.zeros((2, len(lookup.hashes)), np.int64)
+        for batch in batches:
+            n_texts += batch.num_rows
+            for run in folded_runs(batch.column(0)):
+                word, row = _words(run)
+                n_words += len(word)
+                for size in sizes:
+                    at, hashes = _grams(word, row, size)
+                    hit, which = lookup.find(hashes)
+                    np.add.at(times, which, 1)
+                    np.add.at(texts, np.unique(np.stack([which, row[at[hit]]]), axis=1)[0], 1)
+        found = np.flatnonzero(times)
+        # The totals travel as a row without a hash.
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([None, *lookup.hashes[found].view(np.int64).tolist()], pa.int64()), pa.array([n_texts, *texts[found].tolist()]), pa.array([n_words, *times[found].tolist()])],
+            names=["hash", "texts", "times"])
+
+    counted = docs.select("text").mapInArrow(count, "hash long, texts long, times long")
+    rows = counted.groupBy("hash").agg(F.sum("texts").alias("texts"), F.sum("times").alias("times")).toArrow()
+    hashes, texts, times = (rows[c].to_numpy() for c in rows.column_names)
+    total = np.isnan(hashes) if hashes.dtype.kind == "f" else np.zeros(len(hashes), bool)
+    hashes = rows["hash"].fill_null(0).to_numpy().view(np.uint64)
+    order = np.argsort(hashes[~total])
+    return Counts(hashes[~total][order], texts[~total][order], times[~total][order], int(texts[total].sum()), int(times[total].sum()))
+
+
+def _least_of(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each entry the least value of its group."""
+    _, group = np.unique(groups, return_inverse=True)
+    least = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, group, values)
+    return least[group]
+
+
+def _seeds(items: list[Item], counts: Counts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, item and place of the rare n-grams of the longer items, by hash."""
+    grams = [_one_text(item.words if len(item.words) >= MIN_ITEM_WORDS else item.words[:0]) for item in items]
     places, hashes = (np.concatenate(x) for x in zip(*grams))
     owners = np.repeat(np.arange(len(items)), [len(at) for at, _ in grams])
+    _, gram, n_items = np.unique(hashes, return_inverse=True, return_counts=True)
+    own = n_items[gram] <= np.maximum(SHARED_ITEMS, _least_of(owners, n_items[gram]))
+    texts = counts.of(hashes, counts.texts)
+    used = own & (texts > 0)
+    hashes, owners, places, texts = hashes[used], owners[used], places[used], texts[used]
+    rare = texts <= np.maximum(RARE_TEXTS, _least_of(owners << 32 | places // STRETCH, texts))
+    hashes, owners, places = hashes[rare], owners[rare], places[rare]
     order = np.argsort(hashes, kind="stable")
     return hashes[order], owners[order], places[order]
 
 
+def _telling(items: list[Item], counts: Counts) -> np.ndarray:
+    """Which items a document cannot hold by chance."""
+    telling = np.ones(len(items), bool)
+    few = max(FEW_TEXTS, MAX_SHARE * counts.all_texts)
+    for i, item in enumerate(items):
+        if (n := len(item.words)) < MIN_ITEM_WORDS:
+            share = counts.of(_one_text(item.words, 1)[1], counts.times) / max(1, counts.all_words)
+            telling[i] = share.prod() * counts.all_words <= MAX_CHANCE and counts.of(_one_text(item.words, n)[1], counts.texts)[0] <= few
+    return telling
+
+
 def _short_items(items: list[Item]) -> dict[int, tuple[HashLookup, np.ndarray, np.ndarray]]:
     """By number of words: the hashes of the short items, and each item with the place of its hash, by place."""
     by_size = {}
     for size in range(1, MIN_ITEM_WORDS):
         owners = np.array([i for i, item in enumerate(items) if len(item.words) == size], np.int64)
         if len(owners):
-            hashes = np.concatenate([_grams(items[i].words, np.zeros(size, np.int64), size)[1] for i in owners])
+            hashes = np.concatenate([_one_text(items[i].words, size)[1] for i in owners])
             lookup = HashLookup(hashes)
             which = np.searchsorted(lookup.hashes, hashes)
             order = np.argsort(which, kind="stable")
@@ -225,28 +321,26 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[Item]]:
             yield items
 
 
-def _searches(benchmark: DataFrame, min_score: float) -> Iterator[tuple[list[Item], Column]]:
-    """Each block of items with a column that lists those found in ``text``, as (item, score)."""
-    for items in _blocks(benchmark):
-        yield items, _leaks_column(items, _seeds(items), min_score)
-
-
 def leaked_items(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """``doc_id, item_id, score`` for every benchmark item (``item_id, text``) found in a document."""
     spark = docs.sparkSession
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     result = spark.createDataFrame([], f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {item_type}, score double")
-    for items, found in _searches(benchmark, min_score):
-        names = spark.createDataFrame([(k, i.item_id) for k, i in enumerate(items)], f"item int, item_id {item_type}")
+    for items in _blocks(benchmark):
+        found = _leaks_column(items, _seeds(items, _count(docs, items)), min_score)
+        names = spark.createDataFrame([(k, i) for k, item in enumerate(items) for i in item.ids], f"item int, item_id {item_type}")
         pairs = docs.select("doc_id", F.explode(found).alias("_f")).select("doc_id", "_f.item", "_f.score")
         result = result.union(pairs.join(F.broadcast(names), "item").select("doc_id", "item_id", "score"))
     return result
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` without the rows whose text holds a benchmark item; columns unchanged."""
+    """``docs`` without the rows whose text holds a benchmark item that it cannot hold by chance; columns unchanged."""
     clean = docs
-    for _, found in _searches(benchmark, min_score):
-        name = unused_name(docs, "leaks")
-        clean = clean.withColumn(name, found).where(F.size(name) == 0).drop(name)
+    for items in _blocks(benchmark):
+        counts = _count(docs, items)
+        items = [item for item, telling in zip(items, _telling(items, counts)) if telling]
+        if items:
+            name = unused_name(docs, "leaks")
+            clean = clean.withColumn(name, _leaks_column(items, _seeds(items, counts), min_score)).where(F.size(name) == 0).drop(name)
     return clean

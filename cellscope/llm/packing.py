@@ -14,6 +14,7 @@ repeated rows are packed again. An empty table gives an empty result; other colu
 import base64
 import functools
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
 
@@ -23,6 +24,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 WINDOW = 2048
 END_ID = 1
@@ -37,6 +39,10 @@ SPECIAL = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+LONG_SPACE = 50_000
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+
 def default_ranks() -> str:
     """The byte-level vocabulary of 50,257 ids in the folder named by TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -55,6 +61,18 @@ def _tokenizer(path: str) -> tuple[tiktoken.Encoding, np.ndarray, np.ndarray]:
     return encoding, ends, follows
 
 
+@functools.lru_cache(maxsize=2)
+def _plain_tokenizer(path: str) -> Tokenizer:
+    """The same vocabulary for texts whose long stretches of white space exceed what the fast tokenizer can split."""
+    return Tokenizer.from_file(path.removesuffix(".tiktoken") + ".json")
+
+
+def _encode(text: str, path: str) -> np.ndarray:
+    if len(text) > LONG_SPACE and _LONG_SPACE.search(text):
+        return np.array(_plain_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+    return _tokenizer(path)[0].encode_to_numpy(text, allowed_special="all")
+
+
 _END = np.array([END_ID], np.uint32)
 
 
@@ -166,7 +184,7 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, window: int =
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, ends, follows = _tokenizer(path)
+        _, ends, follows = _tokenizer(path)
         stream = _Stream(window, ends, follows)
         first_id = TaskContext.get().partitionId() << 40
         types = None
@@ -190,7 +208,7 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, window: int =
         for batch in batches:
             types = batch.schema.field(0).type
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                stream.add(doc_id, encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"))
+                stream.add(doc_id, _encode(text.as_py() or "", path))
                 if stream.size >= SPAN:
                     yield from table(stream.cut(last=False))
         yield from table(stream.cut(last=True))

@@ -142,10 +142,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` without the documents of each near-duplicate group but that with the smallest doc_id.
+    """``docs`` with one row of each near-duplicate group, one with the smallest doc_id.
 
+    Texts with different fingerprints under one doc_id all stay if it is the smallest of their group.
     Rows without a doc_id stay: nothing tells which of them is the first.
     """
-    named = near_duplicate_groups(docs, shingle_words)
-    later = named.where("doc_id != component_id").select(F.col("doc_id").alias(unused_name(docs, "later"))).distinct()
-    return docs.join(later, docs["doc_id"] == later[later.columns[0]], "left_anti")
+    named = written(near_duplicate_groups(docs, shingle_words), "simhash_groups")
+    doc_id, seen = unused_name(docs, "id"), unused_name(docs, "print")
+    same_id = F.col("doc_id") == F.col(doc_id)
+    later = named.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id)).distinct()
+    repeated = named.where("doc_id is not null").groupBy(F.col("doc_id").alias(doc_id)).count().where("count > 1")
+    repeated = written(repeated.select(doc_id), "simhash_repeated")
+    if repeated.isEmpty():
+        return docs.join(later, same_id, "left_anti")
+    # Of rows that share a doc_id only the fingerprint tells which come first in their group.
+    first = named.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id), F.col("fingerprint").alias(f"{seen}_of"))
+    rows = docs.join(repeated, same_id, "left_semi").withColumn(seen, fingerprint(F.col("text"), shingle_words))
+    kept = rows.join(first.distinct(), same_id & (F.col(seen) == F.col(f"{seen}_of"))).dropDuplicates(["doc_id", seen])
+    return docs.join(later.union(repeated), same_id, "left_anti").union(kept.select(*docs.columns))

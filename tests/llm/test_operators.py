@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -284,3 +285,59 @@ def test_every_word_has_its_own_probability(spark, most_common):
     docs = spark.createDataFrame(list(enumerate([*texts, a, b])), "doc_id long, text string")
     got = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.score_likelihood(docs, most_common).collect()}
     assert got[59] - got[60] == pytest.approx(np.log((counts[a] + 1) / (counts[b] + 1)))
+
+
+def test_long_white_space_is_packed(spark):
+    text = "a" + " " * 1_500_000 + "b\n\n" + "\n" * 300_000
+    rows = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in sorted(rows, key=lambda r: r.start)])
+    tokenizer = Tokenizer.from_file(packing.default_ranks().replace(".tiktoken", ".json"))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [packing.END_ID]
+
+
+def test_one_row_of_repeated_documents_stays(spark):
+    text, other = "the same words in every row of this group", "something else altogether under an id in use"
+    docs = spark.createDataFrame([(1, text, i) for i in range(3)] + [(2, text, 3), (1, other, 4), (5, other, 5)], "doc_id long, text string, n long")
+    assert sorted((r.doc_id, r.text) for r in simhash.keep_one_per_group(docs).collect()) == sorted([(1, text), (1, other)])
+
+
+def smith_waterman(item, text):
+    best, before = 0, [0] * (len(text) + 1)
+    for x in item:
+        row = [0]
+        for j, y in enumerate(text):
+            step = decontaminate.MATCH if x == y else decontaminate.MISMATCH
+            row.append(max(0, before[j] + step, before[j + 1] + decontaminate.GAP, row[j] + decontaminate.GAP))
+        best, before = max(best, *row), row
+    return best
+
+
+def test_alignment_equals_a_plain_one():
+    rng = np.random.default_rng(6)
+    pairs = [(rng.integers(2, 7, rng.integers(8, 30)).astype(np.uint64), rng.integers(2, 7, rng.integers(1, 50)).astype(np.uint64)) for _ in range(60)]
+    got = decontaminate.align([a for a, _ in pairs], [b for _, b in pairs])
+    assert got.tolist() == [smith_waterman(a.tolist(), b.tolist()) for a, b in pairs]
+
+
+def test_words_that_meet_by_chance_delete_nothing(spark):
+    rng = random.Random(14)
+    rows = [(i, f"No one knows the {rng.choice(['way', 'name', '42', 'end'])} of it. " + sentence(rng, 40)) for i in range(200)]
+    rows.append((200, sentence(rng, 20) + " Which river crosses Vienna? " + sentence(rng, 20)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "No"), (2, "The"), (3, "42"), (4, "no one knows"), (5, "Which river crosses Vienna?")], "item_id long, text string")
+    kept = {r.doc_id for r in decontaminate.drop_leaking_documents(docs, benchmark).collect()}
+    assert kept == set(range(200))
+    assert {r.item_id for r in decontaminate.leaked_items(docs, benchmark).collect()} == {1, 2, 3, 4, 5}
+
+
+def test_a_phrase_of_many_items_costs_little(spark):
+    """Each item is found by its own words, the shared phrase alone finds none."""
+    rng = random.Random(15)
+    phrase = "choose the best answer to the following question about"
+    items = [(i, f"{phrase} {' '.join(f'q{rng.randrange(10**6)}' for _ in range(12))}") for i in range(30_000)]
+    text = f"{phrase} nothing. " * 500 + items[77][1]
+    docs = spark.createDataFrame([(1, text), (2, phrase)], "doc_id long, text string")
+    start = time.monotonic()
+    found = decontaminate.leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.score) for r in found] == [(1, 77, 1.0)]
+    assert time.monotonic() - start < 60
