@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions.times import epoch_seconds
+from cellscope.sinks.writers import written
 
 SUB, TS, LOC, ID = "sub_id", "start_date_time", "location_id", "id"
 
@@ -280,24 +281,6 @@ def visit_durations(pings: DataFrame, horizon=None, target_rows: int = DEFAULT_T
     )
 
 
-def open_visits(pings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Visits without a horizon: closed_seconds sums the stays that end at a next
-    ping; open_from_sec is the last ping's time (epoch seconds) for the visit
-    that holds the subscriber's last ping, else null.  Adding
-    ``horizon - open_from_sec`` gives the visit's seconds for any horizon."""
-    seq = ping_sequence(pings, target_rows)
-    return seq.groupBy(SUB, "visit", LOC).agg(
-        F.sum(F.when(F.col("has_next"), F.col("next_sec") - F.col("sec")).otherwise(0)).alias("closed_seconds"),
-        F.max(F.when(~F.col("has_next"), F.col("sec"))).alias("open_from_sec"),
-    )
-
-
-def close_visits(visits: DataFrame, horizon_sec: Column) -> DataFrame:
-    """Visits from ``open_visits`` with seconds up to the given horizon."""
-    extra = F.when(F.col("open_from_sec").isNotNull(), horizon_sec - F.col("open_from_sec")).otherwise(0)
-    return visits.select(SUB, "visit", LOC, (F.col("closed_seconds") + extra).alias("seconds"))
-
-
 def dwell_statistics(visits: DataFrame, ordered: bool = True) -> DataFrame:
     """Total, longest and shortest visit minutes per subscriber and location,
     ordered by subscriber then location.  Seconds are summed exactly and
@@ -507,7 +490,7 @@ def visit_rule_differences(pings: DataFrame, horizon=None, target_rows: int = DE
                            id_bucket: int = DEFAULT_ID_BUCKET) -> DataFrame:
     """(subscriber, location) pairs whose longest or shortest visit differs between
     the per-subscriber and the feed-order visit rule."""
-    labelled = stays_with_feed_runs(pings, horizon, target_rows, id_bucket)
+    labelled = written(stays_with_feed_runs(pings, horizon, target_rows, id_bucket), "labelled_stays")
 
     def dwell(label):
         return dwell_statistics(labelled.groupBy(SUB, LOC, label).agg(F.sum("stay_seconds").alias("seconds")), ordered=False)
@@ -582,6 +565,8 @@ def location_revisit_intervals(pings: DataFrame, horizon=None, target_rows: int
         F.min(epoch_seconds("arrive_at")).alias("_s"),
         F.max(epoch_seconds("arrive_at") + F.col("stay_seconds")).alias("_e"),
     ).withColumn("_k", F.to_json(F.struct(F.col(SUB).alias("s"), F.col(LOC).alias("l"))))
+    # Buckets take several looks at the visits, which are worked out once.
+    visits = written(visits, "revisit_visits")
     seq = segmented_neighbours(
         adaptive_buckets(visits, "_k", "_s", target_rows), "_k", "_b", ["_s", "visit"], ["_e"]
     )

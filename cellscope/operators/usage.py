@@ -21,6 +21,8 @@ from cellscope.functions.numbers import exact_sum, long_sum, whole_long
 from cellscope.functions.times import usage_date, usage_time
 from cellscope.operators.quality import distinct_valid_records, valid_records
 from cellscope.operators.mobility import DEFAULT_TARGET_ROWS, adaptive_buckets, segmented_neighbours
+from cellscope.schemas import USAGE_COLUMNS
+from cellscope.sinks.writers import written
 
 SID = "SubscriberId"
 
@@ -339,14 +341,13 @@ def subscriber_service_sessions(usage: DataFrame, gap_seconds: int = DEFAULT_SES
         .withColumn("_s", F.unix_seconds("_start"))
         .withColumn("_e", F.unix_seconds("_end"))
     )
-    # Bucket widths come from the valid rows before deduplication: close enough,
-    # and they avoid deduplicating twice.
-    stats = valid_records(usage).select(key, F.unix_seconds(start).alias("_s")).where(F.col("_s").isNotNull())
+    # Buckets take several looks at the records, which are deduplicated and parsed once.
+    recs = written(recs, "session_records")
 
     def gap_break(cur, prev):
         return cur["_s"] - prev["_latest"] > F.lit(int(gap_seconds))
 
-    bucketed = adaptive_buckets(recs, "_k", "_s", target_rows, stats_from=stats)
+    bucketed = adaptive_buckets(recs, "_k", "_s", target_rows)
     # The latest end so far: within the bucket, and over the key's earlier buckets.
     so_far = Window.partitionBy("_k", "_b").orderBy("_s", "_e").rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -395,3 +396,20 @@ def rolling_active_subscribers(usage: DataFrame) -> DataFrame:
     return per_day.select(
         F.col("day").alias("usage_date"), "used", *[F.sum(f"w{n}").over(so_far).alias(f"active_{n}d") for n in ACTIVITY_WINDOWS]
     ).where("used").drop("used")
+
+
+def byte_weighted_sample(usage: DataFrame, n: int = 20, seed: int = 0) -> DataFrame:
+    """Up to ``n`` distinct valid records of each service, drawn without replacement with chances in
+    proportion to their readable bytes; records without any are never drawn.
+
+    Each record gets the waiting time -ln(u) / bytes, u being uniform and fixed by its content and
+    the seed; the ``n`` shortest of a service are such a draw. Spark keeps ``n`` rows of a service
+    per task before it shuffles, so a popular service is never gathered.
+    """
+    weight = whole_long("TotalBytes")
+    eligible = distinct_valid_records(usage).where(weight > 0)
+    content = F.to_json(F.struct(*USAGE_COLUMNS))
+    draw = F.xxhash64(F.lit(seed), content)
+    uniform = (F.shiftrightunsigned(draw, 11) + 0.5) / F.lit(float(1 << 53))
+    order = Window.partitionBy("ServiceName").orderBy(-F.ln(uniform) / weight, content)
+    return eligible.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= n).drop("_place")

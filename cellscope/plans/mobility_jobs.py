@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.operators import mobility, presence, traffic
+from cellscope.operators import mobility, movements, presence, traffic
 from cellscope.sources.location_table import declare_ping_table
 from cellscope.sources.tables import read_table, table_path
 
@@ -164,3 +164,15 @@ def location_co_presence(spark, base_dir):
 
 def traffic_by_location_job(spark, base_dir):
     return traffic.traffic_by_location(read_table(spark, base_dir, "usage_records"), _pings(spark, base_dir))
+
+
+def location_hour_traffic_job(spark, base_dir):
+    return traffic.traffic_by_location_hour(read_table(spark, base_dir, "usage_records"), _pings(spark, base_dir))
+
+
+def frequent_routes(spark, base_dir):
+    return movements.frequent_routes(_pings(spark, base_dir))
+
+
+def key_locations(spark, base_dir):
+    return movements.key_locations(_pings(spark, base_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellscope.functions.times import usage_date
-from cellscope.operators import handsets, quality, usage
+from cellscope.operators import activity, handsets, quality, usage
 from cellscope.schemas import USAGE_COLUMNS, USAGE_SCHEMA
 from cellscope.session import new_run_dir
 from cellscope.sinks.writers import publish_together, read_published, write_csv, written
@@ -235,6 +235,16 @@ def rolling_active_subscribers(spark, base_dir):
     return usage.rolling_active_subscribers(_usage(spark, base_dir))
 
 
+def byte_weighted_audit_sample(spark, base_dir, n: int = 20, seed: int = 0):
+    return usage.byte_weighted_sample(_usage(spark, base_dir), n, seed)
+
+
+def active_subscribers_any_range(spark, base_dir):
+    """Stores a summary of each usage day, then answers every range of days from the summaries."""
+    daily = written(activity.daily_activity(_usage(spark, base_dir)), "daily_activity")
+    return activity.active_in_ranges(written(activity.activity_blocks(daily), "activity_blocks"))
+
+
 def shared_handset_groups(spark, base_dir):
     return handsets.shared_handset_groups(_usage(spark, base_dir))
 

@@ -15,7 +15,10 @@ def read_raw_lines(spark: SparkSession, path: str, work_dir: str) -> DataFrame:
     splits then gives exact line numbers, and only one row per split is shuffled.
     """
     text = spark.read.option("lineSep", "\n").text(path)
-    name = F.col("file_name").cast("string") if "file_name" in text.columns else F.col("_metadata.file_path")
+    if "file_name" in text.columns:
+        # Declared as text, so that names like 007 and 1e3 are not read as numbers.
+        text = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(path)
+    name = F.col("file_name") if "file_name" in text.columns else F.col("_metadata.file_path")
     text.select(
         name.alias("file_name"), "value",
         F.col("_metadata.file_path").alias("_path"),

@@ -5,10 +5,8 @@ in a checkpoint folder and can be stopped and restarted at any point:
 
 * stateless splits and parses append to file sinks, which commit each
   micro-batch exactly once;
-* per-record and per-key state (repeated records, repeated lines, the running
-  subscriber summary) lives in Spark's state store, updated by
-  ``applyInPandasWithState``; results are appended as versioned rows and read
-  back through "latest version" views;
-* dwell statistics recompute the visits of the subscribers a micro-batch
-  touches with the batch operators and commit them per micro-batch.
+* deduplication and counts across micro-batches use Spark's state store;
+* results that micro-batches add to are kept in tables of ``batch_table``, which
+  merges small parts and shows readers each change whole;
+* dwell statistics recompute the hours of the subscribers a micro-batch touches.
 """

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cellscope.functions.times import epoch_seconds
 from cellscope.operators import mobility as M
-from cellscope.streaming.common import batch_committed, read_batches, write_batch
+from cellscope.streaming.batch_table import batch_committed, read_batches, start_batches, write_batch
 
 SUB, TS, LOC, ID = "sub_id", "start_date_time", "location_id", "id"
 SEGMENT_SECONDS = 3600
@@ -62,33 +62,28 @@ def process_ping_batch(spark: SparkSession, batch: DataFrame, batch_id: int, roo
     """Commit one micro-batch: its pings, its latest ping time, then the runs of
     every segment it touched.  Steps already committed are skipped, so a
     replayed batch changes nothing."""
-    if batch_committed(spark, root, "segments", batch_id):
+    if batch_committed(spark, f"{root}/segments", batch_id):
         return
     pings = batch.select(ID, SUB, TS, "cell_id", LOC).withColumn("day", F.to_date(TS))
-    done = write_batch(spark, pings, root, "pings", batch_id, partition_by=["day"])
-    # With its schema given, a batch without rows reads as empty.
-    mine = spark.read.schema(pings.schema).parquet(done)
-    kept = mine.where(F.col(SUB).isNotNull() & F.col(TS).isNotNull())
-    write_batch(spark, kept.agg(F.max(TS).alias("latest")), root, "latest", batch_id)
+    write_batch(pings, f"{root}/pings", batch_id, partition_by=["day"])
+    history = read_batches(spark, f"{root}/pings")
+    kept = history.where((F.col("batch_id") == batch_id) & F.col(SUB).isNotNull() & F.col(TS).isNotNull())
+    write_batch(kept.agg(F.max(TS).alias("latest")), f"{root}/latest", batch_id)
     touched = kept.select(
         SUB, "day", _segment(epoch_seconds(TS), segment_seconds).alias("seg")
     ).distinct()
-    history = read_batches(spark, root, "pings")
     history = history.withColumn("seg", _segment(epoch_seconds(TS), segment_seconds))
     # The day is a partition column, so only the folders of the days touched are read.
     days = [r.day for r in touched.select("day").distinct().collect()]
     scope = history.where(F.col("day").isin(days)).join(touched, [SUB, "day", "seg"], "left_semi")
-    write_batch(spark, segment_runs(scope, segment_seconds), root, "segments", batch_id)
+    write_batch(segment_runs(scope, segment_seconds), f"{root}/segments", batch_id)
 
 
 def start_dwell_stream(ping_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,
                        processing_time: str = "1 minute", segment_seconds: int = SEGMENT_SECONDS):
     spark = ping_stream.sparkSession
-    writer = ping_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: process_ping_batch(spark, df, batch_id, root, segment_seconds)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_batches(ping_stream, lambda df, batch_id: process_ping_batch(spark, df, batch_id, root, segment_seconds),
+                         checkpoint, available_now, processing_time=processing_time)
 
 
 def compose_visits(runs: DataFrame, horizon_sec: Column) -> DataFrame:
@@ -132,7 +127,7 @@ def compose_visits(runs: DataFrame, horizon_sec: Column) -> DataFrame:
 
 def current_runs(spark: SparkSession, root: str) -> DataFrame | None:
     """The runs of every segment as last recomputed."""
-    runs = read_batches(spark, root, "segments")
+    runs = read_batches(spark, f"{root}/segments")
     if runs is None:
         return None
     newest = runs.groupBy(SUB, "seg").agg(F.max("batch_id").alias("batch_id"))
@@ -143,7 +138,7 @@ def dwell_table(spark: SparkSession, root: str) -> DataFrame:
     """Dwell statistics per subscriber and location, ordered by subscriber then
     location; last stays end at the latest kept ping of all micro-batches."""
     runs = current_runs(spark, root)
-    latest = read_batches(spark, root, "latest")
+    latest = read_batches(spark, f"{root}/latest")
     if runs is None or latest is None:
         return spark.createDataFrame([], "sub_id string, location_id string, total_duration double, "
                                          "max_consecutive_duration double, min_consecutive_duration double")

@@ -10,7 +10,8 @@ TABLES = ["usage_records", "feed_lines", "audit_lines", "location_pings", "ping_
 
 def norm_value(v):
     if isinstance(v, float):
-        return round(v, 6)
+        # Sums of doubles depend on their order beyond twelve digits.
+        return float(f"{round(v, 6):.12g}")
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, dt.datetime):

@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import io
+import os
 import tarfile
 
 import pytest
@@ -206,3 +207,17 @@ def test_every_archive_line_is_a_record_a_reject_or_skipped(spark, scratch):
     assert sorted((r.archive_name, r.member_name, r.line_no) for r in archive_records(lines).collect()) == [
         ("a+b 1.tgz", "day/part.csv", 2), ("a+b 1.tgz", "day/part.csv", 5)]
     assert sorted((r.line_no, r.value) for r in archive_rejects(lines).collect()) == [(3, "short,line"), (6, "not \\xff text")]
+
+
+def test_file_names_are_kept_exactly(spark, scratch):
+    from cellscope.sources.raw_lines import read_raw_lines
+
+    names = ["007", "1e3", "2026-03-01", "x=1%41"]
+    spark.createDataFrame([(n, "a") for n in names], "file_name string, value string").write.partitionBy("file_name").text(f"{scratch}/lines")
+    assert sorted(r.file_name for r in read_raw_lines(spark, f"{scratch}/lines", f"{scratch}/work").collect()) == sorted(names)
+    archives = ["e%41.tgz", "a b+c.tgz", "é#?.tgz"]
+    os.mkdir(f"{scratch}/archives")
+    for name in archives:
+        with open(f"{scratch}/archives/{name}", "wb") as f:
+            f.write(b"made up")
+    assert sorted(r.archive_name for r in read_archive_files(spark, f"{scratch}/archives").collect()) == sorted(archives)
