@@ -2,7 +2,9 @@
 
 Markup is stripped so that every block element gives one line. Lines of elements that are
 boilerplate by their name, role or class (menus, headers, footers, sidebars, adverts, forms,
-notices, reader comments) are left out. The text lengths of the rest, links not counted, are
+notices, reader comments) are left out. Where only a part of a class name says so, as in
+``has-sidebar``, or the element is a form, an aside or a header, it may as well be a wrapper of the
+whole page, and is taken for one if it holds more than half of the text. The text lengths of the rest, links not counted, are
 summed over sliding windows of ``WINDOW`` lines: the article lies between the first point where these
 sums surge and the last where they dive, and all of its lines are kept, with the short ones beside
 them in the same container. If one element marked as article holds most of that text, the rest is left out.
@@ -42,8 +44,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-BOILERPLATE = frozenset("nav header footer aside form menu dialog select button head".split())
-#: Words in a class, id or role that mark boilerplate.
+BOILERPLATE = frozenset("nav footer menu dialog select button head".split())
+#: These may also wrap the article.
+DOUBTFUL = frozenset("header aside form".split())
+#: Classes, ids and roles of boilerplate; as a part of a longer name they are a hint.
 MARKS = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pagination
@@ -62,6 +66,7 @@ class Line(NamedTuple):
     container: int  # the innermost one that is open, 0 for the page
     articles: tuple[int, ...]  # the containers around it that are marked as articles
     doubtful: bool  # lies in an article within boilerplate
+    hinted: tuple[int, ...]  # the containers around it that may be boilerplate
 
     @property
     def plain(self) -> int:
@@ -74,21 +79,29 @@ class Container(NamedTuple):
     articles: tuple[int, ...]  # the containers marked as articles around it, itself included
     doubtful: bool
     around: tuple[str, int] | None  # the boilerplate element it was found in, and how many of that name are open
+    hinted: tuple[int, ...]  # the containers around it that may be boilerplate, itself included
 
 
-def _is_boilerplate(name: str, attributes: str) -> bool:
+SURE, HINTED = 2, 1
+
+
+def _boilerplate(name: str, attributes: str) -> int:
+    """Whether an element is boilerplate for ``SURE``, may be by a hint (``HINTED``), or is not (0)."""
     if name in BOILERPLATE:
-        return True
+        return SURE
+    found = HINTED if name in DOUBTFUL else 0
     for key, value in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or (key == "aria-hidden" and value == "true"):
-            return True
+            return SURE
         if key == "style":
             if re.search(r"display\s*:\s*none", value):
-                return True
-        elif not MARKS.isdisjoint(_WORD.findall(value)):
-            return name not in ("body", "html")
-    return False
+                return SURE
+        elif name not in ("body", "html") and not MARKS.isdisjoint(_WORD.findall(value)):
+            if any(part in MARKS or part.startswith("comment") for part in value.split()):
+                return SURE
+            found = HINTED
+    return found
 
 
 def page_lines(page: str) -> list[Line]:
@@ -96,7 +109,7 @@ def page_lines(page: str) -> list[Line]:
     lines: list[Line] = []
     parts: list[str] = []
     linked = links = depth = at = n_containers = 0
-    containers = [Container("", 0, (), False, None)]
+    containers = [Container("", 0, (), False, None, ())]
     open_names: Counter[str] = Counter()
     skipped = ""  # name of the boilerplate element that is open, and how many of that name
 
@@ -105,7 +118,8 @@ def page_lines(page: str) -> list[Line]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                lines.append(Line(text, linked, containers[-1].number, containers[-1].articles, containers[-1].doubtful))
+                inner = containers[-1]
+                lines.append(Line(text, linked, inner.number, inner.articles, inner.doubtful, inner.hinted))
             parts.clear()
         linked = 0
 
@@ -143,16 +157,18 @@ def page_lines(page: str) -> list[Line]:
             links = 0 if closing else 1
         if name in VOID:
             continue
-        if not closing and _is_boilerplate(name, tag[3]):
+        kind = 0 if closing else _boilerplate(name, tag[3])
+        if kind == SURE or (kind and (name in INLINE or name in SELF_CLOSING)):
             end_line()
             skipped, depth = name, 1
-        elif name in CONTAINERS and not closing:
+        elif not closing and (kind or name in CONTAINERS or open_names[name]):
             n_containers += 1
             outer = containers[-1]
             articles = outer.articles
             if (name in ARTICLE or 'role="main"' in tag[3]) and len(articles) < MAX_NESTED:
                 articles += (n_containers,)
-            containers.append(Container(name, n_containers, articles, outer.doubtful or around is not None, around))
+            hinted = outer.hinted + (n_containers,) * (kind == HINTED and len(outer.hinted) < MAX_NESTED)
+            containers.append(Container(name, n_containers, articles, outer.doubtful or around is not None, around, hinted))
             open_names[name] += 1
         elif open_names[name]:
             while True:
@@ -176,9 +192,18 @@ def _typical(sums: list[int]) -> int:
     return 0
 
 
+def _without_hinted(lines: list[Line]) -> list[Line]:
+    """The lines outside containers that may be boilerplate and do not hold most of the text."""
+    held = Counter()
+    for line in lines:
+        held.update(dict.fromkeys(line.hinted, line.plain))
+    half = sum(line.plain for line in lines) / 2
+    return [line for line in lines if all(held[c] > half for c in line.hinted)]
+
+
 def main_text(page: str | None) -> str:
     """The lines between surge and dive, joined by spaces."""
-    lines = page_lines(page or "")
+    lines = _without_hinted(page_lines(page or ""))
     # Cards in a sidebar hold less text than the page; an article in a wrapper that looks like one holds more.
     if 2 * sum(line.plain for line in lines if line.doubtful) <= sum(line.plain for line in lines):
         lines = [line for line in lines if not line.doubtful]

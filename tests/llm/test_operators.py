@@ -234,6 +234,17 @@ def test_page_text_without_article_marks():
     assert main_text(f"<form>{around}<article><p>{body[0]}</article></form><p>Imprint") == body[0]
 
 
+@pytest.mark.parametrize("wrapper", ["div class=has-sidebar", 'div class="post has-comments"', "div id=search-result-page", "section class=theme-header-fixed", "form method=post", "aside", "ul class=x-menu"])
+def test_wrappers_that_look_like_boilerplate(wrapper):
+    rng = random.Random(8)
+    body = [sentence(rng, 40) for _ in range(6)]
+    name = wrapper.split()[0]
+    inner = "".join(f"<p>{x}</p>" for x in body)
+    comments = "<div class=comment-list>" + "".join(f"<p>{sentence(rng, 60)}</p>" for _ in range(9)) + "</div>"
+    side = f"<{name} class='left-sidebar'><p>{sentence(rng, 30)}</p></{name}>"
+    assert main_text(f"<body><div>Shop</div><{wrapper}>{side}<div>{inner}</div>{comments}</{name}><div>Imprint</div></body>") == " ".join(body)
+
+
 def test_many_open_containers():
     assert main_text("<div>" * 20_000 + "text" + "</section></div>" * 20_000) == "text"
 
