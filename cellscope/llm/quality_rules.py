@@ -3,8 +3,9 @@
 Every document is measured over its whole text. Mergeable quantile sketches of the
 measures, one set per language and source, give each group its own limits: a document
 fails when a measure lies further outside the group's middle half than ``WIDTH`` times
-that half's width plus a margin. Groups too small to judge by themselves use the merged
-sketches of their language.
+that half's width plus a margin. The margin comes from the tail of the merged sketches of the
+language: it reaches to the first wide gap among the tail quantiles, where ordinary texts end and
+others begin. Groups too small to judge by themselves use the middle half of their language.
 
 Null or empty texts have no words and fail. Null languages and sources form groups of
 their own. Repeated rows are judged alike. An empty table gives an empty result.
@@ -35,13 +36,18 @@ MEASURES = {
     "n_capitals": "long",
 }
 
-#: Rate judged: (its definition over the measures, margin added to the group's range, whether low values fail too).
+#: Share of the texts of a language among which the gap between ordinary and other texts is looked for.
+TAIL, TAIL_STEPS = 0.2, 40
+#: A gap is wide if it has at least this share of the widest one's width.
+WIDE = 0.25
+
+#: Rate judged: its definition over the measures, and whether low values fail too.
 RATES = {
-    "symbol_rate": ("n_symbols / word_chars", 0.03, False),
-    "dup_line_rate": ("n_dup_lines / n_lines", 0.30, False),
-    "repeat_word_rate": ("n_repeat_words / n_words", 0.20, False),
-    "capital_rate": ("n_capitals / word_chars", 0.20, False),
-    "word_length": ("word_chars / n_words", 1.50, True),
+    "symbol_rate": ("n_symbols / word_chars", False),
+    "dup_line_rate": ("n_dup_lines / n_lines", False),
+    "repeat_word_rate": ("n_repeat_words / n_words", False),
+    "capital_rate": ("n_capitals / word_chars", False),
+    "word_length": ("word_chars / n_words", True),
 }
 
 _SYMBOL = np.zeros(256, bool)
@@ -111,6 +117,15 @@ def _rate(m: Column, name: str) -> Column:
     return F.try_divide(m[top].cast("double"), m[bottom].cast("double"))
 
 
+def _gap(sketch: Column, upper: bool) -> Column:
+    """The middle of the first wide gap between neighbouring quantiles of one tail, seen from the centre."""
+    outward = [TAIL * (1 - k / TAIL_STEPS) for k in range(TAIL_STEPS + 1)]
+    tail = F.kll_sketch_get_quantile_double(sketch, F.array(*(F.lit(1 - r if upper else r) for r in outward)))
+    gap = lambda i: F.struct(F.abs(tail[i] - tail[i - 1]).alias("width"), ((tail[i] + tail[i - 1]) / 2).alias("middle"))
+    gaps = F.transform(F.sequence(F.lit(1), F.lit(TAIL_STEPS)), gap)
+    return F.get(F.filter(gaps, lambda g: g["width"] >= WIDE * F.array_max(gaps)["width"]), F.lit(0))["middle"]
+
+
 def group_limits(measured: DataFrame, m: str) -> DataFrame:
     """Limits per language and source: ``lang, source, <rate>_low, <rate>_high`` from quantile sketches.
 
@@ -122,24 +137,29 @@ def group_limits(measured: DataFrame, m: str) -> DataFrame:
         .agg(F.count("*").alias("docs"), *(F.kll_sketch_agg_double(_rate(F.col(m), r)).alias(r) for r in RATES)),
         "quality_sketches",
     )
-    by_lang = sketches.groupBy(F.col("lang").alias("of_lang")).agg(
-        *(F.kll_merge_agg_double(r).alias(f"lang_{r}") for r in RATES)
-    )
+    merged = sketches.groupBy(F.col("lang").alias("of_lang")).agg(*(F.kll_merge_agg_double(r).alias(f"lang_{r}") for r in RATES))
+    gaps = [_gap(F.col(f"lang_{r}"), upper).alias(f"{r}_{side}") for r in RATES for side, upper in (("below", False), ("above", True))]
+    by_lang = written(merged.select("*", *gaps), "quality_tails")
     both = sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
     limits = []
-    for r, (_, margin, two_sided) in RATES.items():
+    for r, (_, two_sided) in RATES.items():
         sketch = F.when(F.col("docs") >= MIN_GROUP, F.col(r)).otherwise(F.col(f"lang_{r}"))
         q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = WIDTH * (q3 - q1) + margin
-        limits += [(q1 - reach if two_sided else F.lit(float("-inf"))).alias(f"{r}_low"), (q3 + reach).alias(f"{r}_high")]
+        lang_q1, lang_q3 = (F.kll_sketch_get_quantile_double(f"lang_{r}", F.lit(q)) for q in (0.25, 0.75))
+        reach = WIDTH * (q3 - q1)
+        low = q1 - reach - F.greatest(lang_q1 - F.col(f"{r}_below"), F.lit(0.0))
+        high = q3 + reach + F.greatest(F.col(f"{r}_above") - lang_q3, F.lit(0.0))
+        limits += [(low if two_sided else F.lit(float("-inf"))).alias(f"{r}_low"), high.alias(f"{r}_high")]
     return written(both.select("lang", "source", *limits), "quality_limits")
 
 
-def judge(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with one more struct column, whose name is returned too: the measures,
-    ``base_failed``, ``failed_rates`` (names of the rates outside the group's limits) and ``kept``."""
+def judge(docs: DataFrame, keep_text: bool = True) -> tuple[DataFrame, str]:
+    """``docs``, with or without ``text``, and one more struct column, whose name is returned too: the
+    measures, ``base_failed``, ``failed_rates`` (names of the rates outside the group's limits) and ``kept``."""
     m, lang, source = (unused_name(docs, stem) for stem in ("measures", "lang", "source"))
-    measured = docs.withColumn(m, measures(F.col("text")))
+    docs = docs.withColumn(m, measures(F.col("text")))
+    # Every text is measured once: the limits and the verdicts read what is written here.
+    measured = written(docs if keep_text else docs.drop("text"), "quality_measures")
     limits = group_limits(measured.select("lang", "source", m), m).withColumnsRenamed({"lang": lang, "source": source})
     names = {c: unused_name(docs, c) for c in limits.columns if c not in (lang, source)}
     limits = limits.withColumnsRenamed(names)
@@ -161,12 +181,12 @@ def judge(docs: DataFrame) -> tuple[DataFrame, str]:
         outside.alias("failed_rates"),
         (~base_failed(row) & (F.size(outside) == 0)).alias("kept"),
     )
-    return joined.withColumn(m, verdict).select(*docs.columns, m), m
+    return joined.withColumn(m, verdict).select(*measured.columns), m
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Measures and verdict of every document (``doc_id, text, lang, source``)."""
-    judged, v = judge(docs.select("doc_id", "text", "lang", "source"))
+    judged, v = judge(docs.select("doc_id", "text", "lang", "source"), keep_text=False)
     return judged.select(
         "doc_id",
         *(f"{v}.{k}" for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")),

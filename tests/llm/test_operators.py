@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellscope.llm import decontaminate, line_dedup, packing, pseudo_likelihood, quality_classifier, quality_rules, repeats, simhash, toxicity
@@ -77,6 +78,8 @@ def test_cuts_cost_no_more_than_any_other(spark):
 
 def test_quality_measures(docs, no_docs, texts):
     for r in quality_rules.quality_verdicts(docs).collect():
+        lines = [x for x in (texts[r.doc_id] or "").split("\n") if WORD.search(x)]
+        assert (r.n_symbols, r.n_dup_lines) == (sum(map((texts[r.doc_id] or "").count, "#*$%&|<>")), len(lines) - len(set(lines)))
         words = WORD.findall(texts[r.doc_id] or "")
         windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
         often = Counter(windows)
@@ -88,6 +91,23 @@ def test_quality_measures(docs, no_docs, texts):
     assert quality_rules.quality_verdicts(no_docs).count() == 0
 
 
+def test_limits_follow_the_texts_of_a_group(spark):
+    """Code uses symbols that are junk in prose; both kinds have their own noise, made up for the test."""
+    rng = random.Random(17)
+    rows = []
+    for i in range(1200):
+        kind, noisy = ("prose", "code")[i % 2], i % 25 < 2
+        share, marks = (rng.uniform(0.3, 0.5), "#$" * (4 if noisy else 1)) if kind == "code" else (0.3 * noisy, "#$")
+        words = [w + marks * (rng.random() < share) for w in sentence(rng, 60).split()]
+        rows.append((i, " ".join(words), kind, "s", noisy))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, noisy boolean")
+    kept = {r.doc_id for r in quality_rules.keep_good_documents(docs).collect()}
+    assert sum((i in kept) != noisy for i, *_, noisy in rows) > 1180
+    measured = docs.withColumn("m", quality_rules.measures(F.col("text")))
+    limits = {r.lang: r.symbol_rate_high for r in quality_rules.group_limits(measured, "m").collect()}
+    assert limits["code"] > limits["prose"] + 0.05
+
+
 def test_line_dedup(docs, no_docs, texts):
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     seen, near = set(), []
