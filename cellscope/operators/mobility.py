@@ -21,7 +21,8 @@ small per-bucket summary table (one row per subscriber and bucket), the
 segmented-scan pattern.  Buckets adapt to the data: subscribers with more
 than ``target_rows`` pings (or more than 1/``max_heavy`` of all pings) are cut
 into time buckets of about ``target_rows`` pings each, by their row counts; every
-other subscriber is one bucket.  Feed-order ranks use id buckets and running offsets
+other subscriber is one bucket.  One job counts the pings first: where nobody has so
+many, plain windows by subscriber do, with one scan and one shuffle.  Feed-order ranks use id buckets and running offsets
 in the same way, so no step runs a window over all rows in one partition.
 """
 
@@ -97,7 +98,8 @@ def segmented_neighbours(
     bucket of the ordering time, for instance).  Rows are windowed within
     (key, bucket); the first and last row of every bucket go to a summary table
     with one row per (key, bucket), which is windowed per key to find each
-    bucket's neighbouring rows and joined back.
+    bucket's neighbouring rows and joined back.  Without a column ``bucket`` every
+    key is small enough for a window of its own.
 
     Adds, for every column c in ``carry``: ``prev_c`` and ``next_c``; and
     ``has_prev``/``has_next``.  With ``run_col``, also ``run``: the number of
@@ -109,7 +111,8 @@ def segmented_neighbours(
     if run_col is not None and breaks is None:
         def breaks(cur, prev):
             return ~cur[run_col].eqNullSafe(prev[run_col])
-    w = Window.partitionBy(key, bucket).orderBy(*order)
+    cut = bucket in df.columns
+    w = Window.partitionBy(key, *([bucket] if cut else [])).orderBy(*order)
     d = df.select(
         "*",
         F.row_number().over(w).alias("_pos"),
@@ -126,6 +129,11 @@ def segmented_neighbours(
             F.when((F.col("_pos") > 1) & breaks(here, before), 1).otherwise(0),
         ).withColumn("_cum", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
+    if not cut:
+        out = [F.col(f"_lp_{c}").alias(f"prev_{c}") for c in carry] + [F.col(f"_ln_{c}").alias(f"next_{c}") for c in carry]
+        out += [(F.col("_pos") > 1).alias("has_prev"), (~F.col("_is_last")).alias("has_next")]
+        return d.select(*df.columns, *out, *([F.col("_cum").cast("long").alias("run")] if numbered else []))
+
     order_key = F.struct(*[F.col(c) for c in order])
     values = F.struct(*[F.col(c).alias(c) for c in carry])
     seg_aggs = [F.min_by(values, order_key).alias("_first"), F.max_by(values, order_key).alias("_lastv")]
@@ -179,7 +187,7 @@ def _count_up_to(starts: Column, value: Column, longest: int) -> Column:
 
 def adaptive_buckets(df: DataFrame, key: str, sec: str, target_rows: int = DEFAULT_TARGET_ROWS,
                      max_heavy: int = DEFAULT_MAX_HEAVY, stats_from: DataFrame | None = None) -> DataFrame:
-    """Adds ``_b``, a time bucket of ``sec`` within ``key``: 0 for ordinary keys.
+    """Adds ``_b``, a time bucket of ``sec`` within ``key``, if any key is heavy: 0 for ordinary keys.
     Heavy keys (more than size = max(target_rows, rows / max_heavy) rows) are cut by
     their rows, not by their time span: rows are counted per minute, and a bucket
     ends with the minute that fills it.  A bucket so holds at most ``size`` rows and one minute,
@@ -193,16 +201,18 @@ def adaptive_buckets(df: DataFrame, key: str, sec: str, target_rows: int = DEFAU
     """
     source = df if stats_from is None else stats_from
     per_key = source.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = per_key.agg(F.sum("_n")).scalar()
-    size = F.greatest(F.lit(int(target_rows)), F.ceil(total / F.lit(int(max_heavy))))
-    heavy = per_key.where(F.col("_n") > size).select(key, size.alias("_size"))
+    total, most = per_key.agg(F.sum("_n"), F.max("_n")).first()
+    size = max(int(target_rows), -(-(total or 0) // int(max_heavy)))
+    if (most or 0) <= size:
+        return df
+    heavy = per_key.where(F.col("_n") > size).select(key)
     minutes = (
         source.join(F.broadcast(heavy), key)
-        .groupBy(key, "_size", (F.floor(F.col(sec) / SLICE_SECONDS) * SLICE_SECONDS).alias("_start"))
+        .groupBy(key, (F.floor(F.col(sec) / SLICE_SECONDS) * SLICE_SECONDS).alias("_start"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     earlier = Window.partitionBy(key).orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    filled = F.floor(F.coalesce(F.sum("_n").over(earlier), F.lit(0)) / F.col("_size"))
+    filled = F.floor(F.coalesce(F.sum("_n").over(earlier), F.lit(0)) / size)
     starts = (
         minutes.select(key, "_start", filled.alias("_filled"))
         .groupBy(key, "_filled").agg(F.min("_start").alias("_start"))
@@ -216,6 +226,11 @@ def adaptive_buckets(df: DataFrame, key: str, sec: str, target_rows: int = DEFAU
     )
 
 
+def bucket_key(df: DataFrame, key: str) -> list:
+    """What a window over part of a key's rows is partitioned by, after ``adaptive_buckets``."""
+    return [key, "_b"] if "_b" in df.columns else [key]
+
+
 def ping_sequence(pings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Kept pings with their neighbours in subscriber order.
 
@@ -231,7 +246,8 @@ def ping_sequence(pings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> D
         .where(F.col(SUB).isNotNull() & F.col(TS).isNotNull())
         .withColumn("sec", epoch_seconds(TS))
     )
-    base = adaptive_buckets(base, SUB, "sec", target_rows).repartition(SUB, "_b").distinct()
+    base = adaptive_buckets(base, SUB, "sec", target_rows)
+    base = base.repartition(*bucket_key(base, SUB)).distinct()
     seq = segmented_neighbours(base, SUB, "_b", [TS, ID], [TS, "sec", LOC], run_col=LOC)
     return seq.select(
         ID, SUB, TS, LOC, "sec",
@@ -300,9 +316,10 @@ def dwell_statistics(visits: DataFrame, ordered: bool = True) -> DataFrame:
 
 def stays_with_feed_runs(pings: DataFrame, horizon=None, target_rows: int = DEFAULT_TARGET_ROWS,
                          id_bucket: int = DEFAULT_ID_BUCKET) -> DataFrame:
-    """Every stay with both labels: its visit, and its feed-order run ``group_id``."""
-    st = stays(pings, horizon, target_rows).select(ID, SUB, LOC, "visit", "stay_seconds")
-    return st.join(feed_order_runs(pings, id_bucket).select(ID, "group_id"), ID)
+    """Every stay with both labels: its visit, and its feed-order run ``group_id``.  Stays are
+    worked out once; runs are counted over the same table."""
+    st = written(stays(pings, horizon, target_rows).select(ID, SUB, LOC, "visit", "stay_seconds"), "stays")
+    return with_feed_runs(st, id_bucket)
 
 
 def location_dwell(pings: DataFrame, horizon=None, visits: str = "subscriber",
@@ -339,31 +356,35 @@ def _rows_before(counts: DataFrame, within: list) -> DataFrame:
     )
 
 
-def feed_order_runs(pings: DataFrame, id_bucket: int = DEFAULT_ID_BUCKET) -> DataFrame:
-    """group_id = (rank by id among all kept pings) - (rank by id among kept pings
-    at the same location).  Identifies a run only together with location_id.
+def with_feed_runs(kept: DataFrame, id_bucket: int = DEFAULT_ID_BUCKET) -> DataFrame:
+    """``kept`` (one row per ping) with group_id = (rank by id among all its pings) - (rank by id
+    among those at the same location).  Identifies a run only together with location_id.
 
     Ranks are computed within id buckets of at most ``id_bucket`` ids and offset
     by running counts of earlier buckets, so no window spans the whole table.
     """
-    kept = kept_pings(pings).select(
+    placed = kept.select(
         "*", F.expr(f"{ID} div {int(id_bucket)}").alias("_ib"),
         # The location as a key that is never null.
         F.coalesce(F.concat(F.lit("="), LOC), F.lit("")).alias("_at"),
     )
-    ranked = kept.select(
-        ID, SUB, LOC, "_ib", "_at",
+    ranked = placed.select(
+        "*",
         F.row_number().over(Window.partitionBy("_ib").orderBy(ID)).alias("_r_all"),
         F.row_number().over(Window.partitionBy("_ib", "_at").orderBy(ID)).alias("_r_at"),
     )
-    per_place = kept.groupBy("_at", "_ib").agg(F.count(F.lit(1)).alias("n"))
+    per_place = written(placed.groupBy("_at", "_ib").agg(F.count(F.lit(1)).alias("n")), "feed_counts")
     before = _rows_before(per_place.groupBy("_ib").agg(F.sum("n").alias("n")), [])
     before_at = _rows_before(per_place, ["_at"]).withColumnRenamed("_before", "_before_at")
     rank = F.col("_before") + F.col("_r_all")
     rank_at = F.col("_before_at") + F.col("_r_at")
-    return ranked.join(before, "_ib").join(before_at, ["_at", "_ib"]).select(
-        ID, SUB, LOC, (rank - rank_at).cast("long").alias("group_id")
-    )
+    offsets = before_at.join(before, "_ib")
+    return ranked.join(offsets, ["_at", "_ib"]).select(*kept.columns, (rank - rank_at).cast("long").alias("group_id"))
+
+
+def feed_order_runs(pings: DataFrame, id_bucket: int = DEFAULT_ID_BUCKET) -> DataFrame:
+    """Kept pings with the run each belongs to in feed order; see ``with_feed_runs``."""
+    return with_feed_runs(kept_pings(pings).select(ID, SUB, LOC), id_bucket)
 
 
 # ------------------------------------------------------------------------- gaps
@@ -548,7 +569,8 @@ def cell_handover_counts(pings: DataFrame, target_rows: int = DEFAULT_TARGET_ROW
         .where(F.col(SUB).isNotNull() & F.col(TS).isNotNull())
         .withColumn("sec", epoch_seconds(TS))
     )
-    base = adaptive_buckets(base, SUB, "sec", target_rows).repartition(SUB, "_b").distinct()
+    base = adaptive_buckets(base, SUB, "sec", target_rows)
+    base = base.repartition(*bucket_key(base, SUB)).distinct()
     seq = segmented_neighbours(base, SUB, "_b", [TS, ID], ["cell_id"])
     moves = seq.where(F.col("has_prev") & ~F.col("cell_id").eqNullSafe(F.col("prev_cell_id")))
     return moves.groupBy(F.col("prev_cell_id").alias("from_cell"), F.col("cell_id").alias("to_cell")).agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellscope.functions.numbers import long_sum, whole_long
 from cellscope.functions.times import epoch_seconds, usage_wall_time
-from cellscope.operators.mobility import DEFAULT_TARGET_ROWS, ID, LOC, SUB, TS, adaptive_buckets, kept_pings
+from cellscope.operators.mobility import DEFAULT_TARGET_ROWS, ID, LOC, SUB, TS, adaptive_buckets, bucket_key, kept_pings
 from cellscope.operators.quality import distinct_valid_records, valid_records
 
 SID = "SubscriberId"
@@ -18,8 +18,8 @@ def traffic_by_location(usage: DataFrame, pings: DataFrame, target_rows: int = D
     record's start (of equal times, the highest id).  Records without a readable start or
     an earlier ping, or whose ping has no location, share the null location.
 
-    Pings and records of a subscriber form one sequence in time.  It is cut into buckets of
-    about ``target_rows`` rows; the last ping of a bucket is handed on to the later ones.
+    Pings and records of a subscriber form one sequence in time.  A very long one is cut into buckets
+    of about ``target_rows`` rows; the last ping of a bucket is handed on to the later ones.
     """
     bytes_ = whole_long("TotalBytes").alias("bytes")
     start = usage_wall_time("StartTime")
@@ -32,15 +32,16 @@ def traffic_by_location(usage: DataFrame, pings: DataFrame, target_rows: int = D
         pings.select(SUB, TS).where(F.col(SUB).isNotNull() & F.col(TS).isNotNull())).select(SUB, sec)
     both = adaptive_buckets(seen.unionByName(timed).select("*", sec), SUB, "sec", target_rows, stats_from=sizes)
 
-    in_order = Window.partitionBy(SUB, "_b").orderBy(TS, "is_record", "ping.id").rowsBetween(Window.unboundedPreceding, 0)
-    buckets = Window.partitionBy(SUB).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = both.groupBy(SUB, "_b").agg(F.max("ping").alias("_last")).select(
-        SUB, "_b", F.last("_last", ignorenulls=True).over(buckets).alias("_earlier"))
-    placed = (
-        both.withColumn("_here", F.last("ping", ignorenulls=True).over(in_order)).where("is_record")
-        .join(handed_on, [SUB, "_b"])
-        .select(SUB, "bytes", F.coalesce("_here", "_earlier")["location"].alias(LOC))
-    )
+    bucket = bucket_key(both, SUB)
+    in_order = Window.partitionBy(*bucket).orderBy(TS, "is_record", "ping.id").rowsBetween(Window.unboundedPreceding, 0)
+    here = both.withColumn("_here", F.last("ping", ignorenulls=True).over(in_order)).where("is_record")
+    latest = F.col("_here")
+    if len(bucket) > 1:
+        buckets = Window.partitionBy(SUB).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        handed_on = both.groupBy(*bucket).agg(F.max("ping").alias("_last")).select(
+            *bucket, F.last("_last", ignorenulls=True).over(buckets).alias("_earlier"))
+        here, latest = here.join(handed_on, bucket), F.coalesce("_here", "_earlier")
+    placed = here.select(SUB, "bytes", latest["location"].alias(LOC))
     untimed = records.where(F.col(TS).isNull()).select(SUB, "bytes", F.lit(None).cast("string").alias(LOC))
     return placed.unionByName(untimed).groupBy(LOC).agg(
         F.count("*").alias("records"), F.count_distinct(SUB).alias("subscribers"), long_sum("bytes").alias("total_bytes")

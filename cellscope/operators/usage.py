@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cellscope.functions.numbers import exact_sum, long_sum, whole_long
 from cellscope.functions.times import usage_date, usage_time
 from cellscope.operators.quality import distinct_valid_records, valid_records
-from cellscope.operators.mobility import DEFAULT_TARGET_ROWS, adaptive_buckets, segmented_neighbours
+from cellscope.operators.mobility import DEFAULT_TARGET_ROWS, adaptive_buckets, bucket_key, segmented_neighbours
 from cellscope.schemas import USAGE_COLUMNS
 from cellscope.sinks.writers import written
 
@@ -349,15 +349,16 @@ def subscriber_service_sessions(usage: DataFrame, gap_seconds: int = DEFAULT_SES
 
     bucketed = adaptive_buckets(recs, "_k", "_s", target_rows)
     # The latest end so far: within the bucket, and over the key's earlier buckets.
-    so_far = Window.partitionBy("_k", "_b").orderBy("_s", "_e").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    before = bucketed.groupBy("_k", "_b").agg(F.max("_e").alias("_end_max")).select(
-        "_k", "_b", F.max("_end_max").over(earlier).alias("_before")
-    )
-    latest = F.greatest(F.max("_e").over(so_far), F.col("_before"))
+    bucket = bucket_key(bucketed, "_k")
+    latest = F.max("_e").over(Window.partitionBy(*bucket).orderBy("_s", "_e").rowsBetween(Window.unboundedPreceding, 0))
+    if len(bucket) > 1:
+        earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        before = bucketed.groupBy(*bucket).agg(F.max("_e").alias("_end_max")).select(
+            *bucket, F.max("_end_max").over(earlier).alias("_before")
+        )
+        bucketed, latest = bucketed.join(before, bucket), F.greatest(latest, F.col("_before"))
     seq = segmented_neighbours(
-        bucketed.join(before, ["_k", "_b"]).withColumn("_latest", latest),
-        "_k", "_b", ["_s", "_e"], ["_s", "_latest"], breaks=gap_break,
+        bucketed.withColumn("_latest", latest), "_k", "_b", ["_s", "_e"], ["_s", "_latest"], breaks=gap_break,
     )
     return seq.groupBy(SID, "ServiceName", F.col("run").alias("session")).agg(
         F.min("_start").alias("first_start"),
