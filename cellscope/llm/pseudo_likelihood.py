@@ -1,14 +1,15 @@
-"""Language-model scores of documents: how well each word is predicted from both its neighbours.
-
-A window network holds an embedding for the word on the left, one for the word on the right and
-an output layer; their sum gives the log probability of the word between. A document's score is the
-sum over its words (masked pseudo-likelihood). The network predicts frequent words themselves and of
-any other word its class; the word's share of its class in the whole corpus gives the rest, so that
-every word has a probability of its own and those of all words add up to one.
-
-The network is trained in numpy on all documents: what it needs to know of the corpus are the counts
-of neighbouring words and of words around a gap, which Spark adds up over every text. These tables
-depend on the number of classes alone, so that training fits the driver however large the corpus is.
+"""Language-model scores of documents: how well each word is predicted from the words on both its sides.
+
+For each distance of one to three words a network holds an embedding for the word so far on the left, one for
+the word so far on the right and an output layer; their sum gives the log probability of the word between. The
+probabilities of the distances are mixed, in shares that depend on whether the two nearest words are frequent
+ones. A document's score is the sum over its words (masked pseudo-likelihood). The networks predict frequent
+words themselves and of any other word its class; the word's share of its class in the whole corpus gives the
+rest, so that every word has a probability of its own and those of all words add up to one.
+
+The networks are trained in numpy on all documents: what they need to know of the corpus are the counts
+of words at a distance and of words around a gap, which Spark adds up over every text, and then how often
+one distance predicts a word so much better than another. These tables depend on the number of classes alone, so that training fits the driver however large the corpus is.
 The vocabulary grows with the corpus and stays a Spark table. Its commoner words, a bounded number,
 are sent to the tasks; the others are joined to the documents that have them.
 
@@ -16,7 +17,7 @@ Null and empty texts have no words and a score of zero. Repeated rows score alik
 an empty result, and other columns do not matter.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,19 +34,56 @@ RARE_CLASSES = 64
 CLASSES = 1 + RARE_CLASSES + FREQUENT_WORDS
 #: At most so many words are sent to the tasks with their counts.
 COMMON_WORDS = 1 << 18
+#: Words seen on each side.
+REACH = 3
+#: Steps of a quarter in which the log odds between two distances are counted, from -8 to 8.
+ODDS_BINS = 64
 EMBEDDING = 32
 STEPS = 150
 SEED = 7
 
 
+class Windows(NamedTuple):
+    """Words of some texts with what stands around them."""
+
+    classes: np.ndarray  # of all words, with class 0 around every text
+    at: np.ndarray  # where the words are among them
+    row: np.ndarray  # text of each word
+    hashes: np.ndarray  # of each word
+
+    @property
+    def word(self) -> np.ndarray:
+        return self.classes[self.at]
+
+    def around(self, distance: int) -> tuple[np.ndarray, np.ndarray]:
+        return self.classes[self.at - distance], self.classes[self.at + distance]
+
+
 class WindowNetwork(NamedTuple):
     words: np.ndarray  # sorted hashes of the frequent words
-    left: np.ndarray  # [left neighbour, word]: its part of the word's log odds
-    right: np.ndarray  # [right neighbour, word]
-    norm: np.ndarray  # [left neighbour, right neighbour]: logarithm of the sum over all words
+    left: np.ndarray  # [distance, word on the left, word]: its part of the word's log odds
+    right: np.ndarray  # [distance, word on the right, word]
+    norm: np.ndarray  # [distance, left, right]: logarithm of the sum over all words
+    shares: np.ndarray  # [frequent words next to the word, distance]: what each distance counts for
+
+    def by_distance(self, seen: Windows) -> list[np.ndarray]:
+        """Log probability of each word from the two words at each distance."""
+        word, found = seen.word, []
+        for d in range(REACH):
+            left, right = seen.around(d + 1)
+            found.append(self.left[d][left, word] + self.right[d][right, word] - self.norm[d][left, right])
+        return found
+
+    def log_probability(self, seen: Windows) -> np.ndarray:
+        nearest, *others = (x.astype(np.float64) for x in self.by_distance(seen))
+        shares = self.shares[frequent_neighbours(seen)]
+        odds = shares[:, 0] + sum(shares[:, d + 1] * np.exp(x - nearest) for d, x in enumerate(others))
+        return nearest + np.log(odds)
 
-    def log_probability(self, left: np.ndarray, word: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self.left[left, word] + self.right[right, word] - self.norm[left, right]
+
+def frequent_neighbours(seen: Windows) -> np.ndarray:
+    left, right = seen.around(1)
+    return (left > RARE_CLASSES).astype(np.int64) + (right > RARE_CLASSES)
 
 
 class WordShares(NamedTuple):
@@ -96,47 +134,76 @@ def word_shares(counts: DataFrame, frequent: np.ndarray, frequent_n: np.ndarray,
     return WordShares(words, np.log(n), np.log(np.maximum(size, 1)))
 
 
-def _classes(word: np.ndarray, row: np.ndarray, rows: int, lookup: HashLookup) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each word, with class 0 around every text, and the row of each."""
-    classes = _rare_class(word)
-    at, which = lookup.find(word)
-    classes[at] = 1 + RARE_CLASSES + which
-    edges = np.searchsorted(row, np.arange(rows + 1))
-    at = np.concatenate([edges[:-1], edges[1:]])
-    return np.insert(classes, at, 0), np.insert(row, at, np.tile(np.arange(rows), 2))
-
-
-def _windows(run, lookup: HashLookup) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each word the classes of its left neighbour, itself and its right one, its row and its hash."""
+def _windows(run, lookup: HashLookup) -> Windows:
     start, end, row = run.words()
     hashes = run.hashes(start, end)
-    classes, row = _classes(hashes, row, run.rows, lookup)
-    word = np.flatnonzero(classes)
-    return classes[word - 1], classes[word], classes[word + 1], row[word], hashes
+    classes = _rare_class(hashes)
+    at, which = lookup.find(hashes)
+    classes[at] = 1 + RARE_CLASSES + which
+    edges = np.searchsorted(row, np.arange(run.rows + 1))
+    classes = np.insert(classes, np.repeat(edges, REACH), 0)
+    return Windows(classes, np.flatnonzero(classes), row, hashes)
 
 
-def neighbour_counts(docs: DataFrame, words: np.ndarray) -> list[np.ndarray]:
-    """Over all texts: [left, word], [right, word] and [left, right] counts of classes."""
-    cells = CLASSES * CLASSES
+def _counted(docs: DataFrame, words: np.ndarray, cells: int, cells_of: Callable[[Windows], Iterator[tuple[int, np.ndarray]]]) -> np.ndarray:
+    """How often each of ``cells`` cells comes up over all texts; ``cells_of`` gives the first cell of a table
+    and places in it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, counts = HashLookup(words), np.zeros(3 * cells, np.int64)
+        lookup, counts = HashLookup(words), np.zeros(cells, np.int64)
         for batch in batches:
             for run in folded_runs(batch.column(0)):
-                left, word, right, _, _ = _windows(run, lookup)
-                for k, (a, b) in enumerate(((left, word), (right, word), (left, right))):
-                    counts[k * cells : (k + 1) * cells] += np.bincount(a * CLASSES + b, minlength=cells)
+                for first, cell in cells_of(_windows(run, lookup)):
+                    n = np.bincount(cell)
+                    counts[first : first + len(n)] += n
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["cell", "n"])
 
     table = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(3 * cells)
+    counts = np.zeros(cells)
     counts[table["cell"].to_numpy()] = table["n"].to_numpy()
-    return list(counts.reshape(3, CLASSES, CLASSES))
+    return counts
+
+
+def neighbour_counts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
+    """For each distance, over all texts: [left, word], [right, word] and [left, right] counts of classes."""
+    size = CLASSES * CLASSES
+
+    def cells_of(seen: Windows) -> Iterator[tuple[int, np.ndarray]]:
+        word = seen.word
+        for d in range(REACH):
+            left, right = seen.around(d + 1)
+            for k, (a, b) in enumerate(((left, word), (right, word), (left, right))):
+                yield (3 * d + k) * size, a * CLASSES + b
+
+    return _counted(docs, words, 3 * REACH * size, cells_of).reshape(REACH, 3, CLASSES, CLASSES)
 
 
-def train(words: np.ndarray, by_left: np.ndarray, by_right: np.ndarray, around: np.ndarray) -> WindowNetwork:
-    """Embeddings that make the counted words likeliest between their neighbours, by gradient steps (Adam)."""
+def distance_shares(docs: DataFrame, network: WindowNetwork) -> np.ndarray:
+    """The shares of the distances that make all documents likeliest, by expectation maximisation over counts
+    of the log odds between the distances."""
+    shape = (3,) + (ODDS_BINS,) * (REACH - 1)
+
+    def cells_of(seen: Windows) -> Iterator[tuple[int, np.ndarray]]:
+        nearest, *others = network.by_distance(seen)
+        steps = [np.clip(np.rint(4 * (x - nearest)).astype(np.int64) + ODDS_BINS // 2, 0, ODDS_BINS - 1) for x in others]
+        yield 0, np.ravel_multi_index((frequent_neighbours(seen), *steps), shape)
+
+    counts = _counted(docs, network.words, int(np.prod(shape)), cells_of).reshape(3, -1)
+    steps = np.stack(np.unravel_index(np.arange(counts.shape[1]), shape[1:]), axis=1)
+    odds = np.hstack([np.ones((len(steps), 1)), np.exp((steps - ODDS_BINS // 2) / 4)])
+    shares = np.full((3, REACH), 1 / REACH)
+    for _ in range(100):
+        part = shares[:, None, :] * odds
+        # One more word for each distance keeps all shares above zero.
+        won = 1 + (counts[:, :, None] * part / part.sum(axis=2, keepdims=True)).sum(axis=1)
+        shares = won / won.sum(axis=1, keepdims=True)
+    return shares
+
+
+def train(by_left: np.ndarray, by_right: np.ndarray, around: np.ndarray) -> list[np.ndarray]:
+    """Log odds by left and by right word and their norm, from embeddings that make the counted words
+    likeliest between the two, by gradient steps (Adam)."""
     total = max(1.0, around.sum())
     by_left, by_right, around = by_left / total, by_right / total, around / total
     rng = np.random.default_rng(SEED)
@@ -151,7 +218,7 @@ def train(words: np.ndarray, by_left: np.ndarray, by_right: np.ndarray, around:
         e_left, e_right = np.exp(score_left), np.exp(score_right)
         norm = e_left @ e_right.T
         if t == STEPS:
-            return WindowNetwork(words, *(x.astype(np.float32) for x in (score_left, score_right, np.log(norm))))
+            return [x.astype(np.float32) for x in (score_left, score_right, np.log(norm))]
         weight = around / norm
         d_left = e_left * (weight @ e_right) - by_left
         d_right = e_right * (weight.T @ e_left) - by_right
@@ -162,6 +229,13 @@ def train(words: np.ndarray, by_left: np.ndarray, by_right: np.ndarray, around:
             p[k] = p[k] - 0.03 * (mean[k] / (1 - 0.9 ** (t + 1))) / (np.sqrt(square[k] / (1 - 0.99 ** (t + 1))) + 1e-8)
 
 
+def trained_network(docs: DataFrame, words: np.ndarray) -> WindowNetwork:
+    """The networks of all distances and their shares, from all of ``docs``; ``words`` are the frequent ones."""
+    tables = [np.stack(x) for x in zip(*(train(*counts) for counts in neighbour_counts(docs, words)))]
+    network = WindowNetwork(words, *tables, np.full((3, REACH), 1 / REACH))
+    return network._replace(shares=distance_shares(docs, network))
+
+
 def log_likelihood(text: Column, network: WindowNetwork, shares: WordShares) -> Column:
     """Struct of ``n_words``, the summed log probability with each word in ``others`` taken as seen once, and
     ``others``: the hashes of the words whose counts ``shares`` does not hold."""
@@ -170,8 +244,9 @@ def log_likelihood(text: Column, network: WindowNetwork, shares: WordShares) ->
         lookup, common = HashLookup(network.words), HashLookup(shares.words)
         sums, sizes, others, n_others = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for run in folded_runs(texts):
-            left, word, right, row, hashes = _windows(run, lookup)
-            score = network.log_probability(left, word, right).astype(np.float64)
+            seen = _windows(run, lookup)
+            word, row, hashes = seen.word, seen.row, seen.hashes
+            score = network.log_probability(seen)
             rare = np.flatnonzero(word <= RARE_CLASSES)
             score[rare] -= shares.log_size[word[rare]]
             at, which = common.find(hashes[rare])
@@ -198,7 +273,7 @@ def score_likelihood(docs: DataFrame, most_common: int = COMMON_WORDS) -> DataFr
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` of every document."""
     counts = word_counts(docs)
     frequent, frequent_n = _sorted_counts(counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS))
-    network = train(frequent, *neighbour_counts(docs, frequent))
+    network = trained_network(docs, frequent)
     found = log_likelihood(F.col("text"), network, word_shares(counts, frequent, frequent_n, most_common))
     scored = docs.select("doc_id", found.alias("_l")).select("doc_id", "_l.*", F.monotonically_increasing_id().alias("row"))
     scored = written(scored, "word_scores")
