@@ -98,7 +98,8 @@ def _lists(sketches: DataFrame, min_percent: int) -> DataFrame:
     the rest and one more of each, by rising frequency, have one in common.
     """
     retained = sketches.select("node", "n", F.explode("retained").alias("value"))
-    shared = retained.groupBy("value").agg(F.count("*").alias("often")).where("often > 1")
+    # Counting n keeps the columns of both uses alike, so that the sketches are shuffled once for both.
+    shared = retained.groupBy("value").agg(F.count("n").alias("often")).where("often > 1")
     by_rarity = Window.partitionBy("node").orderBy("often", "value")
     size = F.least("n", F.lit(RETAINED))
     alone = size - F.count("*").over(Window.partitionBy("node"))
@@ -162,14 +163,17 @@ def _block_links(lists: DataFrame, sets: DataFrame, min_percent: int) -> DataFra
     dealt = dealt.select("value", "node", F.least("_mine", "_other").alias("left"), F.greatest("_mine", "_other").alias("right"))
 
     def link(table: pa.Table) -> pa.Table:
-        sets_here = table["shingles"].combine_chunks()
+        sets_here = table["set"].combine_chunks()
         sizes = np.diff(sets_here.offsets.to_numpy())
         group = connect(sets_here.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes), sizes, min_percent)
         node = table["node"].to_numpy()
         away = group != np.arange(len(group))
         return pa.table({"a": node[group[away]], "b": node[away]})
 
-    return dealt.join(sets.select("node", "shingles"), "node").groupBy("value", "left", "right").applyInArrow(link, "a long, b long")
+    # Named anew as for the pairs of short lists, so that one shuffle of the sets serves both.
+    held = sets.select(F.col("node").alias("_held"), F.col("shingles").alias("set"))
+    dealt = dealt.join(held, F.col("node") == F.col("_held")).select("value", "left", "right", "node", "set")
+    return dealt.groupBy("value", "left", "right").applyInArrow(link, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT,

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from cellscope.llm import minhash
+from cellscope.sinks.writers import written
 
 
 def family(rng, words, copies, edits):
@@ -60,3 +61,24 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in minhash.near_duplicate_groups(docs).collect()), key=str)
     assert got == sorted([(None, 28, 7), (None, 0, None), (7, 28, 7), (7, 28, 7), (9, 29, 7), (None, 1, None)], key=str)
     assert minhash.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_sketches_and_sets_are_shuffled_once(spark):
+    """Steps that need the same sketches or sets read one shuffle, so that disk use does not add up."""
+    rows = spark.range(50).selectExpr("id AS node", "size(array(id)) AS n", "array(id, id + 1) AS retained", "array(id, id + 1) AS shingles")
+    rows = written(rows, "minhash_test")
+    lists = written(rows.selectExpr("node", "explode(retained) AS value", "n"), "minhash_test")
+    options = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in options}
+    try:
+        for k, v in options.items():
+            spark.conf.set(k, v)
+        sketches = rows.select("node", "n", "retained").join(rows.select("node"), "node", "left_semi")
+        sets = rows.select("node", "shingles")
+        linked = minhash._paired_links(lists, sets, 85).union(minhash._block_links(lists, sets, 85))
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (minhash._lists(sketches, 85), linked)]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    for plan, column in zip(plans, ("retained", "shingles")):
+        assert len(re.findall(rf"FileScan parquet \[[^]]*{column}#", plan)) == 1
