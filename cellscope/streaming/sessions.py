usage_session_stream: write each session table once

Symptom: Keeping usage sessions over 669,964 records in two micro-batches read 12,264,370 rows.
Evidence: Every table was written twice, the first time only to count its rows, and a micro-batch's records were copied with all 36 fields although only late ones need them.
Fix: The session job counts its rows from one narrow column and hands the count to the table, which then writes once; a record keeps its fields only where it is set aside as late.
Effect: at 1 GB of input CPU 1143 -> 1082 s, shuffle 3.62 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.12 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4409 -> 4143 s, shuffle 22.30 -> 17.69 GB, spill 7.33 -> 8.55 GB, read 22.22 -> 13.56 GB, longest task 29 -> 41 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1345 -> 862 s, shuffle 3.55 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.07 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -62,31 +62,34 @@ def add_batch(batch: DataFrame, batch_id: int, root: str, gap: int = GAP_SECONDS
         return
     progress = read_batches(spark, f"{root}/progress")
     latest = None if progress is None else progress.agg(F.max("latest")).first()[0]
-    records = written(_timed(batch), "session_batch")
-    awaited_from = F.lit(None if latest is None else latest - lateness).cast("long")
-    is_late = F.coalesce(F.col("first") < awaited_from, F.lit(False))
-    write_batch(records.where(is_late).select(*USAGE_COLUMNS), f"{root}/late", batch_id)
-
-    day = F.floor(F.col("first") / DAY_SECONDS).alias("day")
-    new = records.where(~is_late).select("*", day)
+    is_late = F.lit(False) if latest is None else F.col("first") < latest - lateness
+    # All fields of a record are kept only where it is set aside.
+    records = written(_timed(batch).select(
+        SID, "first", "last", "records", "bytes", "record", F.floor(F.col("first") / DAY_SECONDS).alias("day"),
+        F.when(is_late, F.struct(*USAGE_COLUMNS)).alias("fields")), "session_batch")
+    found = records.agg(F.max("first").alias("latest"), F.count_if(is_late).alias("late"),
+                        F.collect_set(F.when(~is_late, F.col("day"))).alias("days")).first()
+    write_batch(records.where(is_late).select("fields.*"), f"{root}/late", batch_id, n=found.late)
+
+    new = records.where(~is_late).drop("fields")
     known = read_batches(spark, f"{root}/records")
     if known is not None:
-        days = [r.day for r in new.select("day").distinct().collect()]
-        new = new.join(known.where(F.col("day").isin(days)).select("day", "record"), ["day", "record"], "left_anti")
-    new = written(new, "session_records")
-    now = max((t for t in (latest, new.agg(F.max("first")).first()[0]) if t is not None), default=None)
+        same_days = known.where(F.col("day").isin(found.days)).select("day", "record")
+        new = written(new.join(same_days, ["day", "record"], "left_anti"), "session_records")
+    now = max((t for t in (latest, found.latest) if t is not None), default=None)
 
     pieces = new.select(SID, "first", "last", "records", "bytes")
     still_open = read_batches(spark, f"{root}/open")
     if still_open is not None:
         pieces = pieces.unionByName(still_open.drop("batch_id"))
     sessions = written(merge_sessions(pieces, gap), "sessions")
-    closed = F.col("last") + gap < F.lit(None if now is None else now - lateness).cast("long")
-    write_batch(sessions.where(closed), f"{root}/closed", batch_id)
-    write_batch(sessions.where(~F.coalesce(closed, F.lit(False))), f"{root}/open", batch_id, replace=True)
+    is_closed = F.lit(False) if now is None else F.col("last") < now - lateness - gap
+    count = sessions.agg(F.count_if(is_closed).alias("closed"), F.count_if(~is_closed).alias("open")).first()
+    write_batch(sessions.where(is_closed), f"{root}/closed", batch_id, n=count.closed)
+    write_batch(sessions.where(~is_closed), f"{root}/open", batch_id, replace=True, n=count.open)
     needed = None if now is None else F.col("first") >= now - lateness
-    write_batch(new.select("first", "record", "day"), f"{root}/records", batch_id, partition_by=["day"], keep=needed)
-    write_batch(spark.createDataFrame([(now,)], "latest long"), f"{root}/progress", batch_id)
+    write_batch(new.select("first", "record", "day"), f"{root}/records", batch_id, partition_by=["day"], keep=needed, n=new.count())
+    write_batch(spark.createDataFrame([(now,)], "latest long"), f"{root}/progress", batch_id, n=1)
 
 
 def start_sessions(usage_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,
@@ -101,8 +104,8 @@ def close_all(spark: SparkSession, root: str) -> None:
     if last:
         end = last.batch + 1
         sessions = read_batches(spark, f"{root}/open").drop("batch_id")
-        write_batch(sessions, f"{root}/closed", end)
-        write_batch(sessions.limit(0), f"{root}/open", end, replace=True)
+        write_batch(sessions, f"{root}/closed", end, n=sum(n for _, n in current_version(spark, f"{root}/open").parts))
+        write_batch(sessions.limit(0), f"{root}/open", end, replace=True, n=0)
 
 
 def closed_sessions(spark: SparkSession, root: str) -> DataFrame:
