usage_daily_store_job: compare a delivery with the stored days in one pass

Symptom: Storing two deliveries of together about one million records read 5,179,372 rows.
Evidence: Each delivery's distinct records were written aside and read again, twice for the second delivery, and set subtraction shuffled the new ones once more to make them distinct, which they were already.
Fix: The days come from a narrow read of the delivery; its distinct records and the stored ones of those days are grouped together, and those with no stored copy go straight to the table.
Effect: at 1 GB of input CPU 1326 -> 1076 s, shuffle 5.51 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.57 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5998 -> 4717 s, shuffle 33.26 -> 28.71 GB, spill 8.61 -> 8.61 GB, read 20.19 -> 15.37 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1288 -> 1012 s, shuffle 5.64 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.58 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -263,9 +263,12 @@ def load_usage_days(records: DataFrame, root: str) -> None:
     """
     spark = records.sparkSession
     quality.rejected_records(records).write.parquet(f"{root}/rejected/{uuid.uuid4().hex}")
-    new = written(quality.distinct_valid_records(records).withColumn("usage_date", usage_date("StartTime")), "usage_load")
+    day = usage_date("StartTime").alias("usage_date")
+    new = quality.distinct_valid_records(records)
     if _exists(spark, f"{root}/days"):
-        days = [r.usage_date for r in new.select("usage_date").distinct().collect()]
+        days = [r.usage_date for r in quality.valid_records(records).select(day).distinct().collect()]
         same_days = F.col("usage_date").isin([d for d in days if d]) | F.col("usage_date").isNull()
-        new = new.subtract(stored_usage_days(spark, root).where(same_days))
-    new.write.mode("append").partitionBy("usage_date").parquet(f"{root}/days")
+        stored = stored_usage_days(spark, root).where(same_days).select(*USAGE_COLUMNS, F.lit(True).alias("_stored"))
+        both = new.withColumn("_stored", F.lit(False)).unionByName(stored)
+        new = both.groupBy(*USAGE_COLUMNS).agg(F.bool_or("_stored").alias("_stored")).where(~F.col("_stored"))
+    new.select(*USAGE_COLUMNS, day).write.mode("append").partitionBy("usage_date").parquet(f"{root}/days")

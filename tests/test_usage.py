@@ -1,6 +1,7 @@
 """Subscriber id rules, deduplication and the usage summary on small made-up feeds."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -182,3 +183,22 @@ def test_usage_days_store_each_record_once(feed, scratch):
     got = stored_usage_days(feed.sparkSession, scratch)
     assert {r.usage_date for r in got.collect()} == {dt.date(2026, 3, 1)}
     assert sorted(map(str, got.drop("usage_date").collect())) == sorted(map(str, quality.distinct_valid_records(feed).collect()))
+
+
+def test_usage_days_compare_odd_records_whole(spark, scratch):
+    """Records made up for the test: fields null or empty, no day, no valid id; each load is stored without a copy aside."""
+    from cellscope.plans.usage_jobs import load_usage_days, stored_usage_days
+    from cellscope.session import shared_dir
+
+    make = lambda **fields: tuple((dict.fromkeys(USAGE_COLUMNS) | fields).values())
+    day = {"StartTime": "2026-03-01 08:00:00"}
+    valid = [make(SubscriberId="1", **day), make(SubscriberId="1", IMEI="", **day), make(SubscriberId=" 1", **day),
+             make(SubscriberId="1"), make(SubscriberId="1", StartTime="soon"), make(SubscriberId="1", StartTime="2026-03-02 00:00:00 +0400")]
+    rejected = [make(**day), make(SubscriberId="x"), make(SubscriberId="x")]
+    for load in (valid[:3] * 2 + rejected, [], valid[1:] * 2 + rejected, valid):
+        load_usage_days(spark.createDataFrame(load, USAGE_SCHEMA), scratch)
+    first, second = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    assert sorted(map(str, map(tuple, stored_usage_days(spark, scratch).collect()))) == sorted(
+        str((*r, d)) for r, d in zip(valid, [first, first, first, None, None, second]))
+    assert spark.read.parquet(f"{scratch}/rejected/*").count() == 2 * len(rejected)
+    assert not os.path.exists(f"{shared_dir(spark)}/cellscope/usage_load")
