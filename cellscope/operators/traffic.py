location_hour_traffic_job: find copies of usage records once

Symptom: Totalling traffic by location and hour shuffled 330 MB and read 650 MB back, over 0.05 GB of input.
Evidence: Three steps each read the shuffle of whole 36-field records (157 MB) to get the same few fields, and the hours in use were worked out twice and joined twice.
Fix: Distinct records are written once with the four fields needed; one grouping marks the hours in use, so both joins are gone, and the pings are shuffled once to drop their copies.
Effect: at 1 GB of input CPU 906 -> 709 s, shuffle 3.55 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.88 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 554 -> 436 MB; at 6 GB of input CPU 4009 -> 3152 s, shuffle 21.49 -> 18.80 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 5.45 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 895 -> 699 s, shuffle 3.43 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.88 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 554 -> 436 MB.

@@ -7,6 +7,7 @@ from cellscope.functions.numbers import long_sum, whole_long
 from cellscope.functions.times import epoch_seconds, usage_wall_time
 from cellscope.operators.mobility import DEFAULT_TARGET_ROWS, ID, LOC, SUB, TS, adaptive_buckets, bucket_key, kept_pings
 from cellscope.operators.quality import distinct_valid_records, valid_records
+from cellscope.sinks.writers import written
 
 SID = "SubscriberId"
 
@@ -78,10 +79,13 @@ def traffic_by_location_hour(usage: DataFrame, pings: DataFrame) -> DataFrame:
     and after the last ping of anyone has one place and is never cut into single hours.
     """
     start, end = (epoch_seconds(usage_wall_time(c)) * 1_000_000 for c in ("StartTime", "EndTime"))
-    records = distinct_valid_records(usage).select(F.col(SID).alias(SUB), start.alias("a"), end.alias("e"), whole_long("TotalBytes").alias("bytes")).where("bytes is not null")
+    # Written with the few columns needed, since the whole rows are shuffled to find copies.
+    records = written(distinct_valid_records(usage).select(
+        F.col(SID).alias(SUB), start.alias("a"), end.alias("e"), whole_long("TotalBytes").alias("bytes")).where("bytes is not null"), "hour_traffic_records")
     timed = records.where("a is not null").select(SUB, "bytes", "a", F.when(F.col("e") > F.col("a"), F.col("e")).otherwise(F.col("a") + 1).alias("b"))
 
-    seen = kept_pings(pings).select(SUB, _micros(TS).alias("at"), ID, LOC).withColumn("slot", F.floor(F.col("at") / HOUR))
+    # No slot is null here; saying so gives both uses of the pings the same filter, so that they share one shuffle.
+    seen = kept_pings(pings).select(SUB, _micros(TS).alias("at"), ID, LOC).withColumn("slot", F.floor(F.col("at") / HOUR)).where("slot is not null")
     span = pings.where(F.col(SUB).isNotNull() & F.col(TS).isNotNull()).select(F.floor(epoch_seconds(TS) / 3600).alias("slot"))
     # Without pings all time lies before the first.
     first, last = (F.lit(1 << 40 if s is None else s) for s in span.agg(F.min("slot"), F.max("slot")).first())
@@ -94,13 +98,12 @@ def traffic_by_location_hour(usage: DataFrame, pings: DataFrame) -> DataFrame:
     nothing = F.array().cast("array<struct<slot: bigint, hour_of_day: int, a: bigint, b: bigint>>")
     pieces = timed.select(SUB, "bytes", (b - a).alias("length"), F.inline(F.concat(*(F.coalesce(p, nothing) for p in (inside, *outside)))))
 
-    wanted = pieces.select(SUB, "slot").distinct()
-    known = F.struct("at", ID, LOC)
-    latest = seen.groupBy(SUB, "slot").agg(F.max(known).alias("latest")).unionByName(wanted, allowMissingColumns=True)
+    hours = seen.select(SUB, "slot", F.struct("at", ID, LOC).alias("latest"), F.lit(False).alias("wanted")).unionByName(
+        pieces.select(SUB, "slot", F.lit(True).alias("wanted")), allowMissingColumns=True)
     before = Window.partitionBy(SUB).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried = latest.groupBy(SUB, "slot").agg(F.max("latest").alias("latest")).select(
-        SUB, "slot", (F.col("slot") * HOUR).alias("at"), F.lit(None).cast("long").alias(ID), F.last("latest", ignorenulls=True).over(before)[LOC].alias(LOC))
-    there = carried.join(wanted, [SUB, "slot"]).unionByName(seen.join(wanted, [SUB, "slot"]))
+    carried = hours.groupBy(SUB, "slot").agg(F.max("latest").alias("latest"), F.bool_or("wanted").alias("wanted")).select(
+        SUB, "slot", (F.col("slot") * HOUR).alias("at"), F.lit(None).cast("long").alias(ID), F.last("latest", ignorenulls=True).over(before)[LOC].alias(LOC), "wanted")
+    there = carried.where("wanted").drop("wanted").unionByName(seen)
     until = F.lead("at").over(Window.partitionBy(SUB, "slot").orderBy("at", F.asc_nulls_first(ID)))
     presence = there.select(SUB, "slot", LOC, F.col("at").alias("since"), F.coalesce(until, F.lit((1 << 63) - 1)).alias("until"))
 

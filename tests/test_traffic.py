@@ -43,6 +43,42 @@ def test_traffic_by_location(spark, made_up, target_rows):
     assert {r.location_id: (r.records, r.subscribers, r.total_bytes) for r in got.collect()} == {p: (n, len(s), b) for p, (n, s, b) in expected.items()}
 
 
+def plain_hours(usage, pings):
+    seen = sorted({p for p in pings if p[1] and p[2]}, key=lambda p: (p[2], p[0]))
+    parse = lambda t: dt.datetime.fromisoformat(t[:19]) if t and t != "soon" else None
+    out = defaultdict(float)
+    for row in set(usage):
+        r = dict(zip(USAGE_COLUMNS, row))
+        if r["SubscriberId"] in (None, "x") or r["TotalBytes"] in (None, "n/a"):
+            continue
+        start, end, size = parse(r["StartTime"]), parse(r["EndTime"]), int(r["TotalBytes"])
+        if not start:
+            out[None, None] += size
+            continue
+        mine = [(p[2], p[4]) for p in seen if p[1] == r["SubscriberId"]]
+        end = end if end and end > start else start + dt.timedelta(microseconds=1)
+        cuts = sorted({start, end} | {t for t in [p[0] for p in mine] + [START + dt.timedelta(hours=h) for h in range(-48, 72)] if start < t < end})
+        for a, b in zip(cuts, cuts[1:]):
+            out[next((place for t, place in reversed(mine) if t <= a), None), a.hour] += size * ((b - a) / (end - start))
+    return out
+
+
+def test_traffic_by_location_hour(spark, made_up):
+    """Odd rows too: copies, null or worded ids and bytes, no end, an end before the start, long before any ping."""
+    pings, usage = made_up[0], []
+    rng = random.Random(6)
+    for n, row in enumerate(made_up[1]):
+        r = dict(zip(USAGE_COLUMNS, row))
+        end = START + dt.timedelta(minutes=rng.randrange(900))
+        r |= {"EndTime": rng.choice([f"{end}", f"{end} +0400", None, "soon"])}
+        r |= rng.choice([{}, {}, {}, {"SubscriberId": None}, {"SubscriberId": "x"}, {"TotalBytes": "n/a"}, {"TotalBytes": None}, {"StartTime": "2026-02-27 22:30:00"}])
+        usage += [tuple(r.values())] * (1 + n % 2)
+    got = traffic.traffic_by_location_hour(spark.createDataFrame(usage, USAGE_SCHEMA), spark.createDataFrame(pings, PING_SCHEMA))
+    assert {(r.location_id, r.hour_of_day): r.total_bytes for r in got.collect()} == pytest.approx(plain_hours(usage, pings))
+    # Copies are found over whole records once; what follows handles only the fields it needs.
+    assert "Attribute10" not in got._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("report", [
     mobility.stays, mobility.location_dwell, mobility.location_transitions, mobility.previous_ping_gaps,
     mobility.cell_handover_counts, mobility.location_revisit_intervals, mobility.visit_rule_differences])
